@@ -115,3 +115,26 @@ def with_halo(indexed: DataFrame, before: int, after: int) -> DataFrame:
 def home_rows(df: DataFrame) -> DataFrame:
     """Drop halo copies and helper columns."""
     return df.where(~F.col(HALO)).drop(HALO, HOME, SEG)
+
+
+def cumulative_sums(df: DataFrame, order: Sequence[Column | str], cols: Sequence[str],
+                    segments: int | None = None) -> DataFrame:
+    """Add ``cum_<c>``: inclusive running sums of ``cols`` along ``order``.
+
+    The running sum inside each range segment is an ordinary window per
+    segment; the carry-in of every segment comes from the per-segment
+    totals (one row per segment).  Ties on ``order`` are summed in a fixed
+    but arbitrary order, so order by a unique key for exact results.
+    """
+    n = _segment_count(df, segments)
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn(SEG, F.spark_partition_id()))
+    totals = ranged.groupBy(SEG).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(
+        SEG, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_carry_{c}") for c in cols]
+    )
+    local = Window.partitionBy(SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(carries), SEG)
+    for c in cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_carry_{c}") + F.sum(c).over(local))
+    return out.drop(SEG, *[f"_carry_{c}" for c in cols])

@@ -49,6 +49,19 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, deterministically (the largest remaining values).
+
+    A grouped ``max`` of a struct is partially aggregated, so keys with many
+    rows are combined on the map side; replaying the same batch picks the
+    same row again.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    return df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
+
+
 def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "append",
                  buckets: int = 16) -> None:
     """Keyed write on plain Parquet: rows replace stored rows with the same key.
@@ -60,7 +73,7 @@ def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "a
     Limits: one writer at a time, and a multi-bucket write is not atomic.
     """
     spark = df.sparkSession
-    batch = df.dropDuplicates(list(keys)).withColumn(BUCKET, key_bucket(keys, buckets))
+    batch = one_row_per_key(df, keys).withColumn(BUCKET, key_bucket(keys, buckets))
     if mode == "overwrite":
         batch.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return
@@ -71,7 +84,12 @@ def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "a
         return
     touched = batch.select(BUCKET).distinct()
     stored_touched = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    kept = stored_touched.join(batch.select(*keys), list(keys), "left_anti")
+    incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+    same_key = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_in_{k}"))
+        same_key = cond if same_key is None else same_key & cond
+    kept = stored_touched.join(incoming, same_key, "left_anti")
     merged = cut_lineage(kept.unionByName(batch.select(*stored.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
