@@ -35,14 +35,18 @@ def write_text_lines(df: DataFrame, path: str, col: str = "value", single_file:
     out.write.mode(mode).text(path)
 
 
+NULL_TOKEN = "\\N"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "~", header: bool = True,
-                    single_file: bool = False) -> None:
-    """Delimited text with a header.  Quoting keeps separators, quotes and the
-    empty string (written as ``""``) apart from null (written as nothing)."""
+                    single_file: bool = False, null_token: str = NULL_TOKEN) -> None:
+    """Delimited text with a header.  Quoting keeps separators and quotes
+    inside values; null is written as ``null_token`` so that it stays apart
+    from the empty string (written as ``""``)."""
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
-     .option("quoteAll", "false").option("escapeQuotes", "true").option("emptyValue", '""')
-     .option("nullValue", None).csv(path))
+     .option("escapeQuotes", "true").option("nullValue", null_token)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def key_bucket(keys: Sequence[str], buckets: int):
