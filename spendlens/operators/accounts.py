@@ -189,3 +189,30 @@ def time_bucket_counts(tx: DataFrame, size: str = "30 days", offset: str = "15 m
             "row_count",
         )
     )
+
+
+def ledger_totals(accounts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Balance per account (opening + inflows - outflows), totalled per account category.
+
+    ``accounts``: account_number, category, opening.  ``entries``:
+    account_number, amount (positive credits the account, negative debits
+    it).  Entries are summed per account first (partially aggregated), so
+    the join back to the accounts is one row per account.
+    """
+    flows = entries.groupBy("account_number").agg(
+        F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(0.0)).alias("inflows"),
+        F.sum(F.when(F.col("amount") < 0, -F.col("amount")).otherwise(0.0)).alias("outflows"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    balances = accounts.join(flows, "account_number", "left").select(
+        "account_number", "category",
+        (F.coalesce("opening", F.lit(0.0)) + F.coalesce("inflows", F.lit(0.0)) - F.coalesce("outflows", F.lit(0.0)))
+        .alias("balance"),
+        F.coalesce("inflows", F.lit(0.0)).alias("inflows"), F.coalesce("outflows", F.lit(0.0)).alias("outflows"),
+        F.coalesce("entries", F.lit(0)).alias("entries"),
+    )
+    return balances.groupBy("category").agg(
+        F.count(F.lit(1)).alias("account_count"), F.sum("entries").alias("entry_count"),
+        F.sum("balance").alias("total_balance"), F.sum("inflows").alias("total_inflows"),
+        F.sum("outflows").alias("total_outflows"),
+    )

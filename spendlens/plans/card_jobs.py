@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.messages import MESSAGE_SCHEMA, decode_messages, encode_messages, is_json_object
+from spendlens.functions.messages import (MESSAGE_SCHEMA, decode_messages, encode_messages, encode_payload,
+                                          is_json_object)
 from spendlens.operators import cards, evaluation
 from spendlens.session import cut_lineage, job_folder
 from spendlens.sources.sinks import read_keyed, upsert_keyed, write_text_lines
@@ -214,3 +215,46 @@ def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "message_quarantine")
     return quarantine_messages(_messages(spark, root), f"{folder}/quarantine")
+
+
+def registered_udf_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Register two scalar functions and apply them by name, from SQL and from DataFrame code."""
+    from spendlens.functions.udfs import amount_band, call_registered, mask_card, register_scalar
+
+    register_scalar(spark, "mask_card", mask_card, "string")
+    register_scalar(spark, "amount_band", amount_band, "string")
+    view = "card_txns_for_udfs"
+    _txns(spark, root).createOrReplaceTempView(view)
+    from_sql = spark.sql(
+        f"SELECT trans_num, cc_num, amt, mask_card(cc_num) AS masked_sql, amount_band(amt, CAST({RULE_LIMIT} AS DOUBLE)) AS band "
+        f"FROM {view}")
+    return from_sql.withColumn("masked_df", call_registered("mask_card", "cc_num"))
+
+
+def publish_card_messages(spark: SparkSession, root: str, topic: str = "card-txns", partitions: int = 8,
+                          servers: str | None = None) -> DataFrame:
+    """Publish encoded card history as topic messages (a replay source for scoring).
+
+    With ``servers`` the rows go to a message broker through Spark's topic
+    writer; otherwise the topic is a folder of message rows with partition
+    and offset assigned the way a broker would: partition by key hash,
+    offsets rising with transaction time inside each partition.
+    """
+    from spendlens.operators import sequence as seq
+
+    tx = _txns(spark, root)
+    encoded = tx.select(F.col("cc_num").alias("key"), encode_payload(tx).alias("value"), "unix_time", "trans_num")
+    keyed = encoded.withColumn(
+        "partition", F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
+    if servers:
+        (keyed.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+    indexed = seq.with_global_position(keyed, ["partition", "unix_time", "trans_num"])
+    starts = indexed.groupBy("partition").agg(F.min(seq.POS).alias("_first"))
+    messages = indexed.join(F.broadcast(starts), "partition").select(
+        "key", "value", F.lit(topic).alias("topic"), "partition",
+        (F.col(seq.POS) - F.col("_first")).alias("offset"),
+        F.timestamp_seconds("unix_time").alias("timestamp"), F.lit(0).alias("timestampType"))
+    folder = job_folder(spark, "publish_card_messages")
+    messages.write.mode("overwrite").parquet(f"{folder}/{topic}")
+    return spark.read.parquet(f"{folder}/{topic}")

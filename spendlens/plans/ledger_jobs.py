@@ -99,3 +99,18 @@ def baseline_refresh_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
     upsert_keyed(fresh, target, ["account_number"], mode="append")
     return read_keyed(spark, target)
+
+
+def ledger_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Balances of the ledger's accounts totalled per category (deposit or lending).
+
+    The tables carry no opening balances or product types, so every account
+    opens at zero and an account whose cleaned entries leave it below zero
+    counts as lending, the rest as deposit.
+    """
+    tx = cleaned_ledger(spark, root).where(F.col("account_number").isNotNull())
+    net = tx.groupBy("account_number").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("_net"))
+    accts = net.select(
+        "account_number", F.when(F.col("_net") < 0, "lending").otherwise("deposit").alias("category"),
+        F.lit(0.0).alias("opening"))
+    return accounts.ledger_totals(accts, tx.select("account_number", F.coalesce("amount", F.lit(0.0)).alias("amount")))

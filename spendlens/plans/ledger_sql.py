@@ -109,3 +109,16 @@ SELECT coalesce(f.account_number, b.account_number) AS account_number,
        CASE WHEN f.account_number IS NOT NULL THEN f.a ELSE b.average_transaction END AS average_transaction
 FROM fresh f FULL OUTER JOIN account_baseline b ON f.account_number = b.account_number
 """
+
+LEDGER_TOTALS_SQL = CLEANED_LEDGER_SQL + """
+, acct AS (
+  SELECT account_number, sum(coalesce(amount, 0)) AS net,
+         sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS inflows,
+         sum(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS outflows, count(*) AS entries
+  FROM cleaned WHERE account_number IS NOT NULL GROUP BY account_number
+)
+SELECT CASE WHEN net < 0 THEN 'lending' ELSE 'deposit' END AS category, count(*) AS account_count,
+       sum(entries) AS entry_count, sum(inflows - outflows) AS total_balance, sum(inflows) AS total_inflows,
+       sum(outflows) AS total_outflows
+FROM acct GROUP BY 1
+"""

@@ -93,3 +93,30 @@ def test_fraud_import_tables_hold_each_key_once(spark):
     assert out.groupBy("cc_num", "trans_time", "is_fraud").count().where("count > 1").count() == 0
     enriched = jobs.fraud_enrich(spark, root)
     assert out.count() == enriched.select("cc_num", "trans_time", "is_fraud").distinct().count()
+
+
+def test_registered_functions_agree_with_python(spark):
+    root = f"{data_dir()}/odd"
+    rows = jobs.registered_udf_apply(spark, root).collect()
+    assert rows
+    for r in rows:
+        assert r["masked_sql"] == r["masked_df"]
+        cc = r["cc_num"]
+        if cc is not None and len(cc) >= 8:
+            assert r["masked_sql"] == cc[:4] + "".join("*" if ch.isdigit() else ch for ch in cc[4:-4]) + cc[-4:]
+        want = None if r["amt"] is None else ("high" if r["amt"] > 300 else "low")
+        assert r["band"] == want
+
+
+def test_published_messages_decode_back_with_dense_offsets(spark):
+    from spendlens.functions.messages import decode_payload
+
+    root = f"{data_dir()}/odd"
+    out = jobs.publish_card_messages(spark, root)
+    tx = spark.read.parquet(f"{root}/card_txns.parquet")
+    assert out.count() == tx.count()
+    per_part = out.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                            F.count(F.lit(1)).alias("n")).collect()
+    assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in per_part)
+    decoded = decode_payload(out.select("partition", "offset", "timestamp", "value"))
+    assert decoded.where(F.col("trans_num").isNull()).count() == 0
