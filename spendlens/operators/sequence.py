@@ -138,3 +138,33 @@ def cumulative_sums(df: DataFrame, order: Sequence[Column | str], cols: Sequence
     for c in cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_carry_{c}") + F.sum(c).over(local))
     return out.drop(SEG, *[f"_carry_{c}" for c in cols])
+
+
+def trailing_range_totals(df: DataFrame, key: str, ts: str, row_id: str, width: int, value: str,
+                          segments: int | None = None) -> DataFrame:
+    """Per row: how many rows of the same ``key`` have ``ts`` in (ts - width, ts], and their ``value`` sum.
+
+    ``ts`` is numeric (for example epoch seconds) and ``row_id`` unique.
+    Instead of a window partitioned by key (one task per key, however hot),
+    each row adds two probe rows at ``ts`` and ``ts - width``.  One running
+    sum over the global order (key, ts, data before probes) gives every
+    probe the total of the data rows at or before it; the difference of a
+    row's two probes is its trailing total.  The running sum is the
+    segment-wise ``cumulative_sums``, so no key is confined to one task.
+    """
+    data = df.select(F.col(key).alias("_k"), F.col(ts).cast("long").alias("_t"), F.lit(0).alias("_probe"),
+                     F.col(row_id).alias("_id"), F.lit(0).alias("_side"), F.lit(1).alias("_n"),
+                     F.col(value).cast("double").alias("_v"))
+    upper = data.select("_k", "_t", F.lit(1).alias("_probe"), "_id", F.lit(1).alias("_side"),
+                        F.lit(0).alias("_n"), F.lit(0.0).alias("_v"))
+    lower = upper.select("_k", (F.col("_t") - width).alias("_t"), "_probe", "_id", F.lit(-1).alias("_side"),
+                         "_n", "_v")
+    both = data.unionByName(upper).unionByName(lower).withColumn("_v", F.coalesce("_v", F.lit(0.0)))
+    order = [F.col("_k").asc_nulls_first(), F.col("_t").asc(), F.col("_probe").asc(), F.col("_id").asc(),
+             F.col("_side").asc()]
+    summed = cumulative_sums(both, order, ["_n", "_v"], segments)
+    totals = summed.where(F.col("_probe") == 1).groupBy("_id").agg(
+        F.sum(F.col("_side") * F.col("cum__n")).alias("trailing_count"),
+        F.sum(F.col("_side") * F.col("cum__v")).alias("trailing_sum"),
+    )
+    return df.join(totals, F.col(row_id) == F.col("_id")).drop("_id")

@@ -258,3 +258,20 @@ def publish_card_messages(spark: SparkSession, root: str, topic: str = "card-txn
     folder = job_folder(spark, "publish_card_messages")
     messages.write.mode("overwrite").parquet(f"{folder}/{topic}")
     return spark.read.parquet(f"{folder}/{topic}")
+
+
+def card_velocity_windows(spark: SparkSession, root: str, width_seconds: int = 3600) -> DataFrame:
+    """Per transaction, the card's transaction count and amount total over the trailing hour.
+
+    The hour is (t - 1 h, t] of transaction time, this transaction and
+    same-second ones included; exact repeated rows are removed first.  A
+    common velocity feature for fraud scoring, computed without a window
+    partitioned by card.
+    """
+    from spendlens.operators.sequence import trailing_range_totals
+
+    tx = _txns(spark, root).distinct().select("cc_num", "trans_num", "unix_time", "amt")
+    out = trailing_range_totals(tx, "cc_num", "unix_time", "trans_num", width_seconds, "amt")
+    return out.select("cc_num", "trans_num", "unix_time", "amt",
+                      F.col("trailing_count").cast("long").alias("txn_count_1h"),
+                      F.col("trailing_sum").alias("amount_sum_1h"))

@@ -176,3 +176,10 @@ QUARANTINE_SQL = (
     "SELECT partition, \"offset\", value FROM (SELECT DISTINCT ON (partition, \"offset\") * FROM card_messages) "
     f"WHERE NOT coalesce({_VALID_JSON}, false)"
 )
+
+CARD_VELOCITY_WINDOWS_SQL = """
+SELECT cc_num, trans_num, unix_time, amt,
+       count(*) OVER w AS txn_count_1h, coalesce(sum(amt) OVER w, 0.0) AS amount_sum_1h
+FROM (SELECT DISTINCT cc_num, trans_num, unix_time, amt FROM card_txns)
+WINDOW w AS (PARTITION BY cc_num ORDER BY unix_time RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
+"""

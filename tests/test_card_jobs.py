@@ -120,3 +120,9 @@ def test_published_messages_decode_back_with_dense_offsets(spark):
     assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in per_part)
     decoded = decode_payload(out.select("partition", "offset", "timestamp", "value"))
     assert decoded.where(F.col("trans_num").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_velocity_windows_match_range_window(spark, folder):
+    root = f"{data_dir()}/{folder}"
+    assert_same_rows(jobs.card_velocity_windows(spark, root), duck(root), sql.CARD_VELOCITY_WINDOWS_SQL, tol=1e-7)
