@@ -110,3 +110,12 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                         F.col(f"v{i}").alias("variance"), F.col(f"lo{i}").alias("min"),
                         F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)]
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def vector_stats(df: DataFrame, col: str = "features") -> DataFrame:
+    """Minimum, maximum, mean and variance per feature of a vector column, as arrays."""
+    from pyspark.ml.stat import Summarizer
+
+    stats = Summarizer.metrics("min", "max", "mean", "variance").summary(F.col(col)).alias("s")
+    return df.select(stats).select(*[vector_to_array(F.col(f"s.{m}")).alias(m)
+                                     for m in ("min", "max", "mean", "variance")])

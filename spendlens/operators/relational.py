@@ -1,0 +1,135 @@
+"""General relational helpers used across the jobs.
+
+Small compositions of built-in DataFrame operations for recurring shapes:
+flattening nested records, conforming loosely typed input to a schema,
+turning missing-value markers into nulls, first-match case expressions,
+SQL over named frames, and the join shapes the pipelines use.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def flatten_struct(df: DataFrame, col: str, fields: Sequence[str] | None = None, prefix: str = "") -> DataFrame:
+    """Lift the fields of a struct column (all, or ``fields``) to top-level columns."""
+    struct_type = df.schema[col].dataType
+    names = fields or [f.name for f in struct_type.fields]
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, *[F.col(f"{col}.{n}").alias(f"{prefix}{n}") for n in names])
+
+
+def conform_schema(df: DataFrame, schema: T.StructType, by_position: bool = False) -> DataFrame:
+    """Rename (by name or position) and cast to ``schema``; values that do not convert become null.
+
+    Integral targets are reached through double, so ``'14.23'`` becomes 14
+    rather than null.
+    """
+    source = df.columns if by_position else [f.name for f in schema.fields]
+    cols = []
+    for src, field in zip(source, schema.fields):
+        c = F.col(src)
+        if isinstance(field.dataType, INTEGRAL):
+            c = c.try_cast("double").try_cast(field.dataType)
+        else:
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def markers_to_null(df: DataFrame, markers: Sequence[str] = ("?",), subset: Sequence[str] | None = None) -> DataFrame:
+    """Replace missing-value markers such as ``?`` by real nulls in string columns."""
+    targets = subset or [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.select(*[
+        F.when(F.trim(F.col(c)).isin(list(markers)), F.lit(None)).otherwise(F.col(c)).alias(c) if c in targets
+        else F.col(c) for c in df.columns
+    ])
+
+
+def case_when(cases: Sequence[tuple[Column, object]], default: object = None) -> Column:
+    """First matching branch wins; ``default`` (or null) otherwise."""
+    expr = None
+    for cond, value in cases:
+        v = value if isinstance(value, Column) else F.lit(value)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    if default is not None:
+        expr = expr.otherwise(default if isinstance(default, Column) else F.lit(default))
+    return expr
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (CTEs and derived tables allowed) over frames registered under the given names."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def join_pairs(left: DataFrame, right: DataFrame, on: str, left_name: str = "left",
+               right_name: str = "right") -> DataFrame:
+    """Inner equi-join that keeps each side whole as one record column."""
+    lhs = left.select(F.col(on).alias("_k"), F.struct(*left.columns).alias(left_name))
+    rhs = right.select(F.col(on).alias("_k"), F.struct(*right.columns).alias(right_name))
+    return lhs.join(rhs, "_k").drop("_k")
+
+
+def join_cross_stats(df: DataFrame, *aggs: Column) -> DataFrame:
+    """Attach one aggregate row (for example a mean and deviation) to every row."""
+    return df.crossJoin(F.broadcast(df.agg(*aggs)))
+
+
+def join_left_dimensions(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
+    """Chained left joins that keep every fact row."""
+    out = fact
+    for dim, keys in dims:
+        out = out.join(dim, keys, "left")
+    return out
+
+
+def rows_at_latest(df: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows at the maximum ``ts`` (per ``by`` group when given); ties kept."""
+    if by:
+        latest = df.groupBy(*by).agg(F.max(ts).alias("_latest"))
+        return df.join(latest, list(by)).where(F.col(ts) == F.col("_latest")).drop("_latest")
+    latest = df.agg(F.max(ts).alias("_latest"))
+    return df.crossJoin(F.broadcast(latest)).where(F.col(ts) == F.col("_latest")).drop("_latest")
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def top_k(df: DataFrame, order: Sequence[Column | str], k: int = 5) -> DataFrame:
+    """The first ``k`` rows in ``order`` (planned as a per-partition top-k plus a merge)."""
+    return df.orderBy(*order).limit(k)
+
+
+def compose_timestamp(iso_date: Column | str, time_of_day: Column | str) -> Column:
+    """The date part of an ISO text (before ``T``) with a time of day, as an instant."""
+    d = F.substring_index(F.col(iso_date) if isinstance(iso_date, str) else iso_date, "T", 1)
+    t = F.col(time_of_day) if isinstance(time_of_day, str) else time_of_day
+    return F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def string_piece(col: Column | str, pattern: str, i: int) -> Column:
+    """The 0-based ``i``-th piece of a split; null when out of range."""
+    return F.get(F.split(F.col(col) if isinstance(col, str) else col, pattern), i)
+
+
+def delimited_lines(df: DataFrame, sep: str = ",", null_as: str = "") -> DataFrame:
+    """One text line per row, columns joined by ``sep`` (nulls written as ``null_as``)."""
+    return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_as))
+                                        for c in df.columns]).alias("value"))
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    return df.withColumnsRenamed(dict(mapping))
