@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators import sequence as seq
+from spendlens.session import spread
 
 
 def terms(text: Column | str) -> Column:
@@ -22,7 +23,7 @@ def space_words(text: Column | str) -> Column:
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """(doc_id, term, tf) for every term occurring in a document."""
-    return (docs.select("doc_id", F.explode(terms("text")).alias("term"))
+    return (spread(docs.select("doc_id", "text")).select("doc_id", F.explode(terms("text")).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -52,7 +53,7 @@ def vocabulary_index(docs: DataFrame) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    return docs.select(text).where(F.col(text).isNotNull() & (F.col(text) != "")).distinct()
+    return spread(docs.select(text)).where(F.col(text).isNotNull() & (F.col(text) != "")).distinct()
 
 
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -78,3 +79,17 @@ def token_counts_by_key(df: DataFrame, key: str, text: str, sep: str = " ") -> D
     tokens = df.select(key, F.explode(F.filter(F.split(text, sep, -1), lambda w: w != "")).alias("token"))
     counts = tokens.groupBy(key, "token").agg(F.count(F.lit(1)).alias("count"))
     return counts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("token", "count"))).alias("token_counts"))
+
+
+def tfidf_hashed(docs: DataFrame, num_features: int = 100000) -> DataFrame:
+    """Per document, sorted (index, value) entries of hashed TF times ln((N + 1) / (df + 1))."""
+    n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
+    buckets = spread(docs.select("doc_id", "text")).select("doc_id", F.explode(terms("text")).alias("term")).select(
+        "doc_id", F.pmod(F.hash("term"), F.lit(num_features)).alias("index"))
+    tf = buckets.groupBy("doc_id", "index").agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("index").agg(F.count(F.lit(1)).alias("df"))
+    weighted = tf.join(df, "index").crossJoin(F.broadcast(n_docs)).select(
+        "doc_id", "index", (F.col("tf") * F.log((F.col("_n") + 1) / (F.col("df") + 1))).alias("value"))
+    entries = weighted.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("index", "value"))).alias("entries"))
+    return docs.select("doc_id").join(entries, "doc_id", "left").select(
+        "doc_id", F.coalesce("entries", F.array().cast("array<struct<index:int,value:double>>")).alias("entries"))

@@ -205,23 +205,15 @@ def conversation_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tfidf_hashed(spark: SparkSession, root: str, num_features: int = 100000) -> DataFrame:
-    """Hashed term counts times ln((N + 1) / (df + 1)), as sparse (indices, values) per document."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="terms", pattern="\\s+", toLowercase=True),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="tfidf"),
-    ])
-    scored = pipeline.fit(docs).transform(docs)
-    return scored.select("doc_id", sparse_entries("tfidf"))
-
-
-def sparse_entries(vec: str):
-    """Non-zero (index, value) entries of a vector column, in index order."""
-    dense = vector_to_array(F.col(vec))
-    entries = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("index"), v.alias("value"))),
-                       lambda e: e["value"] != 0)
-    return entries.alias("entries")
+    """Hashed term counts times ln((N + 1) / (df + 1)), as sparse (index, value) entries per document.
+
+    Terms are lower-cased whitespace pieces; each term is hashed (32-bit
+    Murmur3, as Spark's SQL ``hash``) into ``num_features`` buckets.  The
+    computation stays in long form (document, bucket) with two grouped
+    aggregations and a join, so no document ever materialises a dense
+    ``num_features``-wide vector.
+    """
+    return text.tfidf_hashed(read_table(spark, root, "documents"), num_features)
 
 
 def document_bayes_classify(spark: SparkSession, root: str) -> DataFrame:

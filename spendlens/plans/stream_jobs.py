@@ -29,7 +29,7 @@ RESUME_CUT = "2026-02-15 00:00:00"
 
 
 def replay_stream(spark: SparkSession, root: str, table: str, folder: str, order: str,
-                  files: int = REPLAY_FILES, per_batch: int = 1, where: str | None = None) -> DataFrame:
+                  files: int = REPLAY_FILES, per_batch: int = 2, where: str | None = None) -> DataFrame:
     """Publish ``table`` into ``folder`` in ``order`` and read it back as a stream."""
     df = read_table(spark, root, table)
     if where:
@@ -58,8 +58,9 @@ def parse_transaction_log(spark: SparkSession, root: str) -> DataFrame:
     return parsed
 
 
-def _log_stream(spark: SparkSession, root: str, folder: str, files: int = REPLAY_FILES) -> DataFrame:
-    return replay_stream(spark, root, "txn_log", f"{folder}/landing", "arrival", files=files)
+def _log_stream(spark: SparkSession, root: str, folder: str, files: int = REPLAY_FILES,
+                per_batch: int = 2) -> DataFrame:
+    return replay_stream(spark, root, "txn_log", f"{folder}/landing", "arrival", files=files, per_batch=per_batch)
 
 
 def _window_stream(lines: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def spend_checkpoint_restart(spark: SparkSession, root: str, stop_after_batches:
     folder = job_folder(spark, "spend_checkpoint_restart")
     target, checkpoint, marker = f"{folder}/windows", f"{folder}/checkpoint", f"{folder}/stop-request"
     keys = ["account_number", "window_start"]
-    windows = _window_stream(_log_stream(spark, root, folder, files=6))
+    windows = _window_stream(_log_stream(spark, root, folder, files=6, per_batch=1))
     first = start_to_table(windows, target, checkpoint, "update", keys)
     deadline = time.time() + 600
     while first.isActive and len(first.recentProgress) < stop_after_batches and time.time() < deadline:
