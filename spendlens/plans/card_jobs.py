@@ -107,8 +107,8 @@ def fraud_import(spark: SparkSession, root: str) -> DataFrame:
     upsert_keyed(_holders(spark, root), f"{folder}/card_holders", ["cc_num"], mode="overwrite")
     scored = cut_lineage(enriched_history(spark, root).select(*cards.SCORED_COLUMNS))
     keys = ["cc_num", "trans_time"]
-    upsert_keyed(scored.where(F.col("is_fraud") == 1), f"{folder}/fraud", keys, mode="append")
-    upsert_keyed(scored.where(~(F.col("is_fraud") == 1)), f"{folder}/non_fraud", keys, mode="append")
+    upsert_keyed(scored.where(F.col("is_fraud") == 1), f"{folder}/fraud", keys, day_key="trans_time")
+    upsert_keyed(scored.where(~(F.col("is_fraud") == 1)), f"{folder}/non_fraud", keys, day_key="trans_time")
     both = read_keyed(spark, f"{folder}/fraud").unionByName(read_keyed(spark, f"{folder}/non_fraud"))
     return both.select(*cards.SCORED_COLUMNS)
 
@@ -122,8 +122,9 @@ def card_txns_keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     cut = F.unix_timestamp(F.lit(KEYED_SPLIT_TIME))
     keys = ["cc_num", "trans_time"]
     target = f"{folder}/card_txns"
-    upsert_keyed(tx.where(F.col("unix_time") < cut).drop("unix_time"), target, keys, mode="overwrite")
-    upsert_keyed(tx.drop("unix_time"), target, keys, mode="append")
+    upsert_keyed(tx.where(F.col("unix_time") < cut).drop("unix_time"), target, keys, mode="overwrite",
+                 day_key="trans_time")
+    upsert_keyed(tx.drop("unix_time"), target, keys, mode="append", day_key="trans_time")
     return read_keyed(spark, target)
 
 

@@ -342,20 +342,25 @@ def film_recommend_titles(spark: SparkSession, root: str, n: int = 5, users: int
 
 
 def merchant_implicit_recommend(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    """Implicit ALS on how often each card uses each merchant; top merchants per card."""
+    """Implicit ALS on how often each card uses each merchant; top merchants per card.
+
+    Cards and merchants get dense integer ids from range-partitioned
+    positions (computed and joined back on the cluster), so no id table
+    passes through the driver.
+    """
+    from spendlens.operators.sequence import POS, with_global_position
+
     tx = read_table(spark, root, "card_txns").where(F.col("merchant").isNotNull())
     counts = tx.groupBy("cc_num", "merchant").agg(F.count(F.lit(1)).cast("float").alias("uses"))
-    cards = StringIndexer(inputCol="cc_num", outputCol="card_idx", stringOrderType="alphabetAsc").fit(counts)
-    merchants = StringIndexer(inputCol="merchant", outputCol="merchant_idx", stringOrderType="alphabetAsc").fit(counts)
-    data = merchants.transform(cards.transform(counts)).select(
-        F.col("card_idx").cast("int").alias("user"), F.col("merchant_idx").cast("int").alias("item"), "uses")
+    cards = with_global_position(counts.select("cc_num").distinct(), ["cc_num"]).select(
+        "cc_num", F.col(POS).cast("int").alias("user"))
+    merchants = with_global_position(counts.select("merchant").distinct(), ["merchant"]).select(
+        "merchant", F.col(POS).cast("int").alias("item"))
+    data = counts.join(cards, "cc_num").join(merchants, "merchant").select("user", "item", "uses")
     als = ALS(userCol="user", itemCol="item", ratingCol="uses", implicitPrefs=True, maxIter=10, regParam=0.2,
               seed=SEED)
-    recs = ranked(als.fit(data).recommendForAllUsers(n), "user", "item", "card_idx", "merchant_idx")
-    card_names = spark.createDataFrame(list(enumerate(cards.labels)), "card_idx long, cc_num string")
-    merchant_names = spark.createDataFrame(list(enumerate(merchants.labels)), "merchant_idx long, merchant string")
-    return recs.join(card_names, "card_idx").join(merchant_names, "merchant_idx").select(
-        "cc_num", "rank", "merchant", "score")
+    recs = ranked(als.fit(data).recommendForAllUsers(n), "user", "item", "user", "item")
+    return recs.join(cards, "user").join(merchants, "item").select("cc_num", "rank", "merchant", "score")
 
 
 def ratings_film_pairs(spark: SparkSession, root: str) -> DataFrame:

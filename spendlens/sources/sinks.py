@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from spendlens.session import cut_lineage
 
 BUCKET = "_bucket"
+PERIOD = "_period"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -67,27 +68,41 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "append",
-                 buckets: int = 16) -> None:
+                 buckets: int = 16, day_key: str | None = None, period: str = "month") -> None:
     """Keyed write on plain Parquet: rows replace stored rows with the same key.
 
-    The table is partitioned by a hash bucket of the key.  ``overwrite``
-    replaces the whole table; ``append`` rewrites only the buckets the batch
-    touches (dynamic partition overwrite), merging stored rows whose keys
-    the batch does not hold.  Replaying a batch leaves the table unchanged.
-    Limits: one writer at a time, and a multi-bucket write is not atomic.
+    The table is partitioned by a hash bucket of the key, and first by the
+    ``period`` (``"day"`` or ``"month"``) of ``day_key`` when given (a key
+    that holds a time), so a batch of recent rows touches only recent
+    periods; pick ``"day"`` and more buckets as volume grows.
+    ``overwrite`` replaces the whole table; ``append`` rewrites only the
+    partitions the batch touches (dynamic partition overwrite), merging
+    stored rows whose keys the batch does not hold.  Replaying a batch
+    leaves the table unchanged.  Limits: one writer at a time, and a
+    multi-partition write is not atomic.
     """
     spark = df.sparkSession
     batch = one_row_per_key(df, keys).withColumn(BUCKET, key_bucket(keys, buckets))
+    parts = [BUCKET]
+    if day_key is not None:
+        fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}[period]
+        batch = batch.withColumn(PERIOD, F.date_format(F.col(day_key), fmt))
+        parts = [PERIOD, BUCKET]
     if mode == "overwrite":
-        batch.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        batch.write.mode("overwrite").partitionBy(*parts).parquet(target)
         return
     try:
         stored = spark.read.parquet(target)
     except AnalysisException:
-        batch.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        batch.write.mode("overwrite").partitionBy(*parts).parquet(target)
         return
-    touched = batch.select(BUCKET).distinct()
-    stored_touched = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+    # At most (days x buckets) rows: bounded by the partition layout, not the data.
+    touched = batch.select(*[F.col(p).alias(f"_t{p}") for p in parts]).distinct()
+    on = None
+    for p in parts:
+        cond = F.col(p).eqNullSafe(F.col(f"_t{p}"))
+        on = cond if on is None else on & cond
+    stored_touched = stored.join(F.broadcast(touched), on, "left_semi")
     incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
     same_key = None
     for k in keys:
@@ -96,9 +111,9 @@ def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "a
     kept = stored_touched.join(incoming, same_key, "left_anti")
     merged = cut_lineage(kept.unionByName(batch.select(*stored.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+     .partitionBy(*parts).parquet(target))
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    """Current content of a keyed table, without the bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    """Current content of a keyed table, without the layout columns."""
+    return spark.read.parquet(target).drop(BUCKET, PERIOD)
