@@ -133,3 +133,8 @@ def delimited_lines(df: DataFrame, sep: str = ",", null_as: str = "") -> DataFra
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
+
+
+def count_distinct_with_null(df: DataFrame, col: str) -> DataFrame:
+    """Exact number of distinct values of ``col``, null counted as one value (one row)."""
+    return df.select(col).distinct().agg(F.count(F.lit(1)).alias("distinct_count"))

@@ -47,3 +47,23 @@ def test_rolling_average_on_small_made_up_ledger(spark):
     want = {1: 1.23, 2: 1.795, 3: 15.2367, 4: 51.655, 5: 46.762, 6: 75.712, 7: None}
     for k, v in want.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-3
+
+
+def test_json_lines_pipeline_quarantines_unparsable_lines(spark, scratch):
+    from spendlens.plans.ledger_jobs import rolling_average_pipeline
+    from spendlens.sources.files import read_json_lines
+    from spendlens.sources.tables import LEDGER_SCHEMA
+
+    path = f"{scratch}/ledger.json"
+    with open(path, "w") as fh:
+        # Made-up ledger lines: two good records (one with a trailing comma) and one truncated line.
+        fh.write('{"id": 1, "account": {"number": "123-ABC-789", "first_name": "A", "last_name": "B"}, '
+                 '"date": "1/5/2026", "amount": 10.0, "description": "Coffee"},\n')
+        fh.write('{"id": 2, "account": {"number": "123-ABC-789", "first_name": "A", "last_name": "B"}, '
+                 '"date": "1/6/2026", "amount": 20.0, "description": "Lunch"}\n')
+        fh.write('{"id": 3, "account": {"number": "123-ABC\n')
+    raw = read_json_lines(spark, path, LEDGER_SCHEMA, mode="keep")
+    out = rolling_average_pipeline(raw, f"{scratch}/out", f"{scratch}/quarantine")
+    assert sorted((r["id"], r["rolling_average"]) for r in out.collect()) == [(1, 10.0), (2, 15.0)]
+    bad = [r["value"] for r in spark.read.text(f"{scratch}/quarantine").collect()]
+    assert bad == ['{"id": 3, "account": {"number": "123-ABC']
