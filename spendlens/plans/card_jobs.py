@@ -137,8 +137,12 @@ def fraud_rule_confusion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_misclassified_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the fixed rule gets wrong (right/wrong counts via ``rule_right_wrong``)."""
-    return evaluation.misclassified(_rule_scored(spark, root), "is_fraud", "prediction").select(
+    """Rows the fixed rule gets wrong; the counts of right and wrong rows are written beside them."""
+    scored = _rule_scored(spark, root)
+    folder = job_folder(spark, "fraud_misclassified_rows")
+    evaluation.right_wrong_counts(scored, "is_fraud", "prediction").write.mode("overwrite").parquet(
+        f"{folder}/right_wrong_counts")
+    return evaluation.misclassified(scored, "is_fraud", "prediction").select(
         "trans_num", "cc_num", "amt", "is_fraud", "prediction"
     )
 
