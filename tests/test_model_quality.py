@@ -65,3 +65,12 @@ def test_film_recommendations_are_ranked_and_distinct(spark, root):
     w = Window.partitionBy("user_id").orderBy("rank")
     bad = recs.withColumn("prev", F.lag("score").over(w)).where(F.col("score") > F.col("prev") + 1e-6)
     assert bad.count() == 0
+
+
+def test_fraud_models_clear_the_auc_bar(spark, root):
+    from spendlens.operators.evaluation import area_under_curves
+    from spendlens.plans import fraud_jobs
+
+    for pred in (fraud_jobs.fraud_train(spark, root), fraud_jobs.fraud_boosted_classify(spark, root)):
+        scored = pred.select(F.col("probability").alias("score"), F.col("is_fraud").alias("label"))
+        assert area_under_curves(scored, "score", "label").first()["auc_roc"] >= 0.85
