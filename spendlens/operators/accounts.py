@@ -1,9 +1,9 @@
 """Account analytics over the raw nested ledger.
 
 The ledger arrives as nested records (an ``account`` struct per row).  The
-cleaning rule and the per-account figures follow the batch detector job:
-drop empty rows, label missing descriptions ``Unknown``, drop zero amounts
-that carry a real description, then compute windows and profiles.
+cleaning rule drops empty rows, labels missing descriptions ``Unknown`` and
+drops zero amounts that carry a real description; windows and profiles are
+computed on the result (profiles also on the raw rows).
 
 Windows that follow each account in time run on globally ordered segments
 (``spendlens.operators.sequence``), so a hot account spreads over many

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the card jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the card jobs return."""
 
 MERCHANT_TXN_COUNTS_SQL = "SELECT merchant, count(*) AS txn_count FROM card_txns GROUP BY merchant"
 

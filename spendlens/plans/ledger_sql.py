@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ledger jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the ledger jobs return.
 
 Each constant runs over views named after the raw tables and is used by
 the tests to check the Spark jobs row for row.

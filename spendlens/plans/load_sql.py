@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metadata-driven load jobs."""
+"""Expected-result SQL (DuckDB dialect) for the metadata-driven load jobs."""
 
 from spendlens.plans.card_sql import _VALID_JSON
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the descriptive model, text and film jobs."""
+"""Expected-result SQL (DuckDB dialect) for the descriptive model, text and film jobs."""
 
 HOUSE_SALE_PREP_SQL = """
 SELECT id,

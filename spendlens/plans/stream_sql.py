@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final results.
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs' final results.
 
 A bounded replay of a stream must end with these rows, whatever the
 micro-batch sizes.

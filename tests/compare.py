@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with reference SQL run in DuckDB."""
+"""Row-set comparison of a Spark result with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

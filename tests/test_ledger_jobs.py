@@ -1,4 +1,4 @@
-"""Ledger jobs against their reference SQL on the odd rows and a small scale."""
+"""Ledger jobs against their expected-result SQL on the odd rows and a small scale."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, query):
+def test_matches_expected_sql(spark, folder, job, query):
     from tests.conftest import data_dir
 
     root = f"{data_dir()}/{folder}"

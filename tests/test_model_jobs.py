@@ -1,4 +1,4 @@
-"""Descriptive model, text and film jobs against their reference SQL."""
+"""Descriptive model, text and film jobs against their expected-result SQL."""
 
 import pytest
 
@@ -31,6 +31,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, query):
+def test_matches_expected_sql(spark, folder, job, query):
     root = f"{data_dir()}/{folder}"
     assert_same_rows(job(spark, root), duck(root), query, tol=1e-6)

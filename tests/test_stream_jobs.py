@@ -1,4 +1,4 @@
-"""Streaming jobs: a bounded replay must end with the reference SQL's rows."""
+"""Streaming jobs: a bounded replay must end with the expected-result SQL's rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, query):
+def test_matches_expected_sql(spark, folder, job, query):
     root = f"{data_dir()}/{folder}"
     assert_same_rows(job(spark, root), duck(root), query, tol=1e-7)
 
