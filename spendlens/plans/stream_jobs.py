@@ -20,7 +20,7 @@ from spendlens.sources.sinks import read_keyed, upsert_keyed, write_parquet
 from spendlens.sources.tables import CARD_TXNS_SCHEMA, DECLARED, read_table
 from spendlens.streaming import card_streams as cs
 from spendlens.streaming import spend
-from spendlens.streaming.runner import (read_result, request_stop, run_to_table, start_to_table,
+from spendlens.streaming.runner import (latest_rows, read_result, request_stop, run_to_table, start_to_table,
                                         stop_when_requested)
 
 REPLAY_FILES = 4
@@ -42,7 +42,7 @@ def replay_stream(spark: SparkSession, root: str, table: str, folder: str, order
 def _run(spark: SparkSession, stream: DataFrame, folder: str, mode: str, keys=()) -> DataFrame:
     target, checkpoint = f"{folder}/result", f"{folder}/checkpoint"
     run_to_table(stream, target, checkpoint, mode, keys)
-    return read_result(spark, target, stream, mode)
+    return read_result(spark, target, stream, mode, keys)
 
 
 # Spend monitor ---------------------------------------------------------------
@@ -81,9 +81,9 @@ def _monitor(spark: SparkSession, root: str, folder: str) -> DataFrame:
     run_to_table(rejects, f"{folder}/rejected", f"{folder}/rejected_checkpoint", "update",
                  ["partition", "offset"])
     windows = _window_stream(lines)
-    run_to_table(windows, f"{folder}/windows", f"{folder}/windows_checkpoint", "update",
-                 ["account_number", "window_start"])
-    return read_keyed(spark, f"{folder}/windows")
+    keys = ["account_number", "window_start"]
+    run_to_table(windows, f"{folder}/windows", f"{folder}/windows_checkpoint", "update", keys)
+    return latest_rows(spark, f"{folder}/windows", keys)
 
 
 def spend_account_state(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def spend_checkpoint_restart(spark: SparkSession, root: str, stop_after_batches:
     again = _window_stream(spark.readStream.schema(DECLARED["txn_log"]).option("maxFilesPerTrigger", 1)
                            .parquet(f"{folder}/landing"))
     run_to_table(again, target, checkpoint, "update", keys)
-    return spend.account_state(read_keyed(spark, target))
+    return spend.account_state(latest_rows(spark, target, keys))
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:

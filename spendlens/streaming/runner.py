@@ -3,8 +3,9 @@
 Three sink shapes cover the jobs:
 
 * ``append``: the Parquet file sink (exactly-once through its metadata log);
-* ``update``: each micro-batch's changed aggregate rows are merged into a
-  keyed table, so replaying a batch after a failure rewrites the same rows;
+* ``update``: each micro-batch's changed aggregate rows go to a change log
+  (one folder per batch, rewritten on replay); readers take each key's
+  latest row, so replaying a batch after a failure changes nothing;
 * ``complete``: each micro-batch rewrites the (small) result table.
 
 Bounded replays use the ``availableNow`` trigger; a stop request is a
@@ -17,10 +18,12 @@ import os
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.sources.sinks import read_keyed, upsert_keyed
+BATCH = "_batch"
 
 
 def start_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str = "append",
@@ -33,12 +36,18 @@ def start_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str =
         writer = writer.format("parquet").option("path", target).outputMode("append")
     else:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if on_batch is not None:
-                on_batch(batch, batch_id)
-            elif mode == "update":
-                upsert_keyed(batch, target, keys, mode="append")
-            else:
-                batch.write.mode("overwrite").parquet(target)
+            # The sinks read the batch more than once; keep it so the
+            # micro-batch plan (and its state update) runs once.
+            rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if on_batch is not None:
+                    on_batch(rows, batch_id)
+                elif mode == "update":
+                    append_changes(rows, target, batch_id)
+                else:
+                    rows.write.mode("overwrite").parquet(target)
+            finally:
+                rows.unpersist()
 
         writer = writer.outputMode(mode).foreachBatch(write_batch)
     if available_now:
@@ -48,19 +57,39 @@ def start_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str =
     return writer.start()
 
 
+def append_changes(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows into its own ``_batch=<id>`` folder.
+
+    Replaying the batch overwrites the same folder, so the log stays
+    exactly-once; readers take each key's row from its latest batch
+    (``latest_rows``).  Compact by rewriting ``latest_rows`` when the log
+    grows long.
+    """
+    rows.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+
+
+def latest_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """Current content of a change log: per key, the row of the latest batch (partially aggregated)."""
+    log = spark.read.parquet(target)
+    others = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = F.max_by(F.struct(*others), F.col(BATCH)).alias("_row")
+    return log.groupBy(*keys).agg(latest).select(*keys, "_row.*")
+
+
 def run_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str = "append",
                  keys: Sequence[str] = ()) -> None:
     """Process everything available now, then return."""
     start_to_table(stream, target, checkpoint, mode, keys).awaitTermination()
 
 
-def read_result(spark: SparkSession, target: str, stream: DataFrame, mode: str) -> DataFrame:
+def read_result(spark: SparkSession, target: str, stream: DataFrame, mode: str,
+                keys: Sequence[str] = ()) -> DataFrame:
     """What a ``run_to_table`` call left in ``target`` (empty if nothing was written)."""
     schema = stream.schema
     if mode == "update":
         if not _exists(target):
             return spark.createDataFrame([], schema)
-        return read_keyed(spark, target)
+        return latest_rows(spark, target, keys).select(*schema.fieldNames())
     if not _exists(target):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target)
