@@ -1,9 +1,9 @@
 """Streaming jobs: the spend monitor and queries over the card-message topic.
 
-Every job publishes its input table into a landing folder (several files,
-in time order) and consumes that folder as a stream with a bounded number
-of files per micro-batch, checkpointing below the session's checkpoint
-folder.  Results land in tables that the job returns.
+Each job watches a landing folder of Parquet files (the spend log or the
+card-message topic as files arrive), with a bounded number of files per
+micro-batch, keeps its progress and state in a checkpoint below the
+session's checkpoint folder, and returns the table it maintains.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import utc_timestamp
 from spendlens.session import job_folder
-from spendlens.sources.replay import publish_files
 from spendlens.sources.sinks import read_keyed, upsert_keyed, write_parquet
 from spendlens.sources.tables import CARD_TXNS_SCHEMA, DECLARED, read_table
 from spendlens.streaming import card_streams as cs
@@ -23,20 +22,14 @@ from spendlens.streaming import spend
 from spendlens.streaming.runner import (latest_rows, read_result, request_stop, run_to_table, start_to_table,
                                         stop_when_requested)
 
-REPLAY_FILES = 4
 TOPIC = "card-txns"
-RESUME_CUT = "2026-02-15 00:00:00"
+FILES_PER_BATCH = 2
 
 
-def replay_stream(spark: SparkSession, root: str, table: str, folder: str, order: str,
-                  files: int = REPLAY_FILES, per_batch: int = 2, where: str | None = None) -> DataFrame:
-    """Publish ``table`` into ``folder`` in ``order`` and read it back as a stream."""
-    df = read_table(spark, root, table)
-    if where:
-        df = df.where(where)
-    publish_files(df, folder, files=files, order=[order])
+def watch(spark: SparkSession, landing: str, table: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream over the Parquet files arriving in ``landing``, with ``table``'s declared schema."""
     return (spark.readStream.schema(DECLARED[table]).option("maxFilesPerTrigger", per_batch)
-            .parquet(folder))
+            .parquet(landing))
 
 
 def _run(spark: SparkSession, stream: DataFrame, folder: str, mode: str, keys=()) -> DataFrame:
@@ -48,6 +41,7 @@ def _run(spark: SparkSession, stream: DataFrame, folder: str, mode: str, keys=()
 # Spend monitor ---------------------------------------------------------------
 
 PARSED_COLUMNS = ["partition", "offset", "line", "id", "date", "account_number", "amount", "description", "error"]
+WINDOW_KEYS = ["account_number", "window_start"]
 
 
 def parse_transaction_log(spark: SparkSession, root: str) -> DataFrame:
@@ -58,74 +52,66 @@ def parse_transaction_log(spark: SparkSession, root: str) -> DataFrame:
     return parsed
 
 
-def _log_stream(spark: SparkSession, root: str, folder: str, files: int = REPLAY_FILES,
-                per_batch: int = 2) -> DataFrame:
-    return replay_stream(spark, root, "txn_log", f"{folder}/landing", "arrival", files=files, per_batch=per_batch)
-
-
 def _window_stream(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["partition", "offset"])
     return spend.account_windows(spend.good_lines(spend.parse_log(distinct)))
 
 
-def spend_account_windows(spark: SparkSession, root: str) -> DataFrame:
+def spend_account_windows(spark: SparkSession, landing: str) -> DataFrame:
+    """Each account's 10-second windows of arrival time over the watched spend log."""
     folder = job_folder(spark, "spend_account_windows")
-    windows = _window_stream(_log_stream(spark, root, folder))
-    return _run(spark, windows, folder, "update", ["account_number", "window_start"])
+    return _run(spark, _window_stream(watch(spark, landing, "txn_log")), folder, "update", WINDOW_KEYS)
 
 
-def _monitor(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Run the monitor's two queries (rejects side output, window state); return windows."""
-    lines = _log_stream(spark, root, folder)
+def _monitor(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Run the monitor's two queries (rejects side output, window state); return the windows."""
+    lines = watch(spark, landing, "txn_log")
     rejects = spend.rejected_lines(spend.parse_log(lines))
     run_to_table(rejects, f"{folder}/rejected", f"{folder}/rejected_checkpoint", "update",
                  ["partition", "offset"])
-    windows = _window_stream(lines)
-    keys = ["account_number", "window_start"]
-    run_to_table(windows, f"{folder}/windows", f"{folder}/windows_checkpoint", "update", keys)
-    return latest_rows(spark, f"{folder}/windows", keys)
+    run_to_table(_window_stream(lines), f"{folder}/windows", f"{folder}/windows_checkpoint", "update",
+                 WINDOW_KEYS)
+    return latest_rows(spark, f"{folder}/windows", WINDOW_KEYS)
 
 
-def spend_account_state(spark: SparkSession, root: str) -> DataFrame:
+def spend_account_state(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "spend_account_state")
-    return spend.account_state(_monitor(spark, root, folder))
+    return spend.account_state(_monitor(spark, landing, folder))
 
 
-def spend_alerts(spark: SparkSession, root: str, margin: float = 2000.0) -> DataFrame:
+def spend_alerts(spark: SparkSession, landing: str, root: str, margin: float = 2000.0) -> DataFrame:
+    """Alerts of the spend monitor against the historic profile table in ``root``."""
     folder = job_folder(spark, "spend_alerts")
-    state = spend.account_state(_monitor(spark, root, folder))
+    state = spend.account_state(_monitor(spark, landing, folder))
     return spend.spend_alerts(state, read_table(spark, root, "account_baseline"), margin)
 
 
-def spend_flag_large(spark: SparkSession, root: str, limit: float = 4000.0) -> DataFrame:
+def spend_flag_large(spark: SparkSession, landing: str, limit: float = 4000.0) -> DataFrame:
     folder = job_folder(spark, "spend_flag_large")
-    lines = _log_stream(spark, root, folder).dropDuplicates(["partition", "offset"])
-    flagged = spend.flag_large(spend.good_lines(spend.parse_log(lines)), limit)
-    return _run(spark, flagged, folder, "append")
+    lines = watch(spark, landing, "txn_log").dropDuplicates(["partition", "offset"])
+    return _run(spark, spend.flag_large(spend.good_lines(spend.parse_log(lines)), limit), folder, "append")
 
 
-def spend_checkpoint_restart(spark: SparkSession, root: str, stop_after_batches: int = 2) -> DataFrame:
+def spend_checkpoint_restart(spark: SparkSession, landing: str, stop_after_batches: int = 2) -> DataFrame:
     """Stop the window stream on request part-way, restart from its checkpoint, finish."""
     folder = job_folder(spark, "spend_checkpoint_restart")
     target, checkpoint, marker = f"{folder}/windows", f"{folder}/checkpoint", f"{folder}/stop-request"
-    keys = ["account_number", "window_start"]
-    windows = _window_stream(_log_stream(spark, root, folder, files=6, per_batch=1))
-    first = start_to_table(windows, target, checkpoint, "update", keys)
+    first = start_to_table(_window_stream(watch(spark, landing, "txn_log", per_batch=1)), target, checkpoint,
+                           "update", WINDOW_KEYS)
     deadline = time.time() + 600
     while first.isActive and len(first.recentProgress) < stop_after_batches and time.time() < deadline:
         time.sleep(0.05)
     request_stop(marker)
     stop_when_requested(first, marker)
     first.awaitTermination()
-    again = _window_stream(spark.readStream.schema(DECLARED["txn_log"]).option("maxFilesPerTrigger", 1)
-                           .parquet(f"{folder}/landing"))
-    run_to_table(again, target, checkpoint, "update", keys)
-    return spend.account_state(latest_rows(spark, target, keys))
+    again = _window_stream(watch(spark, landing, "txn_log", per_batch=1))
+    run_to_table(again, target, checkpoint, "update", WINDOW_KEYS)
+    return spend.account_state(latest_rows(spark, target, WINDOW_KEYS))
 
 
-def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "stream_word_count")
-    lines = _log_stream(spark, root, folder).dropDuplicates(["partition", "offset"])
+    lines = watch(spark, landing, "txn_log").dropDuplicates(["partition", "offset"])
     counts = spend.words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     return _run(spark, counts, folder, "update", ["word"])
 
@@ -133,44 +119,41 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
 # Card-message topic ------------------------------------------------------------
 
 
-def _message_stream(spark: SparkSession, root: str, folder: str, where: str | None = None) -> DataFrame:
-    return replay_stream(spark, root, "card_messages", f"{folder}/landing", "timestamp", where=where)
+def _messages(spark: SparkSession, landing: str) -> DataFrame:
+    return watch(spark, landing, "card_messages")
 
 
-def stream_global_count(spark: SparkSession, root: str) -> DataFrame:
+def stream_global_count(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "stream_global_count")
-    return _run(spark, cs.global_count(_message_stream(spark, root, folder)), folder, "complete")
+    return _run(spark, cs.global_count(_messages(spark, landing)), folder, "complete")
 
 
-def stream_category_count(spark: SparkSession, root: str) -> DataFrame:
+def stream_category_count(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "stream_category_count")
-    counts = cs.category_count(cs.decoded(_message_stream(spark, root, folder)))
-    return _run(spark, counts, folder, "update", ["category"])
+    return _run(spark, cs.category_count(cs.decoded(_messages(spark, landing))), folder, "update", ["category"])
 
 
-def stream_arrival_sum(spark: SparkSession, root: str) -> DataFrame:
+def stream_arrival_sum(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "stream_arrival_sum")
-    sums = cs.arrival_sum(cs.decoded(_message_stream(spark, root, folder)))
-    return _run(spark, sums, folder, "update", ["second"])
+    return _run(spark, cs.arrival_sum(cs.decoded(_messages(spark, landing))), folder, "update", ["second"])
 
 
-def stream_tumbling_watermark(spark: SparkSession, root: str) -> DataFrame:
+def stream_tumbling_watermark(spark: SparkSession, landing: str) -> DataFrame:
     """Event-time counts per 5-second window; windows close 10 seconds behind the newest event."""
     folder = job_folder(spark, "stream_tumbling_watermark")
-    counts = cs.tumbling_watermark(cs.decoded(_message_stream(spark, root, folder)))
-    return _run(spark, counts, folder, "append")
+    return _run(spark, cs.tumbling_watermark(cs.decoded(_messages(spark, landing))), folder, "append")
 
 
-def stream_sliding_window(spark: SparkSession, root: str) -> DataFrame:
+def stream_sliding_window(spark: SparkSession, landing: str) -> DataFrame:
     folder = job_folder(spark, "stream_sliding_window")
-    firsts = cs.sliding_first_amount(cs.decoded(_message_stream(spark, root, folder)))
+    firsts = cs.sliding_first_amount(cs.decoded(_messages(spark, landing)))
     return _run(spark, firsts, folder, "update", ["window_start"]).orderBy("window_start")
 
 
-def stream_holder_join(spark: SparkSession, root: str) -> DataFrame:
+def stream_holder_join(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Messages joined to the static card-holder table in ``root``."""
     folder = job_folder(spark, "stream_holder_join")
-    joined = cs.holder_join(cs.decoded(_message_stream(spark, root, folder)),
-                            read_table(spark, root, "card_holders"))
+    joined = cs.holder_join(cs.decoded(_messages(spark, landing)), read_table(spark, root, "card_holders"))
     return _run(spark, joined, folder, "append")
 
 
@@ -192,8 +175,10 @@ def _has_table(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _offset_ledger(spark: SparkSession, root: str, folder: str, where: str | None = None) -> DataFrame:
-    stream = _message_stream(spark, root, folder, where).select("partition", "offset")
+def message_offset_ledger(spark: SparkSession, landing: str) -> DataFrame:
+    """Highest processed offset per partition of the watched topic folder."""
+    folder = job_folder(spark, "message_offset_ledger")
+    stream = _messages(spark, landing).select("partition", "offset")
     ledger = f"{folder}/offsets"
     start_to_table(stream, ledger, f"{folder}/checkpoint", on_batch=offset_ledger_writer(ledger)).awaitTermination()
     if not _has_table(spark, ledger):
@@ -201,22 +186,16 @@ def _offset_ledger(spark: SparkSession, root: str, folder: str, where: str | Non
     return read_keyed(spark, ledger).select("partition", "offset")
 
 
-def message_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return _offset_ledger(spark, root, job_folder(spark, "message_offset_ledger"))
-
-
-def message_resume_offsets(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
-    folder = job_folder(spark, "message_resume_offsets")
-    ledger = _offset_ledger(spark, root, folder, where=f"timestamp < timestamp'{RESUME_CUT}'")
+def message_resume_offsets(spark: SparkSession, landing: str, topic: str = TOPIC, partitions: int = 8) -> DataFrame:
+    """Where the topic resumes after the messages processed so far: stored offset + 1, or -2 (earliest)."""
+    ledger = message_offset_ledger(spark, landing)
     parts = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
-    return cs.resume_positions(ledger, TOPIC, parts)
+    return cs.resume_positions(ledger, topic, parts)
 
 
-def stream_file_append(spark: SparkSession, root: str, files: int = 5, per_batch: int = 2) -> DataFrame:
-    """Watch a folder of card-history CSV files; project, rename and append the rows."""
+def stream_file_append(spark: SparkSession, landing: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Watch a folder of card-history CSV files (with header); project, rename and append the rows."""
     folder = job_folder(spark, "stream_file_append")
-    landing = publish_files(read_table(spark, root, "card_txns"), f"{folder}/landing", files=files,
-                            order=["unix_time"], fmt="csv", header=True)
     rows = (spark.readStream.schema(CARD_TXNS_SCHEMA).option("header", "true")
             .option("maxFilesPerTrigger", per_batch).csv(landing))
     projected = rows.select(

@@ -58,3 +58,16 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="spendlens-scratch-")
+
+
+def landing(spark, root: str, table: str, order: str, files: int = 4, where: str | None = None,
+            fmt: str = "parquet") -> str:
+    """Lay a table out as several files in time order, as a folder a stream job can watch."""
+    from spendlens.session import job_folder
+    from spendlens.sources.replay import publish_files
+    from spendlens.sources.tables import read_table
+
+    df = read_table(spark, root, table)
+    if where:
+        df = df.where(where)
+    return publish_files(df, f"{job_folder(spark, 'test-landing')}/{table}", files=files, order=[order], fmt=fmt)

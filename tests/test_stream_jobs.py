@@ -6,30 +6,46 @@ from pyspark.sql import functions as F
 from spendlens.plans import stream_jobs as jobs
 from spendlens.plans import stream_sql as sql
 from tests.compare import assert_same_rows, duck
-from tests.conftest import data_dir
+from tests.conftest import data_dir, landing
+
+def _log(spark, root, files=4):
+    return landing(spark, root, "txn_log", "arrival", files)
+
+
+def _topic(spark, root, where=None):
+    return landing(spark, root, "card_messages", "timestamp", where=where)
+
 
 CASES = [
-    (jobs.parse_transaction_log, sql.PARSE_TRANSACTION_LOG_SQL),
-    (jobs.spend_account_windows, sql.SPEND_ACCOUNT_WINDOWS_SQL),
-    (jobs.spend_account_state, sql.SPEND_ACCOUNT_STATE_SQL),
-    (jobs.spend_alerts, sql.SPEND_ALERTS_SQL),
-    (jobs.spend_flag_large, sql.SPEND_FLAG_LARGE_SQL),
-    (jobs.spend_checkpoint_restart, sql.SPEND_ACCOUNT_STATE_SQL),
-    (jobs.stream_word_count, sql.STREAM_WORD_COUNT_SQL),
-    (jobs.stream_global_count, sql.STREAM_GLOBAL_COUNT_SQL),
-    (jobs.stream_category_count, sql.STREAM_CATEGORY_COUNT_SQL),
-    (jobs.stream_arrival_sum, sql.STREAM_ARRIVAL_SUM_SQL),
-    (jobs.stream_sliding_window, sql.STREAM_SLIDING_WINDOW_SQL),
-    (jobs.stream_holder_join, sql.STREAM_HOLDER_JOIN_SQL),
-    (jobs.message_offset_ledger, sql.MESSAGE_OFFSET_LEDGER_SQL),
-    (jobs.message_resume_offsets, sql.MESSAGE_RESUME_OFFSETS_SQL),
-    (jobs.stream_file_append, sql.STREAM_FILE_APPEND_SQL),
+    ("parse_transaction_log", lambda s, r: jobs.parse_transaction_log(s, r), sql.PARSE_TRANSACTION_LOG_SQL),
+    ("spend_account_windows", lambda s, r: jobs.spend_account_windows(s, _log(s, r)), sql.SPEND_ACCOUNT_WINDOWS_SQL),
+    ("spend_account_state", lambda s, r: jobs.spend_account_state(s, _log(s, r)), sql.SPEND_ACCOUNT_STATE_SQL),
+    ("spend_alerts", lambda s, r: jobs.spend_alerts(s, _log(s, r), r), sql.SPEND_ALERTS_SQL),
+    ("spend_flag_large", lambda s, r: jobs.spend_flag_large(s, _log(s, r)), sql.SPEND_FLAG_LARGE_SQL),
+    ("spend_checkpoint_restart", lambda s, r: jobs.spend_checkpoint_restart(s, _log(s, r, files=6)),
+     sql.SPEND_ACCOUNT_STATE_SQL),
+    ("stream_word_count", lambda s, r: jobs.stream_word_count(s, _log(s, r)), sql.STREAM_WORD_COUNT_SQL),
+    ("stream_global_count", lambda s, r: jobs.stream_global_count(s, _topic(s, r)), sql.STREAM_GLOBAL_COUNT_SQL),
+    ("stream_category_count", lambda s, r: jobs.stream_category_count(s, _topic(s, r)),
+     sql.STREAM_CATEGORY_COUNT_SQL),
+    ("stream_arrival_sum", lambda s, r: jobs.stream_arrival_sum(s, _topic(s, r)), sql.STREAM_ARRIVAL_SUM_SQL),
+    ("stream_sliding_window", lambda s, r: jobs.stream_sliding_window(s, _topic(s, r)),
+     sql.STREAM_SLIDING_WINDOW_SQL),
+    ("stream_holder_join", lambda s, r: jobs.stream_holder_join(s, _topic(s, r), r), sql.STREAM_HOLDER_JOIN_SQL),
+    ("message_offset_ledger", lambda s, r: jobs.message_offset_ledger(s, _topic(s, r)),
+     sql.MESSAGE_OFFSET_LEDGER_SQL),
+    ("message_resume_offsets",
+     lambda s, r: jobs.message_resume_offsets(s, _topic(s, r, "timestamp < timestamp'2026-02-15 00:00:00'")),
+     sql.MESSAGE_RESUME_OFFSETS_SQL),
+    ("stream_file_append",
+     lambda s, r: jobs.stream_file_append(s, landing(s, r, "card_txns", "unix_time", files=5, fmt="csv")),
+     sql.STREAM_FILE_APPEND_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_expected_sql(spark, folder, job, query):
+@pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
+def test_matches_expected_sql(spark, folder, name, job, query):
     root = f"{data_dir()}/{folder}"
     assert_same_rows(job(spark, root), duck(root), query, tol=1e-7)
 
@@ -58,6 +74,6 @@ def test_parse_rejects_with_reasons(spark):
 
 def test_tumbling_watermark_counts_every_message_once_when_in_order(spark):
     root = f"{data_dir()}/odd"
-    out = jobs.stream_tumbling_watermark(spark, root)
+    out = jobs.stream_tumbling_watermark(spark, _topic(spark, root))
     assert out.where(F.col("txn_count") < 1).count() == 0
     assert out.groupBy("window_start", "category").count().where("count > 1").count() == 0
