@@ -68,14 +68,51 @@ def append_changes(rows: DataFrame, target: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
+def _snapshot_root(target: str) -> str:
+    return f"{target.rstrip('/')}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, DataFrame] | None:
+    try:
+        snaps = spark.read.parquet(_snapshot_root(target))
+    except Exception:
+        return None
+    upto = snaps.agg(F.max("upto").alias("m")).first()["m"]
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
 def latest_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """Current content of a change log: per key, the row of the latest batch (partially aggregated)."""
+    """Current content of a change log: per key, the row of the latest batch (partially aggregated).
+
+    When a snapshot exists (``compact_changes``), only the newest snapshot
+    and the batches after it are read.
+    """
     log = spark.read.parquet(target)
+    snapshot = _latest_snapshot(spark, target)
+    if snapshot is not None:
+        upto, rows = snapshot
+        base = rows.withColumn(BATCH, F.lit(upto).cast(log.schema[BATCH].dataType))
+        log = log.where(F.col(BATCH) > upto).unionByName(base)
     others = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*others), F.col(BATCH)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, "_row.*")
 
 
+def compact_changes(spark: SparkSession, target: str, keys: Sequence[str]) -> int:
+    """Write each key's latest row as a snapshot beside the change log; return the last batch it covers.
+
+    Nothing is deleted: later reads start from the newest snapshot and skip
+    the batch folders it covers, which can be expired by the storage's
+    retention rules.
+    """
+    upto = spark.read.parquet(target).agg(F.max(BATCH).alias("m")).first()["m"]
+    rows = latest_rows(spark, target, keys)
+    rows.write.mode("overwrite").parquet(f"{_snapshot_root(target)}/upto={upto}")
+    return upto
+
+
 def run_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str = "append",
                  keys: Sequence[str] = ()) -> None:
     """Process everything available now, then return."""

@@ -77,3 +77,18 @@ def test_tumbling_watermark_counts_every_message_once_when_in_order(spark):
     out = jobs.stream_tumbling_watermark(spark, _topic(spark, root))
     assert out.where(F.col("txn_count") < 1).count() == 0
     assert out.groupBy("window_start", "category").count().where("count > 1").count() == 0
+
+
+def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
+    from spendlens.streaming.runner import append_changes, compact_changes, latest_rows
+
+    target = f"{scratch}/changes"
+    # Made-up aggregate updates over three micro-batches; key "b" changes twice, "c" appears late.
+    batches = [[("a", 1), ("b", 1)], [("b", 2)], [("c", 5)]]
+    for batch_id, rows in enumerate(batches[:2]):
+        append_changes(spark.createDataFrame(rows, "k string, v long"), target, batch_id)
+    assert compact_changes(spark, target, ["k"]) == 1
+    append_changes(spark.createDataFrame(batches[2], "k string, v long"), target, 2)
+    append_changes(spark.createDataFrame([("a", 9)], "k string, v long"), target, 3)
+    got = {r["k"]: r["v"] for r in latest_rows(spark, target, ["k"]).collect()}
+    assert got == {"a": 9, "b": 2, "c": 5}
