@@ -8,10 +8,10 @@ against each account's historic average.
 
 State design: the stream keeps one aggregate per (account, window) in the
 checkpointed state store (partially aggregated on the map side, so a hot
-account is combined before the shuffle), and merges the changed windows
-into a keyed table.  The per-account state (lifetime totals and the latest
-window) is an aggregate over that table, which makes it independent of
-how rows fall into micro-batches and of their order.
+account is combined before the shuffle), and writes the changed windows to
+a per-batch change log.  The per-account state (lifetime totals and the
+latest window) is an aggregate over the windows' latest rows, which makes
+it independent of how rows fall into micro-batches and of their order.
 """
 
 from __future__ import annotations
