@@ -23,7 +23,6 @@ from spendlens.functions.columns import parse_padded_us_date
 
 # A plain decimal amount, optionally signed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-LONG_MAX_DIGITS = 19
 WINDOW = "10 seconds"
 
 
