@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import bpe, language, personal_data, toxicity
+from spendlens.llm import bpe, decontamination, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
 from spendlens.llm.text import fold, read_documents
 
 
@@ -49,3 +49,25 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *counts, F.sha2(personal_data.joined(F.col("strict")), 256).alias("base_sha256"),
         personal_data.joined(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth embedding, against all others."""
+    return vector_search.top_inner_products(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates (85 % of shingles in common), and whether it stays."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, root), percent=85)
+
+
+def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that repeats a passage of an earlier one, with the stretches to cut."""
+    found = repeated_lines.repeated_passages(read_documents(spark, root))
+    letters = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["end"] - c["start"])
+    return found.select("doc_id", F.size("cuts").alias("n_cuts"), letters.alias("n_letters"), "cuts")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and benchmark item found in it, with the best matching window."""
+    return decontamination.contaminated(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

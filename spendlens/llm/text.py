@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.session import checkpoint_root
+
 SHINGLE = 5
 SLICE_CHARS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -78,3 +81,13 @@ def slices(texts: list[str | None], most: int = SLICE_CHARS) -> Iterator[tuple[i
             start, held = row + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as a new table in the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat its work nor depend on the executors that did it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
