@@ -1,9 +1,9 @@
 """Near-duplicate groups by b-bit MinHash.
 
-Every distinct set of word shingles gets 125 minima.  Bands of five minima make
-candidate buckets; of each minimum two bits are kept as well, packed into bit
-planes, and counting unequal positions gives a similarity estimate corrected
-for chance collisions.  Candidates that pass the estimate are confirmed on the
+Every distinct set of word shingles gets 512 minima.  Bands of five make
+candidate buckets from the first 125; of each minimum two bits are kept, packed
+into bit planes, and counting unequal positions gives a similarity estimate
+corrected for chance collisions.  Candidates that pass the estimate are confirmed on the
 full sets.
 
 A bucket never expands into all its pairs.  Its members are first compared with
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.text import hash_words, mix, shingle_set, slices, stored, words
 
 BANDS, ROWS = 25, 5
-MINIMA = BANDS * ROWS
-PLANES = 2
+MINIMA, PLANES = 512, 2
+PLANE_WORDS = MINIMA // 64
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64)
@@ -43,7 +43,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_buckets(rows: np.ndarray) -> np.ndarray:
     """One bucket number per band: a hash of the band's minima and its position."""
-    bands = rows.reshape(len(rows), BANDS, ROWS)
+    bands = rows[:, : BANDS * ROWS].reshape(len(rows), BANDS, ROWS)
     out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(rows), BANDS)).copy()
     for k in range(ROWS):
         out = mix(out) + bands[:, :, k]
@@ -51,17 +51,16 @@ def band_buckets(rows: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(rows: np.ndarray) -> np.ndarray:
-    """The low PLANES bits of every minimum: for each bit, two 64-bit words."""
+    """The low PLANES bits of every minimum, as 64-bit words, one bit plane after the other."""
     planes = [np.packbits((rows >> np.uint64(b) & np.uint64(1)).astype(np.uint8), axis=1) for b in range(PLANES)]
-    return np.concatenate([np.pad(p, ((0, 0), (0, 16 - p.shape[1]))) for p in planes], axis=1).view(np.int64)
+    return np.concatenate(planes, axis=1).view(np.int64)
 
 
 def estimated_similarity(left: Column, right: Column) -> Column:
     """Jaccard similarity estimated from packed bits, corrected for minima that agree by chance."""
-    words_per_plane = 2
     unequal = F.lit(0)
-    for word in range(words_per_plane):
-        differs = [left[p * words_per_plane + word].bitwiseXOR(right[p * words_per_plane + word]) for p in range(PLANES)]
+    for word in range(PLANE_WORDS):
+        differs = [left[k].bitwiseXOR(right[k]) for k in range(word, PLANES * PLANE_WORDS, PLANE_WORDS)]
         either = differs[0]
         for more in differs[1:]:
             either = either.bitwiseOR(more)
@@ -167,17 +166,20 @@ def near_duplicate_groups(df: DataFrame, percent: int = 80, key: str = "doc_id",
     docs = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(sign_documents(docs), "signatures")
     usable = signed.where("doc_id is not null and n_shingles > 0")
-    classes = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "bits", "buckets")).alias("first"))
+    classes = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "buckets")).alias("first"))
     classes = stored(classes.select("set_key", "first.*"), "classes")
 
     members = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(stored(shared, "buckets"), "bucket"), "bucket-members")
     involved = members.select("doc_id").distinct()
-    sets = stored(full_sets(docs.join(involved, "doc_id")), "shingle-sets")
+    # Texts are shuffled at any size: which of them are involved can't be bounded, so it is never broadcast.
+    sets = stored(full_sets(docs.join(involved.hint("merge"), "doc_id")), "shingle-sets")
 
-    bits = classes.select("doc_id", "bits")
-    close = estimated_similarity(F.col("left_bits"), F.col("right_bits")) >= least_estimate(percent / 100)
+    bits = classes.select("doc_id", F.struct(F.col("n_shingles").alias("n"), F.col("bits").alias("words")).alias("bits"))
+    smaller, larger = F.least("left_bits.n", "right_bits.n"), F.greatest("left_bits.n", "right_bits.n")
+    estimate = estimated_similarity(F.col("left_bits.words"), F.col("right_bits.words"))
+    close = (100 * smaller >= percent * larger) & (estimate >= least_estimate(percent / 100))
     pairs = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     pairs = pairs.join(bits.toDF("a", "left_bits"), "a").join(bits.toDF("b", "right_bits"), "b").where(close).select("a", "b")
     links = stored(confirmed_links(pairs, sets, percent), "confirmed")

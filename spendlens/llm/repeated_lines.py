@@ -27,12 +27,26 @@ WINDOW = PASSAGE - LINE + 1
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
 
-def fingerprints(lines: np.ndarray) -> np.ndarray:
-    """Positions of the smallest line hash in every window; none for texts shorter than a passage."""
-    if len(lines) < WINDOW:
-        return np.empty(0, np.int64)
-    smallest = np.lib.stride_tricks.sliding_window_view(lines, WINDOW).argmin(axis=1)
-    return np.unique(smallest + np.arange(len(smallest)))
+def fingerprints(hashes: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of several texts, given their word hashes in a row and how many words each has.
+
+    Returns the line hashes and their places in the row.  Of equal hashes in a
+    window the first counts.  Texts shorter than a passage have none.
+    """
+    if len(hashes) < PASSAGE:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    lines = ngram_hashes(hashes, LINE)
+    place = np.uint64((1 << int(len(lines)).bit_length()) - 1)
+    least = (lines & ~place) | np.arange(len(lines), dtype=np.uint64)
+    span = 1
+    while span < WINDOW:
+        step = min(span, WINDOW - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    at = (least[text[: len(least)] == text[PASSAGE - 1 :]] & place).astype(np.int64)
+    at = at[np.diff(at, prepend=-1) != 0]
+    return lines[at], at
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -47,18 +61,15 @@ def fingerprint_documents(rows: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch["text"].tolist()
             for start, stop in slices(texts):
-                found = []
-                for t in texts[start:stop]:
-                    lines = ngram_hashes(hash_words(words(t)), LINE)
-                    at = fingerprints(lines)
-                    found.append((lines[at].view(np.int64), at))
-                some = batch.iloc[start:stop]
-                counts = [len(at) for _, at in found]
+                found = [words(t) for t in texts[start:stop]]
+                sizes = [len(w) for w in found]
+                hashes, at = fingerprints(hash_words([w for each in found for w in each]), sizes)
+                ends = np.cumsum(sizes)
+                row = np.searchsorted(ends, at, side="right")
+                some = batch.iloc[start:stop].iloc[row]
                 yield pd.DataFrame({
-                    "fingerprint": np.concatenate([h for h, _ in found]),
-                    "doc_id": some["doc_id"].repeat(counts).array,
-                    "row_key": some["row_key"].repeat(counts).array,
-                    "at": np.concatenate([at for _, at in found]),
+                    "fingerprint": hashes.view(np.int64), "doc_id": some["doc_id"].array, "row_key": some["row_key"].array,
+                    "at": at - (ends - sizes)[row],
                 })
 
     return rows.mapInPandas(winnow, "fingerprint long, doc_id long, row_key long, at int")
@@ -74,13 +85,14 @@ def surroundings(requests: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for key, text, places in zip(batch["row_key"], batch["text"], batch["places"], strict=True):
                 hashes = short_hashes(text)
-                yield pd.DataFrame({
-                    "first_key": key, "first_at": places,
-                    "before": [hashes[max(0, p - PASSAGE) : p][::-1].tobytes() for p in places],
-                    "after": [hashes[p : p + LINE + PASSAGE].tobytes() for p in places],
-                })
+                out += [
+                    (key, p, hashes[max(0, p - PASSAGE) : p][::-1].tobytes(), hashes[p : p + LINE + PASSAGE].tobytes())
+                    for p in places.tolist()
+                ]
+            yield pd.DataFrame(out, columns=["first_key", "first_at", "before", "after"])
 
     return requests.mapInPandas(cut, "first_key long, first_at int, before binary, after binary")
 
@@ -109,7 +121,7 @@ def repeated_stretches(text: str, matches: list) -> list[tuple[int, int]]:
             joined[-1][1] = max(joined[-1][1], end)
         else:
             joined.append([start, end])
-    places = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    places = [m.start() for m in WORD.finditer(text)] + [len(text)] if joined else []
     return [(places[start], places[end]) for start, end in joined]
 
 

@@ -54,14 +54,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of every run of `size` consecutive words; empty when there are fewer words."""
-    count = len(hashes) - size + 1
-    if count <= 0:
+    """Hashes of every run of `size` consecutive words; empty when there are fewer words.
+
+    Runs are put together from runs of half their length, so long ones cost little more than short ones.
+    """
+    if len(hashes) < size:
         return np.empty(0, np.uint64)
-    out = hashes[:count].copy()
-    for k in range(1, size):
-        out = mix(out) + hashes[k : k + count]
-    return mix(out)
+    if size == 1:
+        return mix(hashes)
+    first = size - size // 2
+    left = ngram_hashes(hashes, first)
+    right = left if first == size // 2 else ngram_hashes(hashes, size // 2)
+    count = len(hashes) - size + 1
+    return mix(left[:count] * _MIX + right[first : first + count])
 
 
 def shingle_set(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
