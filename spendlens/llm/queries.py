@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import bpe, decontamination, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
+from spendlens.llm import backoff_model, bpe, decontamination, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
 from spendlens.llm.text import fold, read_documents
 
 
@@ -71,3 +71,14 @@ def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document and benchmark item found in it, with the best matching window."""
     return decontamination.contaminated(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a backoff model learned from nine tenths of the documents."""
+    docs = read_documents(spark, root)
+    held_out = fold(F.col("doc_id"), 10) == 0
+    model = backoff_model.train_backoff_model(docs.where(~held_out))
+    return backoff_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )
