@@ -7,9 +7,10 @@ corrected for chance collisions.  Candidates that pass the estimate are confirme
 full sets.
 
 A bucket never expands into all its pairs.  Its members are first compared with
-the bucket's first member only, and linked texts become components.  What is
-left outside a bucket's largest component is then compared with the members of
-other components, so that no link between components is lost.
+the bucket's first member only, and linked texts become components.  Buckets
+that still hold several components are then searched block by block, and only
+links that join two components leave a block, so that none is lost and few are
+passed on.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from spendlens.llm.text import hash_words, mix, shingle_set, slices, stored, wor
 BANDS, ROWS = 25, 5
 MINIMA, PLANES = 512, 2
 PLANE_WORDS = MINIMA // 64
+BLOCK_SHINGLES = 60_000
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64)
@@ -129,6 +131,61 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long")
 
 
+def joining_links(placed: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one bucket that belong to different components.
+
+    `placed` has bucket, doc_id, n_shingles and component; `contents` doc_id,
+    bits and shingles.  Large buckets are cut into blocks of about
+    BLOCK_SHINGLES, and each pair of blocks is a row of its own.
+    """
+    open_buckets = placed.groupBy("bucket").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), (F.min("component") != F.max("component")).alias("open")
+    )
+    open_buckets = stored(open_buckets.where("open").select("bucket", "blocks"), "open-buckets")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
+    members = placed.join(open_buckets, "bucket").select("bucket", "doc_id", "component", "blocks", block).join(contents, "doc_id")
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
+    )
+    blocks = members.withColumn("pair", F.explode(pairs)).groupBy("bucket", "pair").agg(
+        F.collect_list(F.struct("doc_id", "component", "block", "bits", "shingles")).alias("members")
+    ).where(F.size("members") > 1)
+    least = least_estimate(percent / 100)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [link for pair, held in zip(batch["pair"], batch["members"], strict=True) for link in links_in_block(held, pair["low"] != pair["high"], least, percent)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return blocks.select("pair", "members").mapInPandas(search, "a long, b long")
+
+
+def links_in_block(members: list[dict], across: bool, least: float, percent: int) -> Iterator[tuple[int, int]]:
+    """The links that join components among some documents; `across`: only between two different blocks."""
+    part = [m["component"] for m in members]
+    if len(set(part)) == 1:
+        return
+    part, block = np.array(part), np.array([m["block"] for m in members])
+    bits = np.array([m["bits"] for m in members], np.int64)
+    sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
+    size = np.array([len(s) for s in sets])
+    chance = 2.0**-PLANES
+    for k in range(len(members) - 1):
+        rest = slice(k + 1, None)
+        differs = bits[rest] ^ bits[k]
+        unequal = np.bitwise_count(differs[:, :PLANE_WORDS] | differs[:, PLANE_WORDS:]).sum(axis=1, dtype=np.int64)
+        close = (1 - unequal / MINIMA - chance) / (1 - chance) >= least
+        close &= 100 * np.minimum(size[rest], size[k]) >= percent * np.maximum(size[rest], size[k])
+        close &= (part[rest] != part[k]) & ((block[rest] != block[k]) | (not across))
+        for other in np.flatnonzero(close) + k + 1:
+            if part[other] != part[k]:
+                both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
+                if 100 * both >= percent * (size[k] + size[other] - both):
+                    part[part == part[other]] = part[k]
+                    yield members[k]["doc_id"], members[other]["doc_id"]
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns doc_id and component (its smallest doc_id) of every linked document.
 
@@ -184,21 +241,10 @@ def near_duplicate_groups(df: DataFrame, percent: int = 80, key: str = "doc_id",
     pairs = pairs.join(bits.toDF("a", "left_bits"), "a").join(bits.toDF("b", "right_bits"), "b").where(close).select("a", "b")
     links = stored(confirmed_links(pairs, sets, percent), "confirmed")
 
-    # What leaders did not connect: each bucket's members outside its largest component, against other components.
-    placed = members.join(components(links), "doc_id", "left").join(bits, "doc_id")
-    placed = stored(placed.select("bucket", "doc_id", "bits", F.coalesce("component", "doc_id").alias("component")), "placed-members")
-    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
-    )
-    open_members = stored(placed.join(stored(largest.where("parts > 1"), "open-buckets"), "bucket"), "open-members")
-    left = open_members.where("component != largest").select("bucket", *(F.col(c).alias(f"left_{c}") for c in ("doc_id", "bits", "component")))
-    right = open_members.select("bucket", "largest", *(F.col(c).alias(f"right_{c}") for c in ("doc_id", "bits", "component")))
-    apart = (F.col("left_component") != F.col("right_component")) & (
-        (F.col("right_component") == F.col("largest")) | (F.col("left_doc_id") < F.col("right_doc_id"))
-    )
-    pairs = left.join(right, "bucket").where(apart & close)
-    pairs = pairs.select(F.col("left_doc_id").alias("a"), F.col("right_doc_id").alias("b")).distinct()
-    links = links.unionByName(confirmed_links(pairs, sets, percent))
+    placed = members.select("bucket", "doc_id").join(components(links), "doc_id", "left").join(classes.select("doc_id", "n_shingles"), "doc_id")
+    placed = stored(placed.select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "placed-members")
+    between = joining_links(placed, classes.select("doc_id", "bits").join(sets, "doc_id"), percent)
+    links = links.unionByName(stored(between, "joining-links"))
 
     found = stored(components(links), "components")
     firsts = classes.select("set_key", F.col("doc_id").alias("first")).join(found.withColumnRenamed("doc_id", "first"), "first", "left")
