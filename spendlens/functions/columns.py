@@ -73,8 +73,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Col
 
 
 def parse_number(col: Column | str) -> Column:
-    """Text holding a decimal or exponent number (surrounding blanks ignored) to double."""
-    t = F.trim(_c(col))
+    """Text holding a decimal or exponent number (surrounding white space ignored) to double."""
+    t = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

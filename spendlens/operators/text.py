@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators import sequence as seq
-from spendlens.session import spread
 
 
 def terms(text: Column | str) -> Column:
@@ -23,7 +22,7 @@ def space_words(text: Column | str) -> Column:
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """(doc_id, term, tf) for every term occurring in a document."""
-    return (spread(docs.select("doc_id", "text")).select("doc_id", F.explode(terms("text")).alias("term"))
+    return (docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.explode(terms("text")).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -53,7 +52,7 @@ def vocabulary_index(docs: DataFrame) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    return spread(docs.select(text)).where(F.col(text).isNotNull() & (F.col(text) != "")).distinct()
+    return docs.select(text).where(F.col(text).isNotNull() & (F.col(text) != "")).distinct()
 
 
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -64,7 +63,7 @@ def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def top_phrase_heads(docs: DataFrame, phrases: DataFrame, n: int = 10) -> DataFrame:
     """Occurrences of each phrase's first word among document words; the top ``n``."""
-    heads = phrases.select(F.element_at(space_words("text"), 1).alias("word")).where(
+    heads = phrases.select(F.get(space_words("text"), 0).alias("word")).where(
         F.col("word").isNotNull()).distinct()
     words = distinct_texts(docs).select(F.explode(space_words("text")).alias("word"))
     counts = words.join(heads, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -84,7 +83,7 @@ def token_counts_by_key(df: DataFrame, key: str, text: str, sep: str = " ") -> D
 def tfidf_hashed(docs: DataFrame, num_features: int = 100000) -> DataFrame:
     """Per document, sorted (index, value) entries of hashed TF times ln((N + 1) / (df + 1))."""
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    buckets = spread(docs.select("doc_id", "text")).select("doc_id", F.explode(terms("text")).alias("term")).select(
+    buckets = docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.explode(terms("text")).alias("term")).select(
         "doc_id", F.pmod(F.hash("term"), F.lit(num_features)).alias("index"))
     tf = buckets.groupBy("doc_id", "index").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("index").agg(F.count(F.lit(1)).alias("df"))

@@ -254,6 +254,7 @@ def publish_card_messages(spark: SparkSession, root: str, topic: str = "card-txn
     if servers:
         (keyed.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
+        return keyed.select("key", "value")
     indexed = seq.with_global_position(keyed, ["partition", "unix_time", "trans_num"])
     starts = indexed.groupBy("partition").agg(F.min(seq.POS).alias("_first"))
     messages = indexed.join(F.broadcast(starts), "partition").select(

@@ -90,13 +90,13 @@ def baseline_refresh_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     folder = job_folder(spark, "baseline_refresh")
     target = f"{folder}/account_baseline"
-    upsert_keyed(read_table(spark, root, "account_baseline"), target, ["account_number"], mode="overwrite")
-    fresh = (
-        cleaned_ledger(spark, root)
-        .groupBy("account_number")
-        .agg(F.avg("amount").alias("average_transaction"))
-        .where(F.col("average_transaction").isNotNull() & F.col("account_number").isNotNull())
-    )
+    baseline = read_table(spark, root, "account_baseline")
+    upsert_keyed(baseline, target, ["account_number"], mode="overwrite")
+    averages = cleaned_ledger(spark, root).where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
+        F.avg("amount").alias("fresh"))
+    # An account without amounts keeps its stored average, or enters with none.
+    fresh = averages.join(baseline, "account_number", "left").select(
+        "account_number", F.coalesce("fresh", "average_transaction").alias("average_transaction"))
     upsert_keyed(fresh, target, ["account_number"], mode="append")
     return read_keyed(spark, target)
 

@@ -103,10 +103,10 @@ FROM b GROUP BY account_number, k
 BASELINE_REFRESH_SQL = CLEANED_LEDGER_SQL + """
 , fresh AS (
   SELECT account_number, avg(amount) AS a FROM cleaned
-  WHERE account_number IS NOT NULL GROUP BY account_number HAVING count(amount) > 0
+  WHERE account_number IS NOT NULL GROUP BY account_number
 )
 SELECT coalesce(f.account_number, b.account_number) AS account_number,
-       CASE WHEN f.account_number IS NOT NULL THEN f.a ELSE b.average_transaction END AS average_transaction
+       coalesce(f.a, b.average_transaction) AS average_transaction
 FROM fresh f FULL OUTER JOIN account_baseline b ON f.account_number = b.account_number
 """
 

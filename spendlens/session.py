@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -83,18 +84,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder (reliable, not local)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread CPU-heavy work over the cluster when the input has too few partitions.
-
-    A small or unsplittable input (one file, one row group) is read by one
-    task, and everything before the first shuffle (tokenising, parsing,
-    model fitting) would run there.  Inputs that already have at least the
-    cluster's default parallelism are returned unchanged, so at scale this
-    adds no shuffle.
-    """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

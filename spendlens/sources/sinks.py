@@ -93,7 +93,9 @@ def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "a
         return
     try:
         stored = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         batch.write.mode("overwrite").partitionBy(*parts).parquet(target)
         return
     # At most (days x buckets) rows: bounded by the partition layout, not the data.

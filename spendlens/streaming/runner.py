@@ -139,11 +139,9 @@ def _exists(path: str) -> bool:
     return os.path.exists(local) and any(not n.startswith(".") for n in os.listdir(local))
 
 
-def stop_when_requested(query: StreamingQuery, marker: str, poll_seconds: float = 0.2,
-                        timeout_seconds: float = 600.0) -> bool:
+def stop_when_requested(query: StreamingQuery, marker: str, poll_seconds: float = 0.2) -> bool:
     """Stop ``query`` between micro-batches once ``marker`` exists; True if it was stopped."""
-    deadline = time.time() + timeout_seconds
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         if os.path.exists(marker.replace("file:", "")):
             while query.isActive and query.status.get("isTriggerActive"):
                 time.sleep(poll_seconds / 4)
