@@ -87,15 +87,16 @@ def sign_documents(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             for start, stop in slices(texts):
                 sets = [shingle_set(hash_words(words(t))) for t in texts[start:stop]]
                 filled = [k for k, s in enumerate(sets) if len(s)]
-                out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:stop], "n_shingles": [len(s) for s in sets]})
-                out = out.assign(set_key=None, bits=None, buckets=None).reset_index(drop=True)
+                keys, bits, buckets = ([None] * len(sets) for _ in range(3))
                 if filled:
                     rows = minima([sets[k] for k in filled])
-                    at = pd.Index(filled)
-                    out["set_key"] = pd.Series([hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest() for k in filled], at)
-                    out["bits"] = pd.Series(list(packed_bits(rows)), at)
-                    out["buckets"] = pd.Series(list(band_buckets(rows)), at)
-                yield out
+                    for k, bit_row, bucket_row in zip(filled, packed_bits(rows), band_buckets(rows), strict=True):
+                        keys[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
+                        bits[k], buckets[k] = bit_row, bucket_row
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[start:stop].array, "n_shingles": [len(s) for s in sets],
+                    "set_key": keys, "bits": pd.Series(bits, dtype=object), "buckets": pd.Series(buckets, dtype=object),
+                })
 
     source = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return source.mapInPandas(sign, "doc_id long, n_shingles long, set_key binary, bits array<long>, buckets array<long>")
