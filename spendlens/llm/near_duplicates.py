@@ -28,7 +28,7 @@ from spendlens.llm.text import hash_words, mix, shingle_set, slices, stored, wor
 BANDS, ROWS = 25, 5
 MINIMA, PLANES = 512, 2
 PLANE_WORDS = MINIMA // 64
-BLOCK_SHINGLES = 60_000
+BLOCK_SHINGLES, BLOCK_MEMBERS = 60_000, 1_000
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**63, MINIMA, np.uint64)
@@ -140,7 +140,7 @@ def joining_links(placed: DataFrame, contents: DataFrame, percent: int) -> DataF
     BLOCK_SHINGLES, and each pair of blocks is a row of its own.
     """
     open_buckets = placed.groupBy("bucket").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), (F.min("component") != F.max("component")).alias("open")
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)).alias("blocks"), (F.min("component") != F.max("component")).alias("open")
     )
     open_buckets = stored(open_buckets.where("open").select("bucket", "blocks"), "open-buckets")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
@@ -171,6 +171,8 @@ def links_in_block(members: list[dict], across: bool, least: float, percent: int
     bits = np.array([m["bits"] for m in members], np.int64)
     sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
     size = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(size)[:-1]])
+    distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     chance = 2.0**-PLANES
     for k in range(len(members) - 1):
         rest = slice(k + 1, None)
@@ -179,10 +181,13 @@ def links_in_block(members: list[dict], across: bool, least: float, percent: int
         close = (1 - unequal / MINIMA - chance) / (1 - chance) >= least
         close &= 100 * np.minimum(size[rest], size[k]) >= percent * np.maximum(size[rest], size[k])
         close &= (part[rest] != part[k]) & ((block[rest] != block[k]) | (not across))
-        for other in np.flatnonzero(close) + k + 1:
-            if part[other] != part[k]:
-                both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-                if 100 * both >= percent * (size[k] + size[other] - both):
+        if close.any():
+            own = np.zeros(len(distinct), np.int32)
+            own[shingle[starts[k] : starts[k] + size[k]]] = 1
+            common = np.add.reduceat(own[shingle[starts[k + 1] :]], starts[rest] - starts[k + 1])
+            close &= 100 * common >= percent * (size[rest] + size[k] - common)
+            for other in np.flatnonzero(close) + k + 1:
+                if part[other] != part[k]:
                     part[part == part[other]] = part[k]
                     yield members[k]["doc_id"], members[other]["doc_id"]
 
