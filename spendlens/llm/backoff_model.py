@@ -2,141 +2,301 @@
 
 Good-Turing discounting takes some probability from rare pairs, and each
 context's backoff weight hands exactly that mass to the words never seen after
-it, so the probabilities after every context sum to one.  The model is three
-tables in the shared checkpoint folder: pairs, contexts and words.  A token is
-looked up as a pair first, and falls back to its context's weight and the word's
-own probability only where the pair is unknown.
+it, so the probabilities after every context sum to one.
+
+Texts are first written as blocks: a few megabytes of text, each word as a number
+into the block's own list of word hashes.  A block asks for the corpus count of
+each distinct word and pair it holds once, so what is shuffled follows distinct
+pairs and not tokens.  Counts, contexts and scores are tables in the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.text import hash_words, row_key, slices, stored, words
+from spendlens.llm.text import hash_words, mix, stored
 
 # Counts above this are reliable and keep their full weight.
 RELIABLE = 5
-START, END = (int(x) for x in hash_words([b"\n<start>", b"\n<end>"]).view(np.int64))
+BLOCK_BYTES = 8_000_000
+# About as many tokens are counted in one group.
+GROUP_TOKENS = 4_000_000
+END, START = 0, 1
+_MARKS = hash_words([b"\n<end>", b"\n<start>"])
 
 
 @dataclass
-class BackoffModel:
-    """pairs: previous, word, log_p, word_count; contexts: previous, log_weight; vocabulary: word, word_count, log_p."""
+class Rates:
+    """What turns counts into probabilities: totals of the learning texts and discount factors by count."""
 
-    pairs: DataFrame
-    contexts: DataFrame
-    vocabulary: DataFrame
     tokens: int
     distinct_words: int
-    unknown_log_p: float
+    word_factors: np.ndarray
+    pair_factors: np.ndarray
+    word_scale: float
+    unknown: float
 
+    def word_p(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words by their count; those never seen share `unknown`."""
+        return np.where(counts > 0, discounted(counts, self.word_factors) * self.word_scale, self.unknown)
 
-def token_pairs(df: DataFrame, text: str = "text", keep: tuple[str | Column, ...] = ("doc_id",)) -> DataFrame:
-    """The kept columns with previous, word and n for every distinct pair of neighbouring tokens of a row.
 
-    A text is its words, after a start mark and before an end token; null counts as empty.
-    """
-    source = df.select(*keep, F.col(text).alias("__text"))
+def discounts(how_many: list[int]) -> np.ndarray:
+    """Good-Turing factors by count: 0 for none, then counts 1 to RELIABLE, then 1 for all above.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch.pop("__text").tolist()
-            for start, stop in slices(texts, 500_000):
-                found = [words(t) for t in texts[start:stop]]
-                sizes = np.array([len(w) + 1 for w in found])
-                ends = np.cumsum(sizes) - 1
-                word = np.full(sizes.sum(), END, np.int64)
-                inside = np.ones(len(word), bool)
-                inside[ends] = False
-                word[inside] = hash_words([w for each in found for w in each]).view(np.int64)
-                previous = np.concatenate([[START], word[:-1]])
-                previous[ends[:-1] + 1] = START
-                rows = pd.DataFrame({"row": np.repeat(np.arange(start, stop), sizes), "previous": previous, "word": word})
-                rows = rows.groupby(["row", "previous", "word"], sort=False).size().reset_index(name="n")
-                yield batch.iloc[rows.pop("row")].reset_index(drop=True).join(rows)
-
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema if f.name != "__text")
-    return source.mapInPandas(count, f"{schema}previous long, word long, n long")
-
-
-def discounts(how_many: dict[int, int]) -> list[float]:
-    """Good-Turing discount factors for counts 1 to RELIABLE, given how many events have each count.
-
-    Where these are too irregular for a factor between 0 and 1, half a count is taken instead.
+    `how_many[r]` says how many events have count r.  Where these are too irregular
+    for a factor between 0 and 1, half a count is taken instead.
     """
-    n = [how_many.get(r, 0) for r in range(RELIABLE + 2)]
-    out = []
+    n, out = how_many, [0.0]
     for r in range(1, RELIABLE + 1):
         tail = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
         factor = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail) if n[r] and tail < 1 else 0.0
         out.append(factor if 0 < factor < 1 else 1 - 0.5 / r)
-    return out
+    return np.array([*out, 1.0])
+
+
+def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Counts after discounting."""
+    return counts * factors[np.minimum(counts, RELIABLE + 1)]
+
+
+def gathered(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The same rows in tables of about `most` bytes of text; a longer text has a table of its own."""
+    held, size = [], 0
+    for batch in batches:
+        reach = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        start = 0
+        while start < batch.num_rows:
+            before = reach[start - 1] if start else 0
+            stop = min(int(np.searchsorted(reach, before + most - size)) + 1, batch.num_rows)
+            held.append(batch.slice(start, stop - start))
+            size += int(reach[stop - 1] - before)
+            start = stop
+            if size >= most:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def summed(places: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the weights at each place; doubles also where there is nothing to add up."""
+    return np.bincount(places, weights=weights, minlength=size).astype(np.float64)
+
+
+def one_row(**columns: pa.Array | np.ndarray | int) -> pa.RecordBatch:
+    """A single row whose columns are whole arrays, or plain numbers."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([c]) if isinstance(c, int) else pa.ListArray.from_arrays([0, len(c)], pa.array(c) if isinstance(c, np.ndarray) else c) for c in columns.values()],
+        names=list(columns),
+    )
+
+
+def token_blocks(df: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
+    """The texts as blocks of numbered words.
+
+    Columns: block; keys, learn and sizes (tokens, the end included) with an entry for each text;
+    codes with one for each token; vocabulary, the hash that each code stands for.
+    """
+    source = df.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            table = table.combine_chunks()
+            keys, learns, texts = (table[c].combine_chunks() for c in ("key", "learn", "text"))
+            split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+            found, row = split.flatten(), pc.list_parent_indices(split)
+            full = pc.not_equal(found, "")
+            coded = found.filter(full).dictionary_encode()
+            sizes = np.bincount(row.filter(full).to_numpy(), minlength=len(texts)) + 1
+            codes = np.full(sizes.sum(), END, np.int32)
+            inside = np.ones(len(codes), bool)
+            inside[np.cumsum(sizes) - 1] = False
+            codes[inside] = coded.indices.to_numpy() + 2
+            hashes = np.concatenate([_MARKS, hash_words(coded.dictionary.cast(pa.binary()).to_pylist())])
+            yield one_row(
+                block=uuid.uuid4().int >> 65, keys=keys, learn=learns, sizes=sizes.astype(np.int64), codes=codes, vocabulary=hashes.view(np.int64),
+            )
+
+    kind = source.schema["key"].dataType.simpleString()
+    return source.mapInArrow(
+        number, f"block long, keys array<{kind}>, learn array<boolean>, sizes array<long>, codes array<int>, vocabulary array<long>"
+    )
+
+
+class Block:
+    """One block's tokens, with the distinct words and pairs that it asks counts for."""
 
+    def __init__(self, row: dict[str, pa.Array]):
+        self.sizes, self.word = row["sizes"].to_numpy(), row["codes"].to_numpy()
+        self.vocabulary = row["vocabulary"].to_numpy().view(np.uint64)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.previous = np.concatenate([[START], self.word[:-1]])
+        self.previous[np.cumsum(self.sizes)[:-1]] = START
 
-def discounted(count: Column, factors: list[float]) -> Column:
-    """A count after discounting."""
-    out = count.cast("double")
-    for r, factor in enumerate(factors, start=1):
-        out = F.when(count == r, r * factor).otherwise(out)
-    return out
+    def events(self, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the distinct words or pairs, a token that has each, and each token's place among them."""
+        hashes = self.vocabulary[self.word]
+        if kind == "pair":
+            hashes = mix(mix(self.vocabulary)[self.previous] + hashes)
+        return np.unique(hashes, return_index=True, return_inverse=True)
 
 
-def counts_of_counts(df: DataFrame, count: str) -> dict[int, int]:
-    """How many rows have each of the counts up to RELIABLE + 1."""
-    return {r[0]: r[1] for r in df.where(F.col(count) <= RELIABLE + 1).groupBy(count).agg(F.count("*")).collect()}
+def first_row(table: pa.Table | pa.RecordBatch, row: int = 0) -> dict[str, pa.Array]:
+    """The arrays in one row of a table of blocks."""
+    return {name: table.column(name)[row].values for name in table.schema.names if name != "block"}
 
 
-def train_backoff_model(df: DataFrame, text: str = "text") -> BackoffModel:
-    """Count all pairs of all texts and work out the three tables; an empty table gives a model that knows no word."""
-    pairs = token_pairs(df, text, keep=()).groupBy("previous", "word").agg(F.sum("n").alias("pair_count"))
-    pairs = stored(pairs, "pair-counts")
-    words_seen = stored(pairs.groupBy("word").agg(F.sum("pair_count").alias("word_count")), "word-counts")
-    total, distinct = words_seen.agg(F.coalesce(F.sum("word_count"), F.lit(0)), F.count("*")).first()
+def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
+    """How often the learning texts have each word and pair of each block.
 
-    rare = discounts(counts_of_counts(words_seen, "word_count"))
-    mass = words_seen.agg(F.sum(discounted(F.col("word_count"), rare))).first()[0] or 0.0
+    Per block, kind and range of hashes: totals, in the order of the hashes; first, true in one block
+    only for each event; and over those, tokens, events and how_many (events by count, up to RELIABLE + 1).
+    """
+    width = 2**64 // groups + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                arrays = first_row(batch, row)
+                block = Block(arrays)
+                learn = np.repeat(arrays["learn"].to_numpy(zero_copy_only=False), block.sizes)
+                for pair, kind in enumerate(("word", "pair")):
+                    hashes, _, place = block.events(kind)
+                    counts = np.bincount(place, weights=learn, minlength=len(hashes)).astype(np.int64)
+                    cuts = np.searchsorted(hashes, np.array([g * width for g in range(1, groups)], np.uint64))
+                    for group, (h, c) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
+                        if len(h):
+                            yield one_row(pair=pair, part=group, block=batch.column("block")[row].as_py(), hashes=h.view(np.int64), counts=c)
+
+    def add_up(asked: pd.DataFrame) -> pd.DataFrame:
+        asked = asked.sort_values("block", ignore_index=True)
+        _, first, place = np.unique(np.concatenate(asked["hashes"]), return_index=True, return_inverse=True)
+        sums = np.bincount(place, weights=np.concatenate(asked["counts"])).astype(np.int64)
+        is_first = np.zeros(len(place), bool)
+        is_first[first] = True
+        cuts = np.cumsum(asked.pop("hashes").map(len))[:-1]
+        out = asked.drop(columns="counts")
+        out["totals"], out["first"] = np.split(sums[place], cuts), np.split(is_first, cuts)
+        own = [t[f & (t > 0)] for t, f in zip(out["totals"], out["first"])]
+        out["tokens"], out["events"] = [int(t.sum()) for t in own], [len(t) for t in own]
+        out["how_many"] = [np.bincount(t[t <= RELIABLE + 1], minlength=RELIABLE + 2) for t in own]
+        return out
+
+    asked = blocks.mapInArrow(ask, "pair long, part long, block long, hashes array<long>, counts array<long>")
+    return asked.groupBy("pair", "part").applyInPandas(
+        add_up, "pair long, part long, block long, totals array<long>, first array<boolean>, tokens long, events long, how_many array<long>"
+    )
+
+
+def learn_rates(counts: DataFrame) -> Rates:
+    """Discount factors and totals; with nothing to learn from, every word is unknown."""
+    sums = [F.sum(F.col("how_many")[r]).alias(f"n{r}") for r in range(RELIABLE + 2)]
+    rows = {r["pair"]: r for r in counts.groupBy("pair").agg(F.sum("tokens").alias("tokens"), F.sum("events").alias("events"), *sums).collect()}
+    how_many = {pair: [rows[pair][f"n{r}"] if pair in rows else 0 for r in range(RELIABLE + 2)] for pair in (0, 1)}
+    total, distinct = (rows[0]["tokens"], rows[0]["events"]) if rows else (0, 0)
+    factors = discounts(how_many[0])
+    mass = total - sum(r * n * (1 - factors[r]) for r, n in enumerate(how_many[0]))
     # Unknown words share what discounting frees, and never less than half a token's worth.
     unknown = max(1 - mass / total, 0.5 / (total + 0.5)) if total else 1.0
-    p_word = discounted(F.col("word_count"), rare) * ((1 - unknown) / mass if mass else 0.0)
-    vocabulary = stored(words_seen.withColumn("p", p_word), "vocabulary")
-
-    kept = discounted(F.col("pair_count"), discounts(counts_of_counts(pairs, "pair_count")))
-    known = stored(pairs.withColumn("kept", kept).join(vocabulary, "word"), "known-pairs")
-    contexts = known.groupBy("previous").agg(F.sum("pair_count").alias("seen"), F.sum("kept").alias("mass"), F.sum("p").alias("covered"))
-    free = F.greatest(1 - F.col("mass") / F.col("seen"), 0.5 / (F.col("seen") + 0.5))
-    contexts = stored(contexts.select(
-        "previous", ((1 - free) / F.col("mass")).alias("scale"),
-        F.log10(free / F.greatest(1 - F.col("covered"), F.lit(unknown))).alias("log_weight"),
-    ), "contexts")
-    scored = known.join(contexts, "previous").select("previous", "word", F.log10(F.col("kept") * F.col("scale")).alias("log_p"), "word_count")
-    return BackoffModel(
-        stored(scored, "pairs"), contexts.select("previous", "log_weight"),
-        vocabulary.select("word", "word_count", F.log10("p").alias("log_p")), total, distinct, float(np.log10(unknown)),
+    return Rates(total, distinct, factors, discounts(how_many[1]), (1 - unknown) / mass if total else 0.0, unknown)
+
+
+def looked_up(block: Block, counts: pa.Table, kind: str) -> tuple[np.ndarray, ...]:
+    """A block's events of one kind with their corpus counts: token that has each, place of each token, totals, first."""
+    _, token, place = block.events(kind)
+    own = counts.filter(pc.equal(counts["pair"], int(kind == "pair"))).sort_by("part")
+    totals, first = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first"))
+    return token, place, totals, first
+
+
+def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates) -> DataFrame:
+    """previous, log_weight: what a word unseen after `previous` has its own probability multiplied by.
+
+    Half a count is added to each context, so that some probability is always left for unseen words.
+    """
+
+    def contexts(left: pa.Table, right: pa.Table) -> pa.Table:
+        block = Block(first_row(left))
+        _, place, words, _ = looked_up(block, right, "word")
+        token, _, pairs, first = looked_up(block, right, "pair")
+        own = first & (pairs > 0)
+        token, pairs = token[own], pairs[own]
+        previous, size = block.previous[token], len(block.vocabulary)
+        mass = summed(previous, discounted(pairs, rates.pair_factors), size)
+        covered = summed(previous, rates.word_p(words[place[token]]), size)
+        seen = summed(previous, pairs, size)
+        some = seen > 0
+        return pa.table({"previous": block.vocabulary[some].view(np.int64), "seen": seen[some], "mass": mass[some], "covered": covered[some]})
+
+    parts = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(contexts, "previous long, seen double, mass double, covered double")
+    sums = parts.groupBy("previous").agg(*(F.sum(c).alias(c) for c in ("seen", "mass", "covered")))
+    free = 1 - F.col("mass") / (F.col("seen") + 0.5)
+    return sums.select("previous", F.log10(free / F.greatest(1 - F.col("covered"), F.lit(rates.unknown))).alias("log_weight"))
+
+
+def block_scores(blocks: DataFrame, counts: DataFrame, rates: Rates) -> DataFrame:
+    """A row for each text, with `unseen`: the contexts whose backoff weights its score still lacks."""
+    kind = blocks.schema["keys"].dataType.elementType.simpleString()
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        arrays = first_row(left)
+        block = Block(arrays)
+        _, place, words, _ = looked_up(block, right, "word")
+        _, pair_place, pairs, _ = looked_up(block, right, "pair")
+        word, pair = words[place], pairs[pair_place]
+        # A context is followed by a token each time it occurs; the start occurs as often as the end.
+        by_code = np.zeros(len(block.vocabulary), np.int64)
+        by_code[block.word] = word
+        by_code[START] = by_code[END]
+        known = pair > 0
+        log_p = np.log10(rates.word_p(word))
+        log_p[known] = np.log10(discounted(pair[known], rates.pair_factors) / (by_code[block.previous[known]] + 0.5))
+        base = np.log10((word + 0.1) / (rates.tokens + 0.1 * (rates.distinct_words + 1)))
+        texts = len(block.sizes)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(block.text[~known], minlength=texts))]).astype(np.int32)
+        return pa.table({
+            "block": np.full(texts, left["block"][0].as_py()), "place": np.arange(texts), "key": arrays["keys"], "n_tokens": block.sizes,
+            "n_known": np.bincount(block.text, weights=word > 0, minlength=texts).astype(np.int64),
+            "base_score": summed(block.text, base, texts),
+            "score": summed(block.text, log_p, texts),
+            "unseen": pa.ListArray.from_arrays(starts, block.vocabulary[block.previous[~known]].view(np.int64)),
+        })
+
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        score, f"block long, place long, key {kind}, n_tokens long, n_known long, base_score double, score double, unseen array<long>"
     )
 
 
-def score_texts(df: DataFrame, model: BackoffModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per distinct row: key, n_tokens, n_known, base_score (smoothed single words) and score (the backoff model).
+def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score every text under a model of the texts for which `learn` is true.
 
-    Both scores are log10 probabilities of the whole text, its end included.
+    Returns a row for each row: key, n_tokens, n_known, train_tokens, base_score (smoothed single words) and
+    score (the backoff model).  Both are log10 probabilities of the whole text, its end included.  Null and
+    empty texts are just an end; where nothing is there to learn from, every token is unknown.
     """
-    rows = token_pairs(df.select(F.col(key).alias("key"), row_key(key, text).alias("row"), text).distinct(), text, keep=("key", "row"))
-    looked_up = rows.join(model.pairs, ["previous", "word"], "left")
-    unseen = looked_up.where("log_p is null").select("key", "row", "previous", "word", "n")
-    backed_off = unseen.join(model.contexts, "previous", "left").join(model.vocabulary, "word", "left").select(
-        "key", "row", "n", "word_count",
-        (F.coalesce("log_weight", F.lit(0.0)) + F.coalesce("log_p", F.lit(model.unknown_log_p))).alias("log_p"),
+    blocks = stored(token_blocks(df, learn, key, text), "token-blocks")
+    tokens = blocks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0]
+    counts = stored(corpus_counts(blocks, tokens // GROUP_TOKENS + 1), "corpus-counts")
+    rates = learn_rates(counts)
+    counts = counts.select("pair", "part", "block", "totals", "first")
+    contexts = stored(context_weights(blocks, counts, rates), "contexts")
+    scores = stored(block_scores(blocks, counts, rates), "block-scores")
+    # One row for each context of a block, so that a frequent context does not gather all its texts.
+    unseen = scores.select("block", "place", F.explode("unseen").alias("previous"))
+    unseen = unseen.groupBy("block", "previous").agg(F.collect_list("place").alias("places")).join(contexts, "previous")
+    weights = unseen.select("block", F.explode("places").alias("place"), "log_weight").groupBy("block", "place").agg(F.sum("log_weight").alias("weight"))
+    return scores.join(weights, ["block", "place"], "left").select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(rates.tokens).cast("long").alias("train_tokens"),
+        "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
     )
-    tokens = looked_up.where("log_p is not null").select("key", "row", "n", "word_count", "log_p").unionByName(backed_off)
-    count = F.coalesce("word_count", F.lit(0))
-    base = F.log10((count + 0.1) / (model.tokens + 0.1 * (model.distinct_words + 1)))
-    return tokens.groupBy("key", "row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * F.col("log_p")).alias("score"),
-    ).drop("row").withColumnRenamed("key", key)

@@ -75,10 +75,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability under a backoff model learned from nine tenths of the documents."""
-    docs = read_documents(spark, root)
-    held_out = fold(F.col("doc_id"), 10) == 0
-    model = backoff_model.train_backoff_model(docs.where(~held_out))
-    return backoff_model.score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score",
+    learn = fold(F.col("doc_id"), 10) != 0
+    scored = backoff_model.score_texts(read_documents(spark, root), learn)
+    return scored.select(
+        "doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

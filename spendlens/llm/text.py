@@ -14,6 +14,7 @@ from spendlens.session import checkpoint_root
 
 SHINGLE = 5
 SLICE_CHARS = 2_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
@@ -91,8 +92,15 @@ def slices(texts: list[str | None], most: int = SLICE_CHARS) -> Iterator[tuple[i
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a frame as a new table in the shared checkpoint folder and read it back.
 
-    Later steps then neither repeat its work nor depend on the executors that did it.
+    Later steps then neither repeat its work nor depend on the executors that did it,
+    so Spark may remove the shuffle files of the write as soon as it ends.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

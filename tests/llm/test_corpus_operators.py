@@ -192,19 +192,41 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert url_lists.judge_captures(captures, events.where("false")).where("blocked").count() == 0
 
 
-def test_backoff_probabilities_sum_to_one(spark, odd, nothing):
-    texts = ["a b a c", "a b b", "c a b", None, "a b a b a b a b a b a b a b"]
-    model = backoff_model.train_backoff_model(table(spark, texts))
-    words = {r["word"]: 10 ** r["log_p"] for r in model.vocabulary.collect()}
-    unknown = 10**model.unknown_log_p
-    assert math.isclose(sum(words.values()) + unknown, 1)
-    weights = {r["previous"]: 10 ** r["log_weight"] for r in model.contexts.collect()}
-    seen = {(r["previous"], r["word"]): 10 ** r["log_p"] for r in model.pairs.collect()}
-    for previous, weight in weights.items():
-        rest = unknown + sum(p for w, p in words.items() if (previous, w) not in seen)
-        assert math.isclose(sum(p for (h, _), p in seen.items() if h == previous) + weight * rest, 1)
-    counts = Counter(t for text in texts for t in [*(text or "").split(), "end"])
-    row = backoff_model.score_texts(table(spark, ["b zzz"]), model).first()
-    base = sum(math.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for w in ("b", "zzz", "end"))
-    assert (row["n_tokens"], row["n_known"]) == (3, 2) and math.isclose(row["base_score"], base)
-    assert backoff_model.score_texts(odd, backoff_model.train_backoff_model(nothing)).where("score > 0").count() == 0
+def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing):
+    learned = ["a b a c", "a b b", "C a b", None, "a b a b a b a b a b a b a b", prose(3, 400), prose(4, 400)]
+    texts = [*learned, "b zzz", "zzz yyy a", prose(3, 50), " \n"]
+    tokens = [["<s>", *(t or "").lower().split(), "</s>"] for t in texts]
+    words = Counter(w for t in tokens[: len(learned)] for w in t[1:])
+    pairs = Counter(p for t in tokens[: len(learned)] for p in zip(t, t[1:]))
+    total = words.total()
+
+    def kept(counts):
+        how_many = Counter(counts.values())
+        factors = backoff_model.discounts([how_many[r] for r in range(backoff_model.RELIABLE + 2)])
+        return {e: n * factors[min(n, backoff_model.RELIABLE + 1)] for e, n in counts.items()}
+
+    mass = sum(kept(words).values())
+    unknown = max(1 - mass / total, 0.5 / (total + 0.5))
+    p_word = {w: n * (1 - unknown) / mass for w, n in kept(words).items()}
+    assert math.isclose(sum(p_word.values()) + unknown, 1)
+    seen = Counter(previous for t in tokens[: len(learned)] for previous in t[:-1])
+    p_pair = {(u, v): n / (seen[u] + 0.5) for (u, v), n in kept(pairs).items()}
+    weight = {}
+    for u in seen:
+        after = [v for (h, v) in p_pair if h == u]
+        rest = unknown + sum(p for w, p in p_word.items() if (u, w) not in p_pair)
+        weight[u] = (1 - sum(p_pair[u, v] for v in after)) / rest
+        assert weight[u] > 0
+
+    scored = backoff_model.score_texts(table(spark, texts), F.col("doc_id") < len(learned))
+    rows = {r["doc_id"]: r for r in scored.collect()}
+    assert len(rows) == len(texts)
+    for k, t in enumerate(tokens):
+        score = sum(math.log10(p_pair.get(p) or weight.get(p[0], 1) * p_word.get(p[1], unknown)) for p in zip(t, t[1:]))
+        base = sum(math.log10((words[w] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in t[1:])
+        assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(t) - 1, sum(w in words for w in t[1:]))
+        assert rows[k]["train_tokens"] == total
+        assert math.isclose(rows[k]["score"], score, rel_tol=1e-9) and math.isclose(rows[k]["base_score"], base, rel_tol=1e-9)
+
+    assert backoff_model.score_texts(odd, F.lit(False)).where("score <= 0 and n_known = 0").count() == odd.count()
+    assert backoff_model.score_texts(nothing, F.lit(True)).count() == 0
