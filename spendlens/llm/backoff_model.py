@@ -30,7 +30,7 @@ from spendlens.llm.text import hash_words, mix, stored
 RELIABLE = 5
 BLOCK_BYTES = 8_000_000
 # About as many tokens are counted in one group.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 END, START = 0, 1
 _MARKS = hash_words([b"\n<end>", b"\n<start>"])
 
