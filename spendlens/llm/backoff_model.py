@@ -1,14 +1,15 @@
-"""Katz backoff scoring of texts with word pairs.
+"""Katz backoff scoring of texts with word n-grams of up to ORDER words.
 
-Good-Turing discounting takes some probability from rare pairs, and each
+Good-Turing discounting takes some probability from rare n-grams, and each
 context's backoff weight hands exactly that mass to the words never seen after
-it, so the probabilities after every context sum to one.
+it, by their probability after the context without its first word.  So the
+probabilities after every context, of any length, sum to one.
 
 Texts are first written as blocks: a few megabytes of text, each word as a number
 into the block's own list of word hashes.  A block asks for the corpus count of
-each distinct word and pair it holds once, so what is shuffled follows distinct
-pairs and not tokens.  Counts, contexts and scores are tables in the shared
-checkpoint folder.
+each distinct n-gram it holds once, so what is shuffled follows distinct n-grams
+and not tokens.  The learned n-grams and contexts are tables in the shared
+checkpoint folder, by ranges of hashes; other texts can be scored with them later.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.text import hash_words, mix, stored
 
+# The longest n-grams: each word's probability depends on up to ORDER - 1 words before it.
+ORDER = 3
 # Counts above this are reliable and keep their full weight.
 RELIABLE = 5
 BLOCK_BYTES = 8_000_000
@@ -37,18 +40,35 @@ _MARKS = hash_words([b"\n<end>", b"\n<start>"])
 
 @dataclass
 class Rates:
-    """What turns counts into probabilities: totals of the learning texts and discount factors by count."""
+    """What turns counts into probabilities: totals of the learning texts and discount factors by n-gram size and count."""
 
     tokens: int
     distinct_words: int
-    word_factors: np.ndarray
-    pair_factors: np.ndarray
+    factors: dict[int, np.ndarray]
     word_scale: float
     unknown: float
 
     def word_p(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their count; those never seen share `unknown`."""
-        return np.where(counts > 0, discounted(counts, self.word_factors) * self.word_scale, self.unknown)
+        return np.where(counts > 0, discounted(counts, self.factors[1]) * self.word_scale, self.unknown)
+
+    def seen_p(self, size: int, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Probability of the last word of n-grams that were seen, by their count and their context's.
+
+        Half a count is added to each context, so that some probability is always left for unseen words.
+        """
+        return self.word_p(counts) if size == 1 else discounted(counts, self.factors[size]) / (contexts + 0.5)
+
+
+@dataclass
+class BackoffModel:
+    """A learned model: `ngrams` has size, part, hashes and totals; `contexts` has part, hashes and log_weights."""
+
+    order: int
+    groups: int
+    rates: Rates
+    ngrams: DataFrame
+    contexts: DataFrame
 
 
 def discounts(how_many: list[int]) -> np.ndarray:
@@ -135,21 +155,33 @@ def token_blocks(df: DataFrame, learn: Column, key: str, text: str) -> DataFrame
 
 
 class Block:
-    """One block's tokens, with the distinct words and pairs that it asks counts for."""
+    """One block's tokens, with the distinct n-grams that it asks counts for."""
 
     def __init__(self, row: dict[str, pa.Array]):
         self.sizes, self.word = row["sizes"].to_numpy(), row["codes"].to_numpy()
-        self.vocabulary = row["vocabulary"].to_numpy().view(np.uint64)
+        self.words = row["vocabulary"].to_numpy().view(np.uint64)[self.word]
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.previous = np.concatenate([[START], self.word[:-1]])
-        self.previous[np.cumsum(self.sizes)[:-1]] = START
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.at = np.arange(len(self.word)) - self.starts[self.text]
 
-    def events(self, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of the distinct words or pairs, a token that has each, and each token's place among them."""
-        hashes = self.vocabulary[self.word]
-        if kind == "pair":
-            hashes = mix(mix(self.vocabulary)[self.previous] + hashes)
-        return np.unique(hashes, return_index=True, return_inverse=True)
+    def before(self, values: np.ndarray, start: int | np.uint64) -> np.ndarray:
+        """Each token's value from the token before it; `start` for the first of a text."""
+        out = np.concatenate([values[:1], values[:-1]])
+        out[self.starts] = start
+        return out
+
+    def ngrams(self, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size: the size, the tokens that end an n-gram of it, and the hashes of their contexts and n-grams.
+
+        A text begins with one start mark, so its first tokens end short n-grams only.
+        """
+        hashes = self.words
+        yield 1, np.arange(len(hashes)), np.zeros(len(hashes), np.uint64), hashes
+        for size in range(2, order + 1):
+            contexts = self.before(hashes, _MARKS[START])
+            hashes = mix(mix(contexts) + self.words)
+            tokens = np.flatnonzero(self.at >= size - 2)
+            yield size, tokens, contexts[tokens], hashes[tokens]
 
 
 def first_row(table: pa.Table | pa.RecordBatch, row: int = 0) -> dict[str, pa.Array]:
@@ -157,146 +189,254 @@ def first_row(table: pa.Table | pa.RecordBatch, row: int = 0) -> dict[str, pa.Ar
     return {name: table.column(name)[row].values for name in table.schema.names if name != "block"}
 
 
-def corpus_counts(blocks: DataFrame, groups: int) -> DataFrame:
-    """How often the learning texts have each word and pair of each block.
-
-    Per block, kind and range of hashes: totals, in the order of the hashes; first, true in one block
-    only for each event; and over those, tokens, events and how_many (events by count, up to RELIABLE + 1).
-    """
+def by_range(hashes: np.ndarray, groups: int, *values: np.ndarray) -> Iterator[tuple[np.ndarray | int, ...]]:
+    """Sorted hashes and the values beside them, cut into equal ranges of hashes: the range's number, then its arrays."""
     width = 2**64 // groups + 1
+    cuts = np.searchsorted(hashes, np.array([g * width for g in range(1, groups)], np.uint64))
+    for part, arrays in enumerate(zip(*(np.split(a, cuts) for a in (hashes.view(np.int64), *values)))):
+        if len(arrays[0]):
+            yield part, *arrays
+
+
+def asked_counts(blocks: DataFrame, order: int, groups: int) -> DataFrame:
+    """The distinct n-grams of each block by size and range of hashes, with their counts in its learning texts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 arrays = first_row(batch, row)
-                block = Block(arrays)
+                block, number = Block(arrays), batch.column("block")[row].as_py()
                 learn = np.repeat(arrays["learn"].to_numpy(zero_copy_only=False), block.sizes)
-                for pair, kind in enumerate(("word", "pair")):
-                    hashes, _, place = block.events(kind)
-                    counts = np.bincount(place, weights=learn, minlength=len(hashes)).astype(np.int64)
-                    cuts = np.searchsorted(hashes, np.array([g * width for g in range(1, groups)], np.uint64))
-                    for group, (h, c) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
-                        if len(h):
-                            yield one_row(pair=pair, part=group, block=batch.column("block")[row].as_py(), hashes=h.view(np.int64), counts=c)
+                for size, tokens, _, hashes in block.ngrams(order):
+                    distinct, place = np.unique(hashes, return_inverse=True)
+                    counts = np.bincount(place, weights=learn[tokens], minlength=len(distinct)).astype(np.int64)
+                    for part, h, c in by_range(distinct, groups, counts):
+                        yield one_row(size=size, part=part, block=number, hashes=h, counts=c)
+
+    return blocks.mapInArrow(ask, "size long, part long, block long, hashes array<long>, counts array<long>")
+
+
+def corpus_counts(asked: DataFrame) -> DataFrame:
+    """How often the learning texts have each n-gram.
+
+    For each size and range of hashes there is a row without a block: hashes and totals of all learned
+    n-grams, and how_many of them have each count up to RELIABLE + 1.  The other rows answer one block each:
+    totals, in the order of its hashes, and first, true in one block only for each n-gram.
+    """
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
         asked = asked.sort_values("block", ignore_index=True)
-        _, first, place = np.unique(np.concatenate(asked["hashes"]), return_index=True, return_inverse=True)
-        sums = np.bincount(place, weights=np.concatenate(asked["counts"])).astype(np.int64)
+        cuts = np.cumsum(asked["hashes"].map(len))[:-1]
+        hashes, first, place = np.unique(np.concatenate(asked.pop("hashes")).view(np.uint64), return_index=True, return_inverse=True)
+        sums = np.bincount(place, weights=np.concatenate(asked.pop("counts"))).astype(np.int64)
         is_first = np.zeros(len(place), bool)
         is_first[first] = True
-        cuts = np.cumsum(asked.pop("hashes").map(len))[:-1]
-        out = asked.drop(columns="counts")
-        out["totals"], out["first"] = np.split(sums[place], cuts), np.split(is_first, cuts)
-        own = [t[f & (t > 0)] for t, f in zip(out["totals"], out["first"])]
-        out["tokens"], out["events"] = [int(t.sum()) for t in own], [len(t) for t in own]
-        out["how_many"] = [np.bincount(t[t <= RELIABLE + 1], minlength=RELIABLE + 2) for t in own]
-        return out
+        learned = sums > 0
+        how_many = np.bincount(sums[learned & (sums <= RELIABLE + 1)], minlength=RELIABLE + 2)
+        whole = {"size": asked["size"][0], "part": asked["part"][0], "hashes": hashes[learned].view(np.int64), "totals": sums[learned], "how_many": how_many}
+        out = asked.assign(totals=np.split(sums[place], cuts), first=np.split(is_first, cuts), hashes=None, how_many=None)
+        out = pd.concat([out.astype({"block": "Int64"}), pd.DataFrame([whole | {"block": pd.NA, "first": None}]).astype({"block": "Int64"})], ignore_index=True)
+        return out[["size", "part", "block", "hashes", "totals", "first", "how_many"]]
+
+    return asked.groupBy("size", "part").applyInPandas(
+        add_up, "size long, part long, block long, hashes array<long>, totals array<long>, first array<boolean>, how_many array<long>"
+    )
 
-    asked = blocks.mapInArrow(ask, "pair long, part long, block long, hashes array<long>, counts array<long>")
-    return asked.groupBy("pair", "part").applyInPandas(
-        add_up, "pair long, part long, block long, totals array<long>, first array<boolean>, tokens long, events long, how_many array<long>"
+
+def known_counts(asked: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Answers to blocks of any texts from a model's table of n-grams: size, part, block and totals."""
+
+    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = [one_row(**{c: left[c][k].as_py() for c in ("size", "part", "block")}, totals=found(left["hashes"][k].values.to_numpy(), right, "totals"))
+                for k in range(left.num_rows)]
+        return pa.Table.from_batches(rows, pa.schema([("size", pa.int64()), ("part", pa.int64()), ("block", pa.int64()), ("totals", pa.list_(pa.int64()))]))
+
+    return asked.groupBy("size", "part").cogroup(ngrams.groupBy("size", "part")).applyInArrow(
+        answer, "size long, part long, block long, totals array<long>"
     )
 
 
-def learn_rates(counts: DataFrame) -> Rates:
+def found(hashes: np.ndarray, table: pa.Table, column: str) -> np.ndarray:
+    """The values beside some hashes in a range of a model's table, 0 for those it lacks."""
+    values = pc.list_flatten(table[column]).to_numpy()
+    if not len(values):
+        return np.zeros(len(hashes), values.dtype)
+    known, hashes = pc.list_flatten(table["hashes"]).to_numpy().view(np.uint64), hashes.view(np.uint64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, values[at], 0)
+
+
+def learn_rates(ngrams: DataFrame, order: int) -> Rates:
     """Discount factors and totals; with nothing to learn from, every word is unknown."""
     sums = [F.sum(F.col("how_many")[r]).alias(f"n{r}") for r in range(RELIABLE + 2)]
-    rows = {r["pair"]: r for r in counts.groupBy("pair").agg(F.sum("tokens").alias("tokens"), F.sum("events").alias("events"), *sums).collect()}
-    how_many = {pair: [rows[pair][f"n{r}"] if pair in rows else 0 for r in range(RELIABLE + 2)] for pair in (0, 1)}
-    total, distinct = (rows[0]["tokens"], rows[0]["events"]) if rows else (0, 0)
-    factors = discounts(how_many[0])
-    mass = total - sum(r * n * (1 - factors[r]) for r, n in enumerate(how_many[0]))
+    tokens = F.sum(F.aggregate("totals", F.lit(0).cast("long"), lambda a, b: a + b))
+    rows = {r["size"]: r for r in ngrams.groupBy("size").agg(tokens.alias("tokens"), F.sum(F.size("totals")).alias("distinct"), *sums).collect()}
+    how_many = {size: [rows[size][f"n{r}"] if size in rows else 0 for r in range(RELIABLE + 2)] for size in range(1, order + 1)}
+    total, distinct = (rows[1]["tokens"] or 0, rows[1]["distinct"]) if rows else (0, 0)
+    factors = {size: discounts(n) for size, n in how_many.items()}
+    mass = total - sum(r * n * (1 - factors[1][r]) for r, n in enumerate(how_many[1]))
     # Unknown words share what discounting frees, and never less than half a token's worth.
     unknown = max(1 - mass / total, 0.5 / (total + 0.5)) if total else 1.0
-    return Rates(total, distinct, factors, discounts(how_many[1]), (1 - unknown) / mass if total else 0.0, unknown)
+    return Rates(total, distinct, factors, (1 - unknown) / mass if total else 0.0, unknown)
 
 
-def looked_up(block: Block, counts: pa.Table, kind: str) -> tuple[np.ndarray, ...]:
-    """A block's events of one kind with their corpus counts: token that has each, place of each token, totals, first."""
-    _, token, place = block.events(kind)
-    own = counts.filter(pc.equal(counts["pair"], int(kind == "pair"))).sort_by("part")
-    totals, first = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first"))
-    return token, place, totals, first
+def counted(block: Block, answers: pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size: the size, every token's context hash, corpus counts of its n-gram and context, and the tokens
+    that stand for an n-gram which no other block stands for.  Counts are 0 where a text is too short for the size.
+    """
+    totals = np.zeros(len(block.word), np.int64)
+    for size, tokens, contexts, hashes in block.ngrams(order):
+        own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
+        _, token, place = np.unique(hashes, return_index=True, return_inverse=True)
+        # A context is followed by a token each time it occurs; the start occurs as often as the end.
+        before = block.before(totals, totals[-1] if size == 2 else 0)
+        totals, context = np.zeros(len(block.word), np.int64), np.zeros(len(block.word), np.uint64)
+        if len(tokens):
+            totals[tokens], context[tokens] = pc.list_flatten(own["totals"]).to_numpy()[place], contexts
+        first = tokens[token[pc.list_flatten(own["first"]).to_numpy(zero_copy_only=False).astype(bool)]] if "first" in own.column_names else None
+        yield size, context, totals, before, first
 
 
-def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates) -> DataFrame:
-    """previous, log_weight: what a word unseen after `previous` has its own probability multiplied by.
+def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int, groups: int) -> DataFrame:
+    """What a word unseen after a context has its probability after the shorter context multiplied by.
 
-    Half a count is added to each context, so that some probability is always left for unseen words.
+    Columns: part, a range of hashes; hashes of the contexts in it, of all sizes; log_weights.
     """
 
     def contexts(left: pa.Table, right: pa.Table) -> pa.Table:
-        block = Block(first_row(left))
-        _, place, words, _ = looked_up(block, right, "word")
-        token, _, pairs, first = looked_up(block, right, "pair")
-        own = first & (pairs > 0)
-        token, pairs = token[own], pairs[own]
-        previous, size = block.previous[token], len(block.vocabulary)
-        mass = summed(previous, discounted(pairs, rates.pair_factors), size)
-        covered = summed(previous, rates.word_p(words[place[token]]), size)
-        seen = summed(previous, pairs, size)
-        some = seen > 0
-        return pa.table({"previous": block.vocabulary[some].view(np.int64), "seen": seen[some], "mass": mass[some], "covered": covered[some]})
-
-    parts = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(contexts, "previous long, seen double, mass double, covered double")
-    sums = parts.groupBy("previous").agg(*(F.sum(c).alias(c) for c in ("seen", "mass", "covered")))
-    free = 1 - F.col("mass") / (F.col("seen") + 0.5)
-    return sums.select("previous", F.log10(free / F.greatest(1 - F.col("covered"), F.lit(rates.unknown))).alias("log_weight"))
-
-
-def block_scores(blocks: DataFrame, counts: DataFrame, rates: Rates) -> DataFrame:
-    """A row for each text, with `unseen`: the contexts whose backoff weights its score still lacks."""
+        block, held = Block(first_row(left)), []
+        for size, context, totals, before, first in counted(block, right, order):
+            p = np.zeros(len(totals))
+            seen = totals > 0
+            p[seen] = rates.seen_p(size, totals[seen], before[seen])
+            if size > 1:
+                own = first[totals[first] > 0]
+                held.append((context[own], p[own], shorter[own]))
+            shorter = p
+        context, mass, covered = (np.concatenate(a) for a in zip(*held))
+        hashes, place = np.unique(context, return_inverse=True)
+        rows = [one_row(part=part, hashes=h, mass=m, covered=c)
+                for part, h, m, c in by_range(hashes, groups, summed(place, mass, len(hashes)), summed(place, covered, len(hashes)))]
+        doubles = pa.list_(pa.float64())
+        return pa.Table.from_batches(rows, pa.schema([("part", pa.int64()), ("hashes", pa.list_(pa.int64())), ("mass", doubles), ("covered", doubles)]))
+
+    def weigh(parts: pa.Table) -> pa.Table:
+        hashes, place = np.unique(pc.list_flatten(parts["hashes"]).to_numpy().view(np.uint64), return_inverse=True)
+        free, rest = (1 - summed(place, pc.list_flatten(parts[c]).to_numpy(), len(hashes)) for c in ("mass", "covered"))
+        # Something is always left to unseen words; rounding must not take it.
+        weights = np.log10(np.maximum(free, 1e-15) / np.maximum(rest, 1e-15))
+        return pa.Table.from_batches([one_row(part=parts["part"][0].as_py(), hashes=hashes.view(np.int64), log_weights=weights)])
+
+    parts = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        contexts, "part long, hashes array<long>, mass array<double>, covered array<double>"
+    )
+    return parts.groupBy("part").applyInArrow(weigh, "part long, hashes array<long>, log_weights array<double>")
+
+
+def block_scores(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int) -> DataFrame:
+    """A row for each block, with an entry for each text in keys, n_tokens, n_known, base_score and score.
+
+    The scores still lack the backoff weights of the contexts in `unseen`, of which the texts in `places` have one each.
+    """
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         arrays = first_row(left)
         block = Block(arrays)
-        _, place, words, _ = looked_up(block, right, "word")
-        _, pair_place, pairs, _ = looked_up(block, right, "pair")
-        word, pair = words[place], pairs[pair_place]
-        # A context is followed by a token each time it occurs; the start occurs as often as the end.
-        by_code = np.zeros(len(block.vocabulary), np.int64)
-        by_code[block.word] = word
-        by_code[START] = by_code[END]
-        known = pair > 0
-        log_p = np.log10(rates.word_p(word))
-        log_p[known] = np.log10(discounted(pair[known], rates.pair_factors) / (by_code[block.previous[known]] + 0.5))
-        base = np.log10((word + 0.1) / (rates.tokens + 0.1 * (rates.distinct_words + 1)))
-        texts = len(block.sizes)
-        starts = np.concatenate([[0], np.cumsum(np.bincount(block.text[~known], minlength=texts))]).astype(np.int32)
-        return pa.table({
-            "block": np.full(texts, left["block"][0].as_py()), "place": np.arange(texts), "key": arrays["keys"], "n_tokens": block.sizes,
-            "n_known": np.bincount(block.text, weights=word > 0, minlength=texts).astype(np.int64),
-            "base_score": summed(block.text, base, texts),
-            "score": summed(block.text, log_p, texts),
-            "unseen": pa.ListArray.from_arrays(starts, block.vocabulary[block.previous[~known]].view(np.int64)),
-        })
+        texts, unseen, places = len(block.sizes), [], []
+        for size, context, totals, before, _ in counted(block, right, order):
+            if size == 1:
+                known = summed(block.text, totals > 0, texts).astype(np.int64)
+                base = np.log10((totals + 0.1) / (rates.tokens + 0.1 * (rates.distinct_words + 1)))
+                log_p = np.log10(rates.word_p(totals))
+                continue
+            seen = totals > 0
+            log_p[seen] = np.log10(rates.seen_p(size, totals[seen], before[seen]))
+            # An n-gram is only seen where all shorter ones at its end are, so each unseen size adds its weight.
+            lacking = ~seen & (before > 0)
+            unseen.append(context[lacking])
+            places.append(block.text[lacking])
+        return pa.Table.from_batches([one_row(
+            block=left["block"][0].as_py(), keys=arrays["keys"], n_tokens=block.sizes, n_known=known, base_score=summed(block.text, base, texts),
+            score=summed(block.text, log_p, texts), unseen=np.concatenate(unseen).view(np.int64), places=np.concatenate(places),
+        )])
 
     return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        score, f"block long, place long, key {kind}, n_tokens long, n_known long, base_score double, score double, unseen array<long>"
+        score, f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, "
+        "unseen array<long>, places array<long>"
+    )
+
+
+def with_weights(scores: DataFrame, contexts: DataFrame, groups: int) -> DataFrame:
+    """A row for each text: key, n_tokens, n_known, base_score and the whole score."""
+    kind = scores.schema["keys"].dataType.elementType.simpleString()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, unseen in zip(batch.column("block").to_pylist(), batch.column("unseen")):
+                for part, h in by_range(np.unique(unseen.values.to_numpy().view(np.uint64)), groups):
+                    yield one_row(part=part, block=block, hashes=h)
+
+    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = [one_row(part=left["part"][k].as_py(), block=left["block"][k].as_py(), log_weights=found(left["hashes"][k].values.to_numpy(), right, "log_weights"))
+                for k in range(left.num_rows)]
+        return pa.Table.from_batches(rows, pa.schema([("part", pa.int64()), ("block", pa.int64()), ("log_weights", pa.list_(pa.float64()))]))
+
+    def add(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = first_row(left)
+        score = row["score"].to_numpy()
+        if right.num_rows:
+            _, place = np.unique(row["unseen"].to_numpy().view(np.uint64), return_inverse=True)
+            weights = pc.list_flatten(right.sort_by("part")["log_weights"]).to_numpy()
+            score = score + summed(row["places"].to_numpy(), weights[place], len(score))
+        return pa.table({"key": row["keys"], **{c: row[c] for c in ("n_tokens", "n_known", "base_score")}, "score": score})
+
+    asked = scores.select("block", "unseen").mapInArrow(ask, "part long, block long, hashes array<long>")
+    answers = asked.groupBy("part").cogroup(contexts.groupBy("part")).applyInArrow(answer, "part long, block long, log_weights array<double>")
+    return scores.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        add, f"key {kind}, n_tokens long, n_known long, base_score double, score double"
     )
 
 
-def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scored(blocks: DataFrame, counts: DataFrame, model: BackoffModel, key: str) -> DataFrame:
+    """The scores of the texts in some blocks, given the counts of their n-grams."""
+    scores = stored(block_scores(blocks, counts, model.rates, model.order), "block-scores")
+    return with_weights(scores, model.contexts, model.groups).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.rates.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def learned(df: DataFrame, learn: Column, key: str, text: str, order: int) -> tuple[DataFrame, DataFrame, BackoffModel]:
+    """The blocks of all texts, the counts of their n-grams, and a model of those for which `learn` is true."""
+    if order < 2:
+        raise ValueError("a backoff model needs n-grams of two words at least")
+    blocks = stored(token_blocks(df, learn, key, text), "token-blocks")
+    groups = blocks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0] // GROUP_TOKENS + 1
+    counts = stored(corpus_counts(asked_counts(blocks, order, groups)), "corpus-counts")
+    ngrams = counts.where("block is null").select("size", "part", "hashes", "totals", "how_many")
+    rates = learn_rates(ngrams, order)
+    answers = counts.where("block is not null").select("size", "part", "block", "totals", "first")
+    contexts = stored(context_weights(blocks, answers, rates, order, groups), "contexts")
+    return blocks, answers.drop("first"), BackoffModel(order, groups, rates, ngrams.drop("how_many"), contexts)
+
+
+def learn_model(df: DataFrame, text: str = "text", order: int = ORDER) -> BackoffModel:
+    """A model of all texts, to score others with."""
+    return learned(df, F.lit(True), text, text, order)[2]
+
+
+def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score texts under a model learned before; the columns are those of `score_texts`."""
+    blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks")
+    counts = stored(known_counts(asked_counts(blocks, model.order, model.groups), model.ngrams), "known-counts")
+    return scored(blocks, counts, model, key)
+
+
+def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Score every text under a model of the texts for which `learn` is true.
 
     Returns a row for each row: key, n_tokens, n_known, train_tokens, base_score (smoothed single words) and
     score (the backoff model).  Both are log10 probabilities of the whole text, its end included.  Null and
     empty texts are just an end; where nothing is there to learn from, every token is unknown.
     """
-    blocks = stored(token_blocks(df, learn, key, text), "token-blocks")
-    tokens = blocks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0]
-    counts = stored(corpus_counts(blocks, tokens // GROUP_TOKENS + 1), "corpus-counts")
-    rates = learn_rates(counts)
-    counts = counts.select("pair", "part", "block", "totals", "first")
-    contexts = stored(context_weights(blocks, counts, rates), "contexts")
-    scores = stored(block_scores(blocks, counts, rates), "block-scores")
-    # One row for each context of a block, so that a frequent context does not gather all its texts.
-    unseen = scores.select("block", "place", F.explode("unseen").alias("previous"))
-    unseen = unseen.groupBy("block", "previous").agg(F.collect_list("place").alias("places")).join(contexts, "previous")
-    weights = unseen.select("block", F.explode("places").alias("place"), "log_weight").groupBy("block", "place").agg(F.sum("log_weight").alias("weight"))
-    return scores.join(weights, ["block", "place"], "left").select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(rates.tokens).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
-    )
+    return scored(*learned(df, learn, key, text, order), key)

@@ -192,13 +192,15 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert url_lists.judge_captures(captures, events.where("false")).where("blocked").count() == 0
 
 
-def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing, order):
     learned = ["a b a c", "a b b", "C a b", None, "a b a b a b a b a b a b a b", prose(3, 400), prose(4, 400)]
-    texts = [*learned, "b zzz", "zzz yyy a", prose(3, 50), " \n"]
+    texts = [*learned, "b zzz", "zzz yyy a", "c a b b a", prose(3, 50), " \n"]
     tokens = [["<s>", *(t or "").lower().split(), "</s>"] for t in texts]
-    words = Counter(w for t in tokens[: len(learned)] for w in t[1:])
-    pairs = Counter(p for t in tokens[: len(learned)] for p in zip(t, t[1:]))
+    counts = {n: Counter(tuple(t[k : k + n]) for t in tokens[: len(learned)] for k in range(n == 1, len(t) - n + 1)) for n in range(1, order + 1)}
+    words = counts[1]
     total = words.total()
+    seen = Counter(e[:-1] for n in range(2, order + 1) for e in counts[n].elements())
 
     def kept(counts):
         how_many = Counter(counts.values())
@@ -207,26 +209,33 @@ def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing
 
     mass = sum(kept(words).values())
     unknown = max(1 - mass / total, 0.5 / (total + 0.5))
-    p_word = {w: n * (1 - unknown) / mass for w, n in kept(words).items()}
-    assert math.isclose(sum(p_word.values()) + unknown, 1)
-    seen = Counter(previous for t in tokens[: len(learned)] for previous in t[:-1])
-    p_pair = {(u, v): n / (seen[u] + 0.5) for (u, v), n in kept(pairs).items()}
-    weight = {}
-    for u in seen:
-        after = [v for (h, v) in p_pair if h == u]
-        rest = unknown + sum(p for w, p in p_word.items() if (u, w) not in p_pair)
-        weight[u] = (1 - sum(p_pair[u, v] for v in after)) / rest
-        assert weight[u] > 0
-
-    scored = backoff_model.score_texts(table(spark, texts), F.col("doc_id") < len(learned))
-    rows = {r["doc_id"]: r for r in scored.collect()}
-    assert len(rows) == len(texts)
-    for k, t in enumerate(tokens):
-        score = sum(math.log10(p_pair.get(p) or weight.get(p[0], 1) * p_word.get(p[1], unknown)) for p in zip(t, t[1:]))
-        base = sum(math.log10((words[w] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in t[1:])
-        assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(t) - 1, sum(w in words for w in t[1:]))
-        assert rows[k]["train_tokens"] == total
-        assert math.isclose(rows[k]["score"], score, rel_tol=1e-9) and math.isclose(rows[k]["base_score"], base, rel_tol=1e-9)
-
-    assert backoff_model.score_texts(odd, F.lit(False)).where("score <= 0 and n_known = 0").count() == odd.count()
-    assert backoff_model.score_texts(nothing, F.lit(True)).count() == 0
+    p_seen = {e: n * (1 - unknown) / mass for e, n in kept(words).items()}
+    assert math.isclose(sum(p_seen.values()) + unknown, 1)
+    for n in range(2, order + 1):
+        p_seen |= {e: c / (seen[e[:-1]] + 0.5) for e, c in kept(counts[n]).items()}
+    after = {}
+    for event in p_seen:
+        after.setdefault(event[:-1], []).append(event)
+    weight = {h: (1 - sum(p_seen[e] for e in after[h])) / (1 - sum(p_seen[e[1:]] for e in after[h])) for h in seen}
+    assert min(weight.values()) > 0
+
+    def p(event):
+        return p_seen.get(event) or (weight.get(event[:-1], 1) * p(event[1:]) if len(event) > 1 else unknown)
+
+    for context in [("a",), ("a", "b"), ("<s>", "a"), ("b", "a", "b")]:
+        assert math.isclose(sum(p((*context[-order + 1 :], *w)) for w in words) + p((*context[-order + 1 :], "zzz")), 1)
+
+    docs = table(spark, texts)
+    scored = backoff_model.score_texts(docs, F.col("doc_id") < len(learned), order=order)
+    later = backoff_model.score_with(backoff_model.learn_model(docs.where(F.col("doc_id") < len(learned)), order=order), docs)
+    for rows in ({r["doc_id"]: r for r in found.collect()} for found in (scored, later)):
+        assert len(rows) == len(texts)
+        for k, t in enumerate(tokens):
+            score = sum(math.log10(p(tuple(t[max(0, i - order + 1) : i + 1]))) for i in range(1, len(t)))
+            base = sum(math.log10((words[w,] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in t[1:])
+            assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(t) - 1, sum((w,) in words for w in t[1:]))
+            assert rows[k]["train_tokens"] == total
+            assert math.isclose(rows[k]["score"], score, rel_tol=1e-9) and math.isclose(rows[k]["base_score"], base, rel_tol=1e-9)
+
+    assert backoff_model.score_texts(odd, F.lit(False), order=order).where("score <= 0 and n_known = 0").count() == odd.count()
+    assert backoff_model.score_texts(nothing, F.lit(True), order=order).count() == 0
