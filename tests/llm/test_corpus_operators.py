@@ -102,6 +102,28 @@ def test_repeated_passages_stay_only_where_they_first_occur(spark, odd, nothing)
     assert repeated_lines.repeated_passages(nothing).count() == 0
 
 
+def test_all_repeated_runs_are_cut_also_around_a_frequent_line(spark):
+    line, size = " ".join(prose(40, 20).split()), repeated_lines.PASSAGE
+    texts = [f"{prose(41, 60)} {line} {prose(42, 60)}"]
+    for k in range(12):
+        passage = f"{prose(50 + k, 2 * k + 4)} {line} {prose(70 + k, 26 - 2 * k)}"
+        texts += [f"{prose(100 + 3 * k + copy, 45)} {passage} {prose(200 + 3 * k + copy, 45)}" for copy in range(3)]
+    texts += [" ".join([" ".join(prose(43, period).split())] * 6) for period in (30, 60)] + [" ".join([prose(43, 30)] * 3) + " " + prose(44, 9)]
+    one, other = (prose(seed, 50).split() for seed in (45, 46))
+    texts += [" ".join(t) for t in (one, other, one + other, prose(47, 60).split() + one[25:] + other[:25] + prose(48, 60).split())]
+    seen, expected = {}, {}
+    for doc, text in enumerate(texts):
+        words, cut = text.split(), set()
+        for at in range(len(words) - size + 1):
+            first = seen.setdefault(tuple(words[at : at + size]), (doc, at))
+            if first[0] != doc or at - first[1] >= size:
+                cut.update(range(at, at + size))
+        expected[doc] = [w for k, w in enumerate(words) if k not in cut]
+    left = {r["doc_id"]: r["text"].split() for r in repeated_lines.without_repeats(table(spark, texts)).collect()}
+    assert left == {doc: words for doc, words in expected.items() if words}
+    assert all(len(left[k]) == 90 for k in range(2, 37) if k % 3 != 1)
+
+
 def test_benchmark_items_are_found_exact_and_slightly_changed(spark, odd, nothing):
     items = [" ".join(prose(20 + k, 30 + k).split()) for k in range(5)]
     changed = items[4].rsplit(" ", 2)[0] + " other ending"
