@@ -1,7 +1,7 @@
 """URL filtering with dated lists: each capture is judged by the entries active when it was fetched.
 
 List events (an entry added or removed on a date) become validity intervals.
-A capture looks up its host, every parent domain and its first path segments,
+A capture looks up its host, every parent domain and its leading paths,
 and an as-of join keeps the intervals that contain the time of the fetch.
 Everything is DataFrame functions; a host with a large share of the captures
 is an ordinary skewed join key, which adaptive execution splits.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_SEGMENTS = 2
 LONGEST_HOST = 253
 
 
@@ -32,15 +31,19 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     )
 
 
-def lookup_keys(url: Column) -> Column:
-    """What a list may name to cover a URL: its host, parent domains, and host with leading path segments."""
+def lookup_keys(url: Column, depths: list[int] | None = None) -> Column:
+    """What a list may name to cover a URL: its host, parent domains, and host with leading path segments.
+
+    `depths` are the numbers of segments to look up; by default every leading path is.
+    """
     parts = r"^\s*[A-Za-z][A-Za-z0-9+.-]*+://(?:[^/?#@]*+@)?([^/?#:@]++)(?::[0-9]*+)?/?([^?#]*+)"
     host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r"\.$", "")
     labels = F.split(host, r"\.")
-    segments = F.filter(F.split(F.regexp_extract(url, parts, 2), "/", PATH_SEGMENTS + 1), lambda s: s != "")
+    segments = F.filter(F.split(F.regexp_extract(url, parts, 2), "/"), lambda s: s != "")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    wanted = F.sequence(F.lit(0), F.size(segments)) if depths is None else F.array(*(F.lit(k) for k in [0, *depths]))
     paths = F.transform(
-        F.filter(F.sequence(F.lit(0), F.lit(PATH_SEGMENTS)), lambda k: (k > 0) & (k <= F.size(segments))),
+        F.filter(wanted, lambda k: (k > 0) & (k <= F.size(segments))),
         lambda k: F.concat(host, F.lit("/"), F.lower(F.array_join(F.slice(segments, 1, k), "/"))),
     )
     usable = (host != "") & (F.length(host) <= LONGEST_HOST)
@@ -55,7 +58,9 @@ def judge_captures(captures: DataFrame, events: DataFrame, key: str = "page_id",
     input are not read.
     """
     pages = captures.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(fetched_at).alias("fetched_at"))
-    looked_up = pages.withColumn("entry", F.explode_outer(lookup_keys(F.col("url"))))
+    # Only depths that some entry has, so that a URL with very many segments doesn't become as many long keys.
+    depths = [r[0] for r in events.dropna(subset=["entry"]).select(F.size(F.split("entry", "/")) - 1).distinct().collect()]
+    looked_up = pages.withColumn("entry", F.explode_outer(lookup_keys(F.col("url"), depths)))
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     matched = looked_up.alias("c").join(validity_intervals(events).alias("v"), (F.col("c.entry") == F.col("v.entry")) & active, "left")
     judged = matched.groupBy("page_id", "url", "fetched_at").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))

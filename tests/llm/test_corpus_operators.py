@@ -214,6 +214,14 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert url_lists.judge_captures(captures, events.where("false")).where("blocked").count() == 0
 
 
+def test_list_entries_of_any_depth_cover_captures(spark):
+    entries = ["h.example/a/b/c", "h.example/1/2/3/4/5/6/7"]
+    events = spark.createDataFrame([("spam", e, "2025-01-01", "add") for e in entries], "list_name string, entry string, event_at string, action string")
+    urls = ["http://h.example/a/b/c", "http://h.example/A/b/c/d?q", "http://h.example/a/b", "http://h.example/1/2/3/4/5/6/7/8", "http://h.example/1/2/3/4/5/6"]
+    captures = spark.createDataFrame([(k, u, "2025-01-02") for k, u in enumerate(urls)], "page_id long, url string, fetched_at string")
+    assert [r["blocked"] for r in url_lists.judge_captures(captures, events).orderBy("page_id").collect()] == [True, True, False, True, False]
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing, order):
     learned = ["a b a c", "a b b", "C a b", None, "a b a b a b a b a b a b a b", prose(3, 400), prose(4, 400)]
