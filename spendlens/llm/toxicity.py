@@ -221,6 +221,12 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> tuple[list[Term], froz
             terms.append(Term(text, weight, stem))
         if len(terms) == LEXICON_SIZE:
             break
+    # Stems match exactly, so the words they cover stay beside them for their misspellings.
+    stems = {t.text: t for t in terms if t.stem}
+    for word in sorted(text for text, stem in spread if not stem):
+        stem = next((stems[word[:k]] for k in STEM_LENGTHS if word[:k] in stems), None)
+        if stem:
+            terms.append(Term(word, stem.weight, False))
     lexicon = FuzzyLexicon(terms)
     alike = {w for w, n in ordinary.items() if n >= 2 and (found := lexicon.find(w)) and found[1]}
     return terms, frozenset(alike)

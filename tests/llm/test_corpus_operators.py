@@ -188,6 +188,17 @@ def test_toxicity_of_misspelled_and_quoted_words(spark, odd, nothing):
     assert toxicity.learn_toxicity(spark.createDataFrame(rows[:0], "doc_id long, text string, toxic int")).terms == []
 
 
+def test_misspelled_words_of_a_learned_stem_are_found():
+    # The abusive word family is made up for the test.
+    family = ["grumbolt" + ending for ending in ("a", "em", "in", "os", "ur", "yx")]
+    texts = [prose(k, 40) + (f" you {family[k // 2 % 6]}" if k % 2 else "") for k in range(120)]
+    terms, ordinary = toxicity.learn_lexicon(texts, np.arange(120) % 2 == 1)
+    assert any(t.stem and family[0].startswith(t.text) for t in terms)
+    lexicon = toxicity.FuzzyLexicon(terms)
+    for word in family:
+        assert not lexicon.find(word)[1] and lexicon.find(word.replace("um", "mu"))[1] and lexicon.find(word.replace("r", "", 1))[1]
+
+
 def test_personal_data_spans(spark, odd, nothing):
     text = "é mail a.b@c.example.com, host 10.0.0.300 or 10.0.0.30, card 4111 1111 1111 1111, call +1 (555) 010-9999 now"
     docs = table(spark, [text, None, "phone 555-010-9999 today"])
