@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.text import slices
@@ -243,16 +243,22 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> list[float
     return w.tolist()
 
 
+def learning_sample(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
+    """The SAMPLE_TEXTS texts of each label whose hash comes first: toxic, pick (the hash) and part (the first letters)."""
+    usable = labelled.where(F.col(toxic).isin(0, 1) & (F.length(text) > 0))
+    usable = usable.select(F.col(toxic).cast("int").alias("toxic"), F.xxhash64(text).alias("pick"), F.left(text, F.lit(SAMPLE_LETTERS)).alias("part"))
+    # A limit for each label is first applied within every partition, so no task reads all texts of a label.
+    clean, abusive = (usable.where(F.col("toxic") == label).orderBy("pick", "part").limit(SAMPLE_TEXTS) for label in (0, 1))
+    return clean.union(abusive).distinct()
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """A model from rows with a text and a label of 0 or 1; other labels and null or empty texts teach nothing.
 
     Learns from the SAMPLE_TEXTS distinct texts of each label whose hash comes
     first, SAMPLE_LETTERS from each.  Without both labels the lexicon is empty.
     """
-    usable = labelled.where(F.col(toxic).isin(0, 1) & (F.length(text) > 0))
-    usable = usable.select(F.col(toxic).cast("int").alias("toxic"), F.xxhash64(text).alias("pick"), F.left(text, F.lit(SAMPLE_LETTERS)).alias("part"))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("pick", "part"))
-    rows = usable.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS).drop("rank").distinct().collect()
+    rows = learning_sample(labelled, text, toxic).collect()
     rows.sort(key=lambda r: (r["pick"], r["toxic"]))
     texts, labels = [r["part"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool)
     if labels.all() or not labels.any():

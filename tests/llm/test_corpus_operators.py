@@ -199,6 +199,17 @@ def test_misspelled_words_of_a_learned_stem_are_found():
         assert not lexicon.find(word)[1] and lexicon.find(word.replace("um", "mu"))[1] and lexicon.find(word.replace("r", "", 1))[1]
 
 
+def test_learning_sample_is_cut_down_within_partitions(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 5)
+    labelled = spark.createDataFrame([(prose(k, 20), k % 3) for k in range(60)], "text string, toxic int").repartition(4)
+    sample = toxicity.learning_sample(labelled, "text", "toxic")
+    hashed = labelled.select("toxic", F.xxhash64("text").alias("pick")).collect()
+    expected = {(label, pick) for label in (0, 1) for pick in sorted(r["pick"] for r in hashed if r["toxic"] == label)[:5]}
+    assert {(r["toxic"], r["pick"]) for r in sample.collect()} == expected
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
 def test_personal_data_spans(spark, odd, nothing):
     text = "é mail a.b@c.example.com, host 10.0.0.300 or 10.0.0.30, card 4111 1111 1111 1111, call +1 (555) 010-9999 now"
     docs = table(spark, [text, None, "phone 555-010-9999 today"])
