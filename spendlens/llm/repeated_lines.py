@@ -137,8 +137,11 @@ def repeated_stretches(hashes: np.ndarray, matches: list) -> list[tuple[int, int
 
 
 def open_runs(hashes: np.ndarray, matches: list, stretches: list[tuple[int, int]]) -> np.ndarray:
-    """First words of the runs whose fingerprint has a match, but which lie whole in none of the stretches."""
-    is_open = np.isin(chosen_lines(ngram_hashes(hashes, LINE)), [m["at"] for m in matches])
+    """First words of the runs whose fingerprint has a match, but which lie whole in none of the stretches.
+
+    A line that occurs just twice was compared with its only other place already.
+    """
+    is_open = np.isin(chosen_lines(ngram_hashes(hashes, LINE)), [m["at"] for m in matches if m["frequent"]])
     for start, end in stretches:
         is_open[start : end - PASSAGE + 1] = False
     return np.flatnonzero(is_open)
@@ -154,9 +157,9 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = keyed(df.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
     found = stored(fingerprint_documents(rows), "fingerprints")
     first = found.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "row_key", "at")).alias("first"), F.count("*").alias("n"))
-    first = stored(first.where("n > 1").select("fingerprint", F.col("first.row_key").alias("first_key"), F.col("first.at").alias("first_at")), "first-fingerprints")
+    first = stored(first.where("n > 1").select("fingerprint", F.col("first.row_key").alias("first_key"), F.col("first.at").alias("first_at"), (F.col("n") > 2).alias("frequent")), "first-fingerprints")
     other = (F.col("row_key") != F.col("first_key")) | (F.col("at") != F.col("first_at"))
-    matches = stored(found.join(first, "fingerprint").where(other).select("row_key", "at", "first_key", "first_at").distinct(), "matches")
+    matches = stored(found.join(first, "fingerprint").where(other).select("row_key", "at", "first_key", "first_at", "frequent").distinct(), "matches")
 
     wanted = matches.select("row_key").union(matches.select("first_key")).distinct()
     texts = stored(rows.join(wanted, "row_key").dropDuplicates(["row_key"]), "texts-with-matches")
@@ -165,7 +168,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Copies in one text that overlap are no repeats of each other, but their runs may come back later.
     near = (F.col("row_key") == F.col("first_key")) & (F.col("at") - F.col("first_at") < PASSAGE)
     extended = matches.join(around, ["first_key", "first_at"]).groupBy("row_key").agg(
-        F.collect_list(F.struct("at", "before", "after", near.alias("near"))).alias("matches")
+        F.collect_list(F.struct("at", "before", "after", "frequent", near.alias("near"))).alias("matches")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
