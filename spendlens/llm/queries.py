@@ -28,9 +28,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from two thirds of the labelled documents."""
     docs, labels = read_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
-    model = toxicity.learn_toxicity(
-        docs.where(fold(F.col("doc_id"), 3) != 1).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    )
+    model = toxicity.learn_toxicity(docs.where(fold(F.col("doc_id"), 3) != 1), labels)
     held_out = (fold(F.col("doc_id"), 3) == 1).alias("held_out")
     scored = toxicity.score_toxicity(docs, model, keep=("doc_id", held_out))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

@@ -20,12 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.text import slices
+from spendlens.llm.text import slices, stored
 
 # The learning sample's bounds: texts per label, and letters from each.
 SAMPLE_TEXTS = 3_000
 SAMPLE_LETTERS = 8_000
-LEXICON_SIZE = 300
 STEM_LENGTHS = range(4, 9)
 FUZZY_LENGTH = 5
 WINDOW = 12
@@ -216,11 +215,15 @@ def learn_lexicon(texts: list[str], toxic: np.ndarray) -> tuple[list[Term], froz
         if ratio > math.log(5):
             ranked.append((texts_with * ratio, form, min(ratio, 5.0)))
     terms: list[Term] = []
+    stems_taken: set[str] = set()
+    beginnings: set[str] = set()
     for _, (text, stem), weight in sorted(ranked, reverse=True):
-        if not any(t.stem and text.startswith(t.text) or stem and t.text.startswith(text) for t in terms):
+        begins = [text[:k] for k in range(1, len(text) + 1)]
+        if stems_taken.isdisjoint(begins) and not (stem and text in beginnings):
             terms.append(Term(text, weight, stem))
-        if len(terms) == LEXICON_SIZE:
-            break
+            beginnings.update(begins)
+            if stem:
+                stems_taken.add(text)
     # Stems match exactly, so the words they cover stay beside them for their misspellings.
     stems = {t.text: t for t in terms if t.stem}
     for word in sorted(text for text, stem in spread if not stem):
@@ -243,32 +246,41 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> list[float
     return w.tolist()
 
 
-def learning_sample(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """The SAMPLE_TEXTS texts of each label whose hash comes first: toxic, pick (the hash) and part (the first letters)."""
-    usable = labelled.where(F.col(toxic).isin(0, 1) & (F.length(text) > 0))
-    usable = usable.select(F.col(toxic).cast("int").alias("toxic"), F.xxhash64(text).alias("pick"), F.left(text, F.lit(SAMPLE_LETTERS)).alias("part"))
-    # A limit for each label is first applied within every partition, so no task reads all texts of a label.
-    clean, abusive = (usable.where(F.col("toxic") == label).orderBy("pick", "part").limit(SAMPLE_TEXTS) for label in (0, 1))
-    return clean.union(abusive).distinct()
+def learning_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, toxic: str) -> DataFrame:
+    """The SAMPLE_TEXTS distinct texts of each label whose hash comes first: toxic, pick (the hash) and part (the first letters).
+
+    Only ids and hashes meet the labels and are sorted; the texts are read for the rows of the sample alone.
+    """
+    pick = F.xxhash64(text).alias("pick")
+    hashed = docs.where(F.length(text) > 0).select(key, pick)
+    marked = hashed.join(labels.where(F.col(toxic).isin(0, 1)).select(key, F.col(toxic).cast("int").alias("toxic")), key)
+    marked = stored(marked.groupBy("toxic", "pick").agg(F.min(key).alias(key)), "labelled-hashes")
+    # A limit for each label is first applied within every partition, so no task reads all rows of a label.
+    clean, abusive = (marked.where(F.col("toxic") == label).orderBy("pick").limit(SAMPLE_TEXTS) for label in (0, 1))
+    chosen = stored(clean.union(abusive), "learning-sample")
+    # At most SAMPLE_TEXTS rows of three numbers for each label, so it may be sent to every task.
+    texts = docs.where(F.length(text) > 0).select(key, pick, F.left(text, F.lit(SAMPLE_LETTERS)).alias("part"))
+    return texts.join(F.broadcast(chosen), [key, "pick"]).select("toxic", "pick", "part").distinct()
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """A model from rows with a text and a label of 0 or 1; other labels and null or empty texts teach nothing.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """A model from texts and a table of labels (0 or 1) by key; other labels and null or empty texts teach nothing.
 
     Learns from the SAMPLE_TEXTS distinct texts of each label whose hash comes
     first, SAMPLE_LETTERS from each.  Without both labels the lexicon is empty.
+    A key or label that repeats counts once for each text.
     """
-    rows = learning_sample(labelled, text, toxic).collect()
+    rows = learning_sample(docs, labels, key, text, toxic).collect()
     rows.sort(key=lambda r: (r["pick"], r["toxic"]))
-    texts, labels = [r["part"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool)
-    if labels.all() or not labels.any():
+    texts, toxic_rows = [r["part"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool)
+    if toxic_rows.all() or not toxic_rows.any():
         return ToxicityModel([])
     # One half finds the lexicon, the other half shows how far to trust it.
     half = len(texts) // 2
-    terms, ordinary = learn_lexicon(texts[:half], labels[:half])
+    terms, ordinary = learn_lexicon(texts[:half], toxic_rows[:half])
     scorer = ToxicityScorer(ToxicityModel(terms, ordinary))
-    weights = fit_logistic(np.array([scorer.features(t) for t in texts[half:]]), labels[half:].astype(float))
-    terms, ordinary = learn_lexicon(texts, labels)
+    weights = fit_logistic(np.array([scorer.features(t) for t in texts[half:]]), toxic_rows[half:].astype(float))
+    terms, ordinary = learn_lexicon(texts, toxic_rows)
     return ToxicityModel(terms, ordinary, weights)
 
 

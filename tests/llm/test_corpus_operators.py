@@ -179,13 +179,14 @@ def test_languages_of_held_out_texts(spark, odd, nothing):
 def test_toxicity_of_misspelled_and_quoted_words(spark, odd, nothing):
     abuse = ["blockhead", "nincompoop", "scoundrel"]
     rows = [(k, prose(k, 60) + (f" you {abuse[k % 3]} and {abuse[(k + 1) % 3]}" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(labelled, labelled)
     assert set(abuse) <= {t.text for t in model.terms}
     texts = [prose(900, 60), prose(901, 60) + " you blockhaed and nincompop", prose(902, 60) + ' they said "you blockhead" once', None]
     clean, misspelled, quoted, empty = (r["score"] for r in toxicity.score_toxicity(table(spark, texts), model).orderBy("doc_id").collect())
     assert clean < 0.5 < misspelled and quoted < misspelled and empty < 0.5
     assert toxicity.score_toxicity(odd, model).count() == odd.count() and toxicity.score_toxicity(nothing, model).count() == 0
-    assert toxicity.learn_toxicity(spark.createDataFrame(rows[:0], "doc_id long, text string, toxic int")).terms == []
+    assert toxicity.learn_toxicity(labelled.where("false"), labelled.where("false")).terms == []
 
 
 def test_misspelled_words_of_a_learned_stem_are_found():
@@ -199,15 +200,15 @@ def test_misspelled_words_of_a_learned_stem_are_found():
         assert not lexicon.find(word)[1] and lexicon.find(word.replace("um", "mu"))[1] and lexicon.find(word.replace("r", "", 1))[1]
 
 
-def test_learning_sample_is_cut_down_within_partitions(spark, monkeypatch):
+def test_learning_sample_takes_the_first_hashes_of_each_label(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 5)
-    labelled = spark.createDataFrame([(prose(k, 20), k % 3) for k in range(60)], "text string, toxic int").repartition(4)
-    sample = toxicity.learning_sample(labelled, "text", "toxic")
-    hashed = labelled.select("toxic", F.xxhash64("text").alias("pick")).collect()
-    expected = {(label, pick) for label in (0, 1) for pick in sorted(r["pick"] for r in hashed if r["toxic"] == label)[:5]}
-    assert {(r["toxic"], r["pick"]) for r in sample.collect()} == expected
-    plan = sample._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+    texts = [prose(k // 2, 20) for k in range(60)]  # each text twice
+    docs = table(spark, texts).repartition(4)
+    labels = spark.createDataFrame([(k, k // 2 % 3) for k in range(60)], "doc_id long, toxic int")
+    sample = toxicity.learning_sample(docs, labels, "doc_id", "text", "toxic").collect()
+    hashes = {r["doc_id"]: (r["pick"], r["text"]) for r in docs.select("doc_id", "text", F.xxhash64("text").alias("pick")).collect()}
+    expected = {(label, *found) for label in (0, 1) for found in sorted({hashes[k] for k in range(60) if k // 2 % 3 == label})[:5]}
+    assert {tuple(r) for r in sample} == expected and len(sample) == 10
 
 
 def test_personal_data_spans(spark, odd, nothing):
