@@ -18,8 +18,7 @@ from spendlens.llm.text import read_documents, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones does not reject; null and empty texts stay."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = toxicity.score_toxicity(docs, model, keep=tuple(docs.columns), name="__toxicity")
     return scored.where(F.col("__toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
