@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import backoff_model, bpe, decontamination, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
-from spendlens.llm.text import fold, read_documents
+from spendlens.llm import backoff_model, bpe, decontamination, fingerprints, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
+from spendlens.llm.text import fold, read_documents, stored
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +78,30 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint beside that of its edited text, and how like they and the next document's are.
+
+    n_recognised says how many documents lie within a few bits of the edited text.
+    """
+    texts = fingerprints.edited_texts(read_documents(spark, root))
+    kept = ["doc_id", "next_id", "next_key", "n_chars", "edited_sha256"]
+    rows = texts.select(
+        "doc_id", "next_id", "next_key", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.xxhash64("text").alias("own_key"), F.posexplode(F.array("text", "edited")).alias("version", "text"),
+    )
+    signed = stored(fingerprints.fingerprints(rows, keep=(*kept, "own_key", "version")), "fingerprints")
+    own, edited = (signed.where(F.col("version") == v) for v in (0, 1))
+    found = stored(fingerprints.count_within(edited, own), "recognised").select(F.col("fingerprint").alias("edited"), F.col("n_within").alias("n_recognised"))
+    versions = signed.groupBy(*kept, "own_key").agg(
+        F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited"),
+        F.sum(1 - F.col("version")).cast("int").alias("copies"),
+    )
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("text_key").alias("next_key"), F.col("fingerprint").alias("next")).distinct()
+    compared = versions.join(following, versions["next_id"].eqNullSafe(following["next_id"]) & (versions["next_key"] == following["next_key"])).join(found, "edited")
+    return compared.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.lpad(F.hex("own"), 16, "0")).alias("fingerprint"),
+        F.lower(F.lpad(F.hex("edited"), 16, "0")).alias("edited_fingerprint"), fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"), "n_recognised",
+    )
