@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import backoff_model, bpe, decontamination, fingerprints, language, near_duplicates, personal_data, repeated_lines, toxicity, vector_search
+from spendlens.llm import alignment, backoff_model, bpe, decontamination, fingerprints, language, near_duplicates, personal_data, repeated_lines, resampling, toxicity, vector_search
 from spendlens.llm.text import fold, read_documents, stored
 
 
@@ -105,3 +105,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         F.lower(F.lpad(F.hex("edited"), 16, "0")).alias("edited_fingerprint"), fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"), "n_recognised",
     )
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight and score towards the benchmark texts, and its rank where it is drawn."""
+    return resampling.resample(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's groups and links between the tokens of two tokenizers."""
+    return alignment.align_documents(read_documents(spark, root), bpe.tokenizer_text(), alignment.piece_model())
