@@ -8,8 +8,9 @@ probabilities after every context, of any length, sum to one.
 Texts are first written as blocks: a few megabytes of text, each word as a number
 into the block's own list of word hashes.  A block asks for the corpus count of
 each distinct n-gram it holds once, so what is shuffled follows distinct n-grams
-and not tokens.  The learned n-grams and contexts are tables in the shared
-checkpoint folder, by ranges of hashes; other texts can be scored with them later.
+and not tokens.  Sizes are counted one after the other, and the answers have no hashes:
+a block knows the order of its own questions.  A model to keep has its n-grams and
+contexts as tables in the shared checkpoint folder, by ranges of hashes.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,7 @@ class BackoffModel:
     order: int
     groups: int
     rates: Rates
-    ngrams: DataFrame
+    ngrams: DataFrame | None
     contexts: DataFrame
 
 
@@ -198,8 +199,10 @@ def by_range(hashes: np.ndarray, groups: int, *values: np.ndarray) -> Iterator[t
             yield part, *arrays
 
 
-def asked_counts(blocks: DataFrame, order: int, groups: int) -> DataFrame:
-    """The distinct n-grams of each block by size and range of hashes, with their counts in its learning texts."""
+def asked_counts(blocks: DataFrame, size: int, groups: int) -> DataFrame:
+    """The distinct n-grams of one size in each block by range of hashes: how often its learning texts have them
+    (counts), and whether others have them too (elsewhere).
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,42 +210,70 @@ def asked_counts(blocks: DataFrame, order: int, groups: int) -> DataFrame:
                 arrays = first_row(batch, row)
                 block, number = Block(arrays), batch.column("block")[row].as_py()
                 learn = np.repeat(arrays["learn"].to_numpy(zero_copy_only=False), block.sizes)
-                for size, tokens, _, hashes in block.ngrams(order):
-                    distinct, place = np.unique(hashes, return_inverse=True)
-                    counts = np.bincount(place, weights=learn[tokens], minlength=len(distinct)).astype(np.int64)
-                    for part, h, c in by_range(distinct, groups, counts):
-                        yield one_row(size=size, part=part, block=number, hashes=h, counts=c)
+                *_, (_, tokens, _, hashes) = block.ngrams(size)
+                distinct, place = np.unique(hashes, return_inverse=True)
+                counts = np.bincount(place, weights=learn[tokens], minlength=len(distinct)).astype(np.int32)
+                elsewhere = np.bincount(place, minlength=len(distinct)) > counts
+                for part, h, c, e in by_range(distinct, groups, counts, elsewhere):
+                    yield one_row(size=size, part=part, block=number, hashes=h, counts=c, elsewhere=e)
 
-    return blocks.mapInArrow(ask, "size long, part long, block long, hashes array<long>, counts array<long>")
+    return blocks.mapInArrow(ask, "size long, part long, block long, hashes array<long>, counts array<int>, elsewhere array<boolean>")
 
 
 def corpus_counts(asked: DataFrame) -> DataFrame:
-    """How often the learning texts have each n-gram.
+    """How often the learning texts have each n-gram, as answers to the blocks in the order of their hashes.
 
-    For each size and range of hashes there is a row without a block: hashes and totals of all learned
-    n-grams, and how_many of them have each count up to RELIABLE + 1.  The other rows answer one block each:
-    totals, in the order of its hashes, and first, true in one block only for each n-gram.
+    totals are the counts; first is true in one block only for each n-gram; elsewhere tells whether any text that is
+    not learned from has it.  Each range of hashes also has a row with block -1: how_many n-grams have each count up
+    to RELIABLE + 1, and the numbers of tokens and of distinct n-grams.
     """
 
-    def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-        asked = asked.sort_values("block", ignore_index=True)
-        cuts = np.cumsum(asked["hashes"].map(len))[:-1]
-        hashes, first, place = np.unique(np.concatenate(asked.pop("hashes")).view(np.uint64), return_index=True, return_inverse=True)
-        sums = np.bincount(place, weights=np.concatenate(asked.pop("counts"))).astype(np.int64)
+    def add_up(asked: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(asked["hashes"]).to_numpy()
+        flat = {c: pc.list_flatten(asked[c]).to_numpy() for c in ("hashes", "counts", "elsewhere")}
+        hashes, first, place = np.unique(flat["hashes"], return_index=True, return_inverse=True)
+        sums = np.bincount(place, weights=flat["counts"], minlength=len(hashes)).astype(np.int64)
+        others = np.bincount(place, weights=flat["elsewhere"].astype(bool), minlength=len(hashes)) > 0
         is_first = np.zeros(len(place), bool)
         is_first[first] = True
-        learned = sums > 0
-        how_many = np.bincount(sums[learned & (sums <= RELIABLE + 1)], minlength=RELIABLE + 2)
-        whole = {"size": asked["size"][0], "part": asked["part"][0], "hashes": hashes[learned].view(np.int64), "totals": sums[learned], "how_many": how_many}
-        out = asked.assign(totals=np.split(sums[place], cuts), first=np.split(is_first, cuts), hashes=None, how_many=None)
-        out = pd.concat([out.astype({"block": "Int64"}), pd.DataFrame([whole | {"block": pd.NA, "first": None}]).astype({"block": "Int64"})], ignore_index=True)
-        return out[["size", "part", "block", "hashes", "totals", "first", "how_many"]]
-
-    return asked.groupBy("size", "part").applyInPandas(
-        add_up, "size long, part long, block long, hashes array<long>, totals array<long>, first array<boolean>, how_many array<long>"
+        how_many = np.bincount(sums[(sums > 0) & (sums <= RELIABLE + 1)], minlength=RELIABLE + 2)
+        size, part, cuts = asked["size"][0].as_py(), asked["part"][0].as_py(), np.cumsum(sizes)[:-1]
+        answers = zip(asked["block"].to_pylist(), *(np.split(a, cuts) for a in (sums[place], is_first, others[place])))
+        none = np.empty(0, np.int64)
+        rows = [one_row(size=size, part=part, block=k, totals=t, first=f, elsewhere=e, how_many=none, tokens=0, distinct=0) for k, t, f, e in answers]
+        rows.append(one_row(size=size, part=part, block=-1, totals=none, first=none.astype(bool), elsewhere=none.astype(bool), how_many=how_many,
+                            tokens=int(sums.sum()), distinct=int((sums > 0).sum())))
+        return pa.Table.from_batches(rows)
+
+    return asked.groupBy("size", "part").applyInArrow(
+        add_up, "size long, part long, block long, totals array<long>, first array<boolean>, elsewhere array<boolean>, "
+        "how_many array<long>, tokens long, distinct long"
     )
 
 
+def learned_ngrams(blocks: DataFrame, counts: DataFrame, order: int, groups: int) -> DataFrame:
+    """A model's table of all learned n-grams: size, part (a range of hashes), hashes and totals."""
+
+    def select(left: pa.Table, right: pa.Table) -> pa.Table:
+        block, rows = Block(first_row(left)), []
+        for size, _, _, hashes in block.ngrams(order):
+            distinct, own = np.unique(hashes), right.filter(pc.equal(right["size"], size)).sort_by("part")
+            totals, first = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first"))
+            chosen = first.astype(bool) & (totals > 0)
+            rows += [one_row(size=size, part=part, hashes=h, totals=t) for part, h, t in by_range(distinct[chosen], groups, totals[chosen])]
+        longs = pa.list_(pa.int64())
+        return pa.Table.from_batches(rows, pa.schema([("size", pa.int64()), ("part", pa.int64()), ("hashes", longs), ("totals", longs)]))
+
+    def join(parts: pa.Table) -> pa.Table:
+        hashes, totals = (pc.list_flatten(parts[c]).to_numpy() for c in ("hashes", "totals"))
+        order = np.argsort(hashes.view(np.uint64))
+        return pa.Table.from_batches([one_row(size=parts["size"][0].as_py(), part=parts["part"][0].as_py(), hashes=hashes[order], totals=totals[order])])
+
+    schema = "size long, part long, hashes array<long>, totals array<long>"
+    chosen = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(select, schema)
+    return chosen.groupBy("size", "part").applyInArrow(join, schema)
+
+
 def known_counts(asked: DataFrame, ngrams: DataFrame) -> DataFrame:
     """Answers to blocks of any texts from a model's table of n-grams: size, part, block and totals."""
 
@@ -266,11 +297,11 @@ def found(hashes: np.ndarray, table: pa.Table, column: str) -> np.ndarray:
     return np.where(known[at] == hashes, values[at], 0)
 
 
-def learn_rates(ngrams: DataFrame, order: int) -> Rates:
+def learn_rates(counts: DataFrame, order: int) -> Rates:
     """Discount factors and totals; with nothing to learn from, every word is unknown."""
     sums = [F.sum(F.col("how_many")[r]).alias(f"n{r}") for r in range(RELIABLE + 2)]
-    tokens = F.sum(F.aggregate("totals", F.lit(0).cast("long"), lambda a, b: a + b))
-    rows = {r["size"]: r for r in ngrams.groupBy("size").agg(tokens.alias("tokens"), F.sum(F.size("totals")).alias("distinct"), *sums).collect()}
+    totals = (F.sum(c).alias(c) for c in ("tokens", "distinct"))
+    rows = {r["size"]: r for r in counts.where("block < 0").groupBy("size").agg(*totals, *sums).collect()}
     how_many = {size: [rows[size][f"n{r}"] if size in rows else 0 for r in range(RELIABLE + 2)] for size in range(1, order + 1)}
     total, distinct = (rows[1]["tokens"] or 0, rows[1]["distinct"]) if rows else (0, 0)
     factors = {size: discounts(n) for size, n in how_many.items()}
@@ -281,36 +312,54 @@ def learn_rates(ngrams: DataFrame, order: int) -> Rates:
 
 
 def counted(block: Block, answers: pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size: the size, every token's context hash, corpus counts of its n-gram and context, and the tokens
-    that stand for an n-gram which no other block stands for.  Counts are 0 where a text is too short for the size.
+    """For each size: the size, every token's context hash, corpus counts of its n-gram and context, and the rows of
+    `answers` that it took them from.  Counts are 0 where a text is too short for the size.
     """
     totals = np.zeros(len(block.word), np.int64)
     for size, tokens, contexts, hashes in block.ngrams(order):
         own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-        _, token, place = np.unique(hashes, return_index=True, return_inverse=True)
+        _, place = np.unique(hashes, return_inverse=True)
         # A context is followed by a token each time it occurs; the start occurs as often as the end.
         before = block.before(totals, totals[-1] if size == 2 else 0)
         totals, context = np.zeros(len(block.word), np.int64), np.zeros(len(block.word), np.uint64)
         if len(tokens):
             totals[tokens], context[tokens] = pc.list_flatten(own["totals"]).to_numpy()[place], contexts
-        first = tokens[token[pc.list_flatten(own["first"]).to_numpy(zero_copy_only=False).astype(bool)]] if "first" in own.column_names else None
-        yield size, context, totals, before, first
+        yield size, context, totals, before, own
+
 
+def needed_tokens(block: Block, answers: pa.Table, order: int, all_contexts: bool) -> Iterator[np.ndarray]:
+    """For each size from 2: a token for each learned n-gram which no other block stands for, where its context is needed.
 
-def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int, groups: int) -> DataFrame:
+    Texts that are learned from have no unseen n-grams, so unless all contexts are wanted, those of other texts do.
+    """
+    elsewhere = np.ones(len(block.word), bool)
+    for size, tokens, _, hashes in block.ngrams(order):
+        own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
+        _, token, place = np.unique(hashes, return_index=True, return_inverse=True)
+        totals, first, others = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first", "elsewhere"))
+        if size > 1:
+            chosen = tokens[token[first.astype(bool) & (totals > 0)]]
+            yield chosen if all_contexts else chosen[block.before(elsewhere, True)[chosen]]
+        elsewhere = np.zeros(len(block.word), bool)
+        elsewhere[tokens] = others.astype(bool)[place]
+
+
+def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int, groups: int, all_contexts: bool) -> DataFrame:
     """What a word unseen after a context has its probability after the shorter context multiplied by.
 
-    Columns: part, a range of hashes; hashes of the contexts in it, of all sizes; log_weights.
+    Columns: part, a range of hashes; hashes of the contexts in it, of all sizes; log_weights.  Unless `all_contexts`,
+    only those that texts have which are not learned from.
     """
 
     def contexts(left: pa.Table, right: pa.Table) -> pa.Table:
         block, held = Block(first_row(left)), []
-        for size, context, totals, before, first in counted(block, right, order):
+        needed = needed_tokens(block, right, order, all_contexts)
+        for size, context, totals, before, _ in counted(block, right, order):
             p = np.zeros(len(totals))
             seen = totals > 0
             p[seen] = rates.seen_p(size, totals[seen], before[seen])
             if size > 1:
-                own = first[totals[first] > 0]
+                own = next(needed)
                 held.append((context[own], p[own], shorter[own]))
             shorter = p
         context, mass, covered = (np.concatenate(a) for a in zip(*held))
@@ -406,29 +455,35 @@ def scored(blocks: DataFrame, counts: DataFrame, model: BackoffModel, key: str)
     )
 
 
-def learned(df: DataFrame, learn: Column, key: str, text: str, order: int) -> tuple[DataFrame, DataFrame, BackoffModel]:
-    """The blocks of all texts, the counts of their n-grams, and a model of those for which `learn` is true."""
+def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole: bool) -> tuple[DataFrame, DataFrame, BackoffModel]:
+    """The blocks of all texts, the counts of their n-grams, and a model of those for which `learn` is true.
+
+    Only a `whole` model has the n-grams and all contexts; others can score just these texts.
+    """
     if order < 2:
         raise ValueError("a backoff model needs n-grams of two words at least")
     blocks = stored(token_blocks(df, learn, key, text), "token-blocks")
     groups = blocks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0] // GROUP_TOKENS + 1
-    counts = stored(corpus_counts(asked_counts(blocks, order, groups)), "corpus-counts")
-    ngrams = counts.where("block is null").select("size", "part", "hashes", "totals", "how_many")
-    rates = learn_rates(ngrams, order)
-    answers = counts.where("block is not null").select("size", "part", "block", "totals", "first")
-    contexts = stored(context_weights(blocks, answers, rates, order, groups), "contexts")
-    return blocks, answers.drop("first"), BackoffModel(order, groups, rates, ngrams.drop("how_many"), contexts)
+    # One size after the other, so that their shuffle files never add up.
+    sizes = [stored(corpus_counts(asked_counts(blocks, size, groups)), "corpus-counts") for size in range(1, order + 1)]
+    counts = reduce(DataFrame.unionByName, sizes)
+    rates = learn_rates(counts, order)
+    answers = counts.where("block >= 0").select("size", "part", "block", "totals", "first", "elsewhere")
+    contexts = stored(context_weights(blocks, answers, rates, order, groups, whole), "contexts")
+    ngrams = stored(learned_ngrams(blocks, answers, order, groups), "ngrams") if whole else None
+    return blocks, answers.drop("first", "elsewhere"), BackoffModel(order, groups, rates, ngrams, contexts)
 
 
 def learn_model(df: DataFrame, text: str = "text", order: int = ORDER) -> BackoffModel:
     """A model of all texts, to score others with."""
-    return learned(df, F.lit(True), text, text, order)[2]
+    return learned(df, F.lit(True), text, text, order, whole=True)[2]
 
 
 def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score texts under a model learned before; the columns are those of `score_texts`."""
     blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks")
-    counts = stored(known_counts(asked_counts(blocks, model.order, model.groups), model.ngrams), "known-counts")
+    asked = reduce(DataFrame.unionByName, [asked_counts(blocks, size, model.groups) for size in range(1, model.order + 1)])
+    counts = stored(known_counts(asked, model.ngrams), "known-counts")
     return scored(blocks, counts, model, key)
 
 
@@ -439,4 +494,4 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
     score (the backoff model).  Both are log10 probabilities of the whole text, its end included.  Null and
     empty texts are just an end; where nothing is there to learn from, every token is unknown.
     """
-    return scored(*learned(df, learn, key, text, order), key)
+    return scored(*learned(df, learn, key, text, order, whole=False), key)

@@ -23,6 +23,8 @@ from spendlens.operators.sequence import POS, with_global_position
 
 BITS = 64
 RADIUS = 3
+# Three of six blocks are 32 bits, which keeps buckets small for billions of fingerprints.
+BLOCKS = 6
 REPEATS = 2
 # A sum over whole texts holds the counters of two bits, 32 bits apart.
 LANES = 32
@@ -75,14 +77,8 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(F.cos(unequal_bits(left, right) * (math.pi / BITS)), F.lit(0.0))
 
 
-def block_tables(rows: int, radius: int) -> list[int]:
-    """Bit masks, one for each choice of blocks that two fingerprints within `radius` bits may agree in.
-
-    There are as many blocks as it takes for each mask to have more values than there are fingerprints.
-    """
-    blocks = radius + 1
-    while BITS * (blocks - radius) // blocks < min(rows.bit_length(), 40):
-        blocks += 1
+def block_masks(radius: int, blocks: int = BLOCKS) -> list[int]:
+    """Bit masks, one for each choice of blocks that two fingerprints within `radius` bits may agree in."""
     cuts = [BITS * b // blocks for b in range(blocks + 1)]
     parts = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
@@ -97,7 +93,7 @@ def count_within(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS) ->
     wanted = stored(queries.select("fingerprint").where("fingerprint is not null").distinct(), "wanted-fingerprints")
     known = corpus.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("rows"))
     known = stored(known, "known-fingerprints")
-    masks = [m - (1 << 64) * (m >> 63) for m in block_tables(known.count(), radius)]
+    masks = [m - (1 << 64) * (m >> 63) for m in block_masks(radius)]
     keys = lambda name: F.explode(F.array(*(
         F.struct(F.lit(t).alias("table"), F.col(name).bitwiseAND(F.lit(m)).alias("bits")) for t, m in enumerate(masks)))).alias("key")
     left = wanted.select(F.col("fingerprint").alias("one"), keys("fingerprint")).select("one", "key.*")

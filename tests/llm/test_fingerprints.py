@@ -52,9 +52,6 @@ def test_every_fingerprint_within_the_radius_is_counted(spark):
         found = {r["fingerprint"] % 2**64: r["n_within"] for r in fingerprints.count_within(queries_, corpus, radius).collect()}
         assert found == {b: sum((b ^ other).bit_count() <= radius for other in near + near[:50]) for b in base}
     assert fingerprints.count_within(queries_, corpus.where("false")).where("n_within > 0").count() == 0
-    for rows in (100, 10**6, 10**10):
-        masks = fingerprints.block_tables(rows, 3)
-        assert all(any((1 << a | 1 << b | 1 << c) & m == 0 for m in masks) for a, b, c in (pick.sample(range(64), 3) for _ in range(500)))
 
 
 def test_edited_documents(spark, tmp_path):
