@@ -199,6 +199,18 @@ def by_range(hashes: np.ndarray, groups: int, *values: np.ndarray) -> Iterator[t
             yield part, *arrays
 
 
+def packed(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as bytes, with those from 127 on in an array of their own: nearly all are small."""
+    return {"small": np.minimum(counts, 127).astype(np.int8), "large": counts[counts >= 127]}
+
+
+def unpacked(answers: pa.Table) -> np.ndarray:
+    """All counts in the rows of some answers."""
+    counts = pc.list_flatten(answers["small"]).to_numpy().astype(np.int64)
+    counts[counts == 127] = pc.list_flatten(answers["large"]).to_numpy()
+    return counts
+
+
 def asked_counts(blocks: DataFrame, size: int, groups: int) -> DataFrame:
     """The distinct n-grams of one size in each block by range of hashes: how often its learning texts have them
     (counts), and whether others have them too (elsewhere).
@@ -223,7 +235,7 @@ def asked_counts(blocks: DataFrame, size: int, groups: int) -> DataFrame:
 def corpus_counts(asked: DataFrame) -> DataFrame:
     """How often the learning texts have each n-gram, as answers to the blocks in the order of their hashes.
 
-    totals are the counts; first is true in one block only for each n-gram; elsewhere tells whether any text that is
+    small and large are the counts, packed; first is true in one block only for each n-gram; elsewhere tells whether any text that is
     not learned from has it.  Each range of hashes also has a row with block -1: how_many n-grams have each count up
     to RELIABLE + 1, and the numbers of tokens and of distinct n-grams.
     """
@@ -240,13 +252,13 @@ def corpus_counts(asked: DataFrame) -> DataFrame:
         size, part, cuts = asked["size"][0].as_py(), asked["part"][0].as_py(), np.cumsum(sizes)[:-1]
         answers = zip(asked["block"].to_pylist(), *(np.split(a, cuts) for a in (sums[place], is_first, others[place])))
         none = np.empty(0, np.int64)
-        rows = [one_row(size=size, part=part, block=k, totals=t, first=f, elsewhere=e, how_many=none, tokens=0, distinct=0) for k, t, f, e in answers]
-        rows.append(one_row(size=size, part=part, block=-1, totals=none, first=none.astype(bool), elsewhere=none.astype(bool), how_many=how_many,
+        rows = [one_row(size=size, part=part, block=k, **packed(t), first=f, elsewhere=e, how_many=none, tokens=0, distinct=0) for k, t, f, e in answers]
+        rows.append(one_row(size=size, part=part, block=-1, **packed(none), first=none.astype(bool), elsewhere=none.astype(bool), how_many=how_many,
                             tokens=int(sums.sum()), distinct=int((sums > 0).sum())))
         return pa.Table.from_batches(rows)
 
     return asked.groupBy("size", "part").applyInArrow(
-        add_up, "size long, part long, block long, totals array<long>, first array<boolean>, elsewhere array<boolean>, "
+        add_up, "size long, part long, block long, small array<tinyint>, large array<long>, first array<boolean>, elsewhere array<boolean>, "
         "how_many array<long>, tokens long, distinct long"
     )
 
@@ -258,8 +270,8 @@ def learned_ngrams(blocks: DataFrame, counts: DataFrame, order: int, groups: int
         block, rows = Block(first_row(left)), []
         for size, _, _, hashes in block.ngrams(order):
             distinct, own = np.unique(hashes), right.filter(pc.equal(right["size"], size)).sort_by("part")
-            totals, first = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first"))
-            chosen = first.astype(bool) & (totals > 0)
+            totals = unpacked(own)
+            chosen = pc.list_flatten(own["first"]).to_numpy().astype(bool) & (totals > 0)
             rows += [one_row(size=size, part=part, hashes=h, totals=t) for part, h, t in by_range(distinct[chosen], groups, totals[chosen])]
         longs = pa.list_(pa.int64())
         return pa.Table.from_batches(rows, pa.schema([("size", pa.int64()), ("part", pa.int64()), ("hashes", longs), ("totals", longs)]))
@@ -275,15 +287,15 @@ def learned_ngrams(blocks: DataFrame, counts: DataFrame, order: int, groups: int
 
 
 def known_counts(asked: DataFrame, ngrams: DataFrame) -> DataFrame:
-    """Answers to blocks of any texts from a model's table of n-grams: size, part, block and totals."""
+    """Answers to blocks of any texts from a model's table of n-grams: size, part, block and the packed counts."""
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = [one_row(**{c: left[c][k].as_py() for c in ("size", "part", "block")}, totals=found(left["hashes"][k].values.to_numpy(), right, "totals"))
+        rows = [one_row(**{c: left[c][k].as_py() for c in ("size", "part", "block")}, **packed(found(left["hashes"][k].values.to_numpy(), right, "totals")))
                 for k in range(left.num_rows)]
-        return pa.Table.from_batches(rows, pa.schema([("size", pa.int64()), ("part", pa.int64()), ("block", pa.int64()), ("totals", pa.list_(pa.int64()))]))
+        return pa.Table.from_batches(rows, pa.schema([*((c, pa.int64()) for c in ("size", "part", "block")), ("small", pa.list_(pa.int8())), ("large", pa.list_(pa.int64()))]))
 
     return asked.groupBy("size", "part").cogroup(ngrams.groupBy("size", "part")).applyInArrow(
-        answer, "size long, part long, block long, totals array<long>"
+        answer, "size long, part long, block long, small array<tinyint>, large array<long>"
     )
 
 
@@ -311,63 +323,79 @@ def learn_rates(counts: DataFrame, order: int) -> Rates:
     return Rates(total, distinct, factors, (1 - unknown) / mass if total else 0.0, unknown)
 
 
-def counted(block: Block, answers: pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size: the size, every token's context hash, corpus counts of its n-gram and context, and the rows of
-    `answers` that it took them from.  Counts are 0 where a text is too short for the size.
-    """
-    totals = np.zeros(len(block.word), np.int64)
-    for size, tokens, contexts, hashes in block.ngrams(order):
-        own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-        _, place = np.unique(hashes, return_inverse=True)
-        # A context is followed by a token each time it occurs; the start occurs as often as the end.
-        before = block.before(totals, totals[-1] if size == 2 else 0)
-        totals, context = np.zeros(len(block.word), np.int64), np.zeros(len(block.word), np.uint64)
-        if len(tokens):
-            totals[tokens], context[tokens] = pc.list_flatten(own["totals"]).to_numpy()[place], contexts
-        yield size, context, totals, before, own
-
-
-def needed_tokens(block: Block, answers: pa.Table, order: int, all_contexts: bool) -> Iterator[np.ndarray]:
-    """For each size from 2: a token for each learned n-gram which no other block stands for, where its context is needed.
-
-    Texts that are learned from have no unseen n-grams, so unless all contexts are wanted, those of other texts do.
-    """
-    elsewhere = np.ones(len(block.word), bool)
-    for size, tokens, _, hashes in block.ngrams(order):
-        own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-        _, token, place = np.unique(hashes, return_index=True, return_inverse=True)
-        totals, first, others = (pc.list_flatten(own[c]).to_numpy() for c in ("totals", "first", "elsewhere"))
-        if size > 1:
-            chosen = tokens[token[first.astype(bool) & (totals > 0)]]
-            yield chosen if all_contexts else chosen[block.before(elsewhere, True)[chosen]]
-        elsewhere = np.zeros(len(block.word), bool)
-        elsewhere[tokens] = others.astype(bool)[place]
-
-
-def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int, groups: int, all_contexts: bool) -> DataFrame:
-    """What a word unseen after a context has its probability after the shorter context multiplied by.
+def summed_weights(context: np.ndarray, p: np.ndarray, shorter: np.ndarray, groups: int) -> Iterator[dict[str, np.ndarray | int]]:
+    """By range of hashes, the contexts of some n-grams with the summed probabilities of these and of their shorter forms."""
+    hashes, place = np.unique(context, return_inverse=True)
+    for part, h, m, c in by_range(hashes, groups, summed(place, p, len(hashes)), summed(place, shorter, len(hashes))):
+        yield {"part": part, "hashes": h, "mass": m, "covered": c}
+
+
+def block_results(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int, groups: int, all_contexts: bool) -> DataFrame:
+    """Scores of all texts, and what the contexts' weights are made of, in rows of their own (block -1).
 
-    Columns: part, a range of hashes; hashes of the contexts in it, of all sizes; log_weights.  Unless `all_contexts`,
-    only those that texts have which are not learned from.
+    Scores: keys, n_tokens, n_known, base_score and score have an entry for each text.  The scores still lack the
+    backoff weights of the contexts in `unseen`, of which the texts in `places` have one each.
+    Contexts: those in each range of hashes (part), with the probability of the words seen after them (mass), and
+    that which these words have after the shorter context (covered).  Each learned n-gram is counted in one block.
+    Texts that are learned from have no unseen n-grams, so unless `all_contexts`, only those of other texts are listed.
     """
+    kind = blocks.schema["keys"].dataType.elementType.simpleString()
+    columns = {"block": "long", "keys": f"array<{kind}>", "n_tokens": "array<long>", "n_known": "array<long>", "base_score": "array<double>",
+               "score": "array<double>", "unseen": "array<long>", "places": "array<long>", "part": "long", "hashes": "array<long>",
+               "mass": "array<double>", "covered": "array<double>"}
 
-    def contexts(left: pa.Table, right: pa.Table) -> pa.Table:
-        block, held = Block(first_row(left)), []
-        needed = needed_tokens(block, right, order, all_contexts)
-        for size, context, totals, before, _ in counted(block, right, order):
-            p = np.zeros(len(totals))
+    def judge(left: pa.Table, right: pa.Table) -> pa.Table:
+        arrays = first_row(left)
+        block = Block(arrays)
+        texts, length = len(block.sizes), len(block.word)
+        none = {c: pa.array([], arrays["keys"].type if c == "keys" else pa.float64() if "double" in t else pa.int64()) for c, t in columns.items() if "array" in t}
+        unseen, places, rows = [], [], []
+        totals, elsewhere = np.zeros(length, np.int64), np.ones(length, bool)
+        for size, tokens, contexts, hashes in block.ngrams(order):
+            own = right.filter(pc.equal(right["size"], size)).sort_by("part")
+            _, token, place = np.unique(hashes, return_index=True, return_inverse=True)
+            # A context is followed by a token each time it occurs; the start occurs as often as the end.
+            before = block.before(totals, totals[-1] if size == 2 else 0)
+            # Counts are 0 where a text is too short for the size.
+            totals, context, p = np.zeros(length, np.int64), np.zeros(length, np.uint64), np.zeros(length)
+            answers = unpacked(own)
+            totals[tokens], context[tokens] = answers[place], contexts
             seen = totals > 0
             p[seen] = rates.seen_p(size, totals[seen], before[seen])
-            if size > 1:
-                own = next(needed)
-                held.append((context[own], p[own], shorter[own]))
+            if size == 1:
+                known = summed(block.text, seen, texts).astype(np.int64)
+                base = np.log10((totals + 0.1) / (rates.tokens + 0.1 * (rates.distinct_words + 1)))
+                log_p = np.log10(rates.word_p(totals))
+            else:
+                log_p[seen] = np.log10(p[seen])
+                # An n-gram is only seen where all shorter ones at its end are, so each unseen size adds its weight.
+                lacking = ~seen & (before > 0)
+                unseen.append(context[lacking])
+                places.append(block.text[lacking])
+            if "first" in own.column_names:
+                first, others = (pc.list_flatten(own[c]).to_numpy().astype(bool) for c in ("first", "elsewhere"))
+                if size > 1:
+                    chosen = tokens[token[first & (answers > 0)]]
+                    chosen = chosen if all_contexts else chosen[block.before(elsewhere, True)[chosen]]
+                    rows += [one_row(**{"block": -1, **none, **found}) for found in summed_weights(context[chosen], p[chosen], shorter[chosen], groups)]
+                elsewhere = np.zeros(length, bool)
+                elsewhere[tokens] = others[place]
             shorter = p
-        context, mass, covered = (np.concatenate(a) for a in zip(*held))
-        hashes, place = np.unique(context, return_inverse=True)
-        rows = [one_row(part=part, hashes=h, mass=m, covered=c)
-                for part, h, m, c in by_range(hashes, groups, summed(place, mass, len(hashes)), summed(place, covered, len(hashes)))]
-        doubles = pa.list_(pa.float64())
-        return pa.Table.from_batches(rows, pa.schema([("part", pa.int64()), ("hashes", pa.list_(pa.int64())), ("mass", doubles), ("covered", doubles)]))
+        rows.append(one_row(**{
+            "block": left["block"][0].as_py(), **none, "part": -1, "keys": arrays["keys"], "n_tokens": block.sizes, "n_known": known,
+            "base_score": summed(block.text, base, texts), "score": summed(block.text, log_p, texts),
+            "unseen": np.concatenate(unseen).view(np.int64), "places": np.concatenate(places),
+        }))
+        return pa.concat_tables([pa.Table.from_batches([row]).select(list(columns)) for row in rows])
+
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(judge, ", ".join(f"{c} {t}" for c, t in columns.items()))
+
+
+def context_weights(results: DataFrame) -> DataFrame:
+    """What a word unseen after a context has its probability after the shorter context multiplied by.
+
+    Columns: part, a range of hashes; hashes of the contexts in it, of all sizes; log_weights.
+    """
 
     def weigh(parts: pa.Table) -> pa.Table:
         hashes, place = np.unique(pc.list_flatten(parts["hashes"]).to_numpy().view(np.uint64), return_inverse=True)
@@ -376,46 +404,10 @@ def context_weights(blocks: DataFrame, counts: DataFrame, rates: Rates, order: i
         weights = np.log10(np.maximum(free, 1e-15) / np.maximum(rest, 1e-15))
         return pa.Table.from_batches([one_row(part=parts["part"][0].as_py(), hashes=hashes.view(np.int64), log_weights=weights)])
 
-    parts = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        contexts, "part long, hashes array<long>, mass array<double>, covered array<double>"
-    )
+    parts = results.where("block < 0").select("part", "hashes", "mass", "covered")
     return parts.groupBy("part").applyInArrow(weigh, "part long, hashes array<long>, log_weights array<double>")
 
 
-def block_scores(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int) -> DataFrame:
-    """A row for each block, with an entry for each text in keys, n_tokens, n_known, base_score and score.
-
-    The scores still lack the backoff weights of the contexts in `unseen`, of which the texts in `places` have one each.
-    """
-    kind = blocks.schema["keys"].dataType.elementType.simpleString()
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        arrays = first_row(left)
-        block = Block(arrays)
-        texts, unseen, places = len(block.sizes), [], []
-        for size, context, totals, before, _ in counted(block, right, order):
-            if size == 1:
-                known = summed(block.text, totals > 0, texts).astype(np.int64)
-                base = np.log10((totals + 0.1) / (rates.tokens + 0.1 * (rates.distinct_words + 1)))
-                log_p = np.log10(rates.word_p(totals))
-                continue
-            seen = totals > 0
-            log_p[seen] = np.log10(rates.seen_p(size, totals[seen], before[seen]))
-            # An n-gram is only seen where all shorter ones at its end are, so each unseen size adds its weight.
-            lacking = ~seen & (before > 0)
-            unseen.append(context[lacking])
-            places.append(block.text[lacking])
-        return pa.Table.from_batches([one_row(
-            block=left["block"][0].as_py(), keys=arrays["keys"], n_tokens=block.sizes, n_known=known, base_score=summed(block.text, base, texts),
-            score=summed(block.text, log_p, texts), unseen=np.concatenate(unseen).view(np.int64), places=np.concatenate(places),
-        )])
-
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        score, f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, "
-        "unseen array<long>, places array<long>"
-    )
-
-
 def with_weights(scores: DataFrame, contexts: DataFrame, groups: int) -> DataFrame:
     """A row for each text: key, n_tokens, n_known, base_score and the whole score."""
     kind = scores.schema["keys"].dataType.elementType.simpleString()
@@ -447,16 +439,16 @@ def with_weights(scores: DataFrame, contexts: DataFrame, groups: int) -> DataFra
     )
 
 
-def scored(blocks: DataFrame, counts: DataFrame, model: BackoffModel, key: str) -> DataFrame:
-    """The scores of the texts in some blocks, given the counts of their n-grams."""
-    scores = stored(block_scores(blocks, counts, model.rates, model.order), "block-scores")
+def scored(results: DataFrame, model: BackoffModel, key: str) -> DataFrame:
+    """The whole scores of the texts in some results."""
+    scores = results.where("block >= 0").select("block", "keys", "n_tokens", "n_known", "base_score", "score", "unseen", "places")
     return with_weights(scores, model.contexts, model.groups).select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.rates.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
-def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole: bool) -> tuple[DataFrame, DataFrame, BackoffModel]:
-    """The blocks of all texts, the counts of their n-grams, and a model of those for which `learn` is true.
+def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole: bool) -> tuple[DataFrame, BackoffModel]:
+    """The results for all texts, and a model of those for which `learn` is true.
 
     Only a `whole` model has the n-grams and all contexts; others can score just these texts.
     """
@@ -468,15 +460,16 @@ def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole
     sizes = [stored(corpus_counts(asked_counts(blocks, size, groups)), "corpus-counts") for size in range(1, order + 1)]
     counts = reduce(DataFrame.unionByName, sizes)
     rates = learn_rates(counts, order)
-    answers = counts.where("block >= 0").select("size", "part", "block", "totals", "first", "elsewhere")
-    contexts = stored(context_weights(blocks, answers, rates, order, groups, whole), "contexts")
+    answers = counts.where("block >= 0").select("size", "part", "block", "small", "large", "first", "elsewhere")
+    results = stored(block_results(blocks, answers, rates, order, groups, whole), "block-results")
+    contexts = stored(context_weights(results), "contexts")
     ngrams = stored(learned_ngrams(blocks, answers, order, groups), "ngrams") if whole else None
-    return blocks, answers.drop("first", "elsewhere"), BackoffModel(order, groups, rates, ngrams, contexts)
+    return results, BackoffModel(order, groups, rates, ngrams, contexts)
 
 
 def learn_model(df: DataFrame, text: str = "text", order: int = ORDER) -> BackoffModel:
     """A model of all texts, to score others with."""
-    return learned(df, F.lit(True), text, text, order, whole=True)[2]
+    return learned(df, F.lit(True), text, text, order, whole=True)[1]
 
 
 def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -484,7 +477,7 @@ def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: st
     blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks")
     asked = reduce(DataFrame.unionByName, [asked_counts(blocks, size, model.groups) for size in range(1, model.order + 1)])
     counts = stored(known_counts(asked, model.ngrams), "known-counts")
-    return scored(blocks, counts, model, key)
+    return scored(stored(block_results(blocks, counts, model.rates, model.order, model.groups, False), "block-results"), model, key)
 
 
 def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
