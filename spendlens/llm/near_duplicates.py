@@ -222,9 +222,9 @@ def near_duplicate_groups(df: DataFrame, percent: int = 80, key: str = "doc_id",
     """Per row: doc_id, n_shingles, component_id (smallest linked doc_id) and kept (it is that document).
 
     Two texts are linked when 100 * common shingles >= percent * all their
-    shingles.  Null texts and texts without words are linked with nothing.  Rows
-    that repeat a doc_id count as one document with the links of all of them; a
-    null doc_id is linked with nothing, has a null component and is kept.
+    shingles.  Null texts and texts without words are linked with nothing.  Ids
+    should be unique: texts that share one may also share their groups.  A null
+    doc_id is linked with nothing, has a null component and is kept.
     """
     docs = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(sign_documents(docs), "signatures")
