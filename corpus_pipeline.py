@@ -28,20 +28,34 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return repeated_lines.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own (`__row`), stored so that it never changes.
+
+    Ids may be null or repeat with different texts, so they can't tell which row a decision is about.
+    """
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and of each exactly repeated row."""
-    groups = near_duplicates.near_duplicate_groups(docs, percent=80)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates; a text goes only if a near copy of it stays.
+
+    Null texts and those without words all stay, as do documents with null ids unless a near copy comes before them.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, percent=80, key="__row")
+    others = groups.where(~F.col("kept")).select(F.col("doc_id").alias("__row"))
+    return rows.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(stored(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")
+    """Documents that hold no benchmark item, whatever their ids; null and empty texts hold none."""
+    rows = numbered(docs)
+    found = decontamination.contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="__row")
+    return rows.join(stored(found.select("__row").distinct(), "contaminated"), "__row", "left_anti").select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
+    """Token ids of every row, and whether they decode to its text again; null and empty texts have none."""
     coded = bpe.encode_documents(docs, bpe.tokenizer_text(), keep=("doc_id", "lang", "source", "text"))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("decodes_exactly"))
