@@ -113,9 +113,13 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def vector_stats(df: DataFrame, col: str = "features") -> DataFrame:
-    """Minimum, maximum, mean and variance per feature of a vector column, as arrays."""
-    from pyspark.ml.stat import Summarizer
+    """Minimum, maximum, mean and sample variance of every position in a column of number arrays.
 
-    stats = Summarizer.metrics("min", "max", "mean", "variance").summary(F.col(col)).alias("s")
-    return df.select(stats).select(*[vector_to_array(F.col(f"s.{m}")).alias(m)
-                                     for m in ("min", "max", "mean", "variance")])
+    Null arrays, null values and positions that a shorter array lacks don't count; a single value has variance 0.
+    Every task sends one row for each position, and variances are merged from central moments, so large means do
+    no harm.
+    """
+    values = df.select(F.posexplode(col).alias("feature", "value")).select("feature", F.col("value").cast("double").alias("value"))
+    return values.where(F.col("value").isNotNull()).groupBy("feature").agg(
+        F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"),
+        F.coalesce(F.var_samp("value"), F.lit(0.0)).alias("variance"))

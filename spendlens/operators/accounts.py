@@ -134,10 +134,7 @@ def account_profile(raw: DataFrame) -> DataFrame:
         F.min("amount").alias("min_transaction"),
         F.stddev_samp("amount").alias("stddev_amount"),
         F.collect_set("description").alias("_descs"),
-    ).withColumn(
-        # Like the other aggregates, the set over no values is null.
-        "unique_descriptions", F.when(F.size("_descs") > 0, F.array_sort("_descs"))
-    ).drop("_descs")
+    ).withColumn("unique_descriptions", F.array_sort("_descs")).drop("_descs")
 
 
 def account_totals(tx: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import (age_years, capitalize_pieces, haversine_km, title_case,
                                          utc_timestamp)
+from spendlens.operators import sequence as seq
 
 SCORED_COLUMNS = ["cc_num", "trans_time", "trans_num", "category", "merchant", "amt", "merch_lat",
                   "merch_long", "distance", "age", "is_fraud"]
@@ -125,3 +126,38 @@ def filter_holders(holders: DataFrame, word: str, states: Sequence[str]) -> Data
     return holders.where(F.coalesce(job_hit, F.lit(False)) | F.coalesce(state_hit, F.lit(False))).select(
         "cc_num", "job", "state"
     )
+
+
+def exposed_cards(tx: DataFrame, days: int = 30) -> DataFrame:
+    """Per merchant: its cards, and those that suffered their first fraud within ``days`` after a genuine purchase there.
+
+    A merchant where card data is stolen shows a high share.  Each transaction meets one row at most, its card's
+    first fraud, and is reduced to (merchant, card) before anything is counted, so neither a busy card nor a
+    busy merchant is gathered or paired with itself.
+    """
+    first_fraud = tx.where(F.col("is_fraud") == 1).groupBy("cc_num").agg(F.min("unix_time").alias("fraud_time"))
+    before = F.col("fraud_time") - F.col("unix_time")
+    exposed = (F.col("is_fraud") == 0) & (before > 0) & (before <= days * 86_400)
+    cards = tx.where(F.col("merchant").isNotNull()).select("merchant", "cc_num", "unix_time", "is_fraud").join(
+        first_fraud, "cc_num", "left").groupBy("merchant", "cc_num").agg(F.max(F.coalesce(exposed, F.lit(False)).cast("int")).alias("exposed"))
+    return cards.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("card_count"), F.sum("exposed").alias("exposed_count"),
+    ).withColumn("exposed_share", F.col("exposed_count") / F.col("card_count"))
+
+
+def distance_outliers(tx: DataFrame, holders: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Transactions more than ``factor`` times as far from home as the median of all the card's transactions.
+
+    The median is exact.  All distances are sorted once by card, in segments of similar size; a card's place in
+    that order tells which one or two rows hold its median, so the rows of a busy card stay spread over many tasks.
+    """
+    home = holders.select("cc_num", F.col("lat").alias("_lat"), F.col("long").alias("_long"))
+    distance = haversine_km("_lat", "_long", "merch_lat", "merch_long")
+    rows = tx.distinct().join(home, "cc_num").select("cc_num", "trans_num", "is_fraud", distance.alias("distance"))
+    placed = seq.with_global_position(rows.where(F.col("distance").isNotNull()), ["cc_num", "distance", "trans_num"])
+    spans = placed.groupBy("cc_num").agg(F.min(seq.POS).alias("_first"), F.max(seq.POS).alias("_last"))
+    both = F.col("_first") + F.col("_last")
+    middle = spans.select("cc_num", F.explode(F.array(F.floor(both / 2), F.ceil(both / 2))).alias(seq.POS))
+    medians = placed.join(middle, ["cc_num", seq.POS]).groupBy("cc_num").agg(F.avg("distance").alias("median_distance"))
+    return placed.join(medians, "cc_num").where(F.col("distance") > factor * F.col("median_distance")).select(
+        "cc_num", "trans_num", "distance", "median_distance", "is_fraud")

@@ -281,3 +281,13 @@ def card_velocity_windows(spark: SparkSession, root: str, width_seconds: int = 3
     return out.select("cc_num", "trans_num", "unix_time", "amt",
                       F.col("trailing_count").cast("long").alias("txn_count_1h"),
                       F.col("trailing_sum").alias("amount_sum_1h"))
+
+
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each merchant's cards suffered fraud soon after being used there."""
+    return cards.exposed_cards(_txns(spark, root))
+
+
+def merchant_distance_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Card transactions much farther from home than the card's own median distance."""
+    return cards.distance_outliers(_txns(spark, root), _holders(spark, root))

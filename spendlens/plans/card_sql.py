@@ -183,3 +183,28 @@ SELECT cc_num, trans_num, unix_time, amt,
 FROM (SELECT DISTINCT cc_num, trans_num, unix_time, amt FROM card_txns)
 WINDOW w AS (PARTITION BY cc_num ORDER BY unix_time RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
 """
+
+COMPROMISED_MERCHANTS_SQL = """
+WITH first_fraud AS (SELECT cc_num, min(unix_time) AS fraud_time FROM card_txns WHERE is_fraud = 1 GROUP BY cc_num)
+SELECT merchant, count(DISTINCT t.cc_num) AS card_count,
+       count(DISTINCT t.cc_num) FILTER (WHERE exposed) AS exposed_count,
+       count(DISTINCT t.cc_num) FILTER (WHERE exposed) / count(DISTINCT t.cc_num) AS exposed_share
+FROM (SELECT merchant, c.cc_num,
+             is_fraud = 0 AND unix_time < fraud_time AND unix_time >= fraud_time - 30 * 86400 AS exposed
+      FROM card_txns c LEFT JOIN first_fraud f ON c.cc_num = f.cc_num WHERE merchant IS NOT NULL) t
+GROUP BY merchant
+"""
+
+MERCHANT_DISTANCE_OUTLIERS_SQL = """
+WITH d AS (
+  SELECT t.cc_num, trans_num, is_fraud,
+         2 * 6371 * atan2(sqrt(a), sqrt(1 - a)) AS distance
+  FROM (SELECT t.cc_num, trans_num, is_fraud,
+               pow(sin(radians(merch_lat - h.lat) / 2), 2)
+               + cos(radians(h.lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - h.long) / 2), 2) AS a
+        FROM (SELECT DISTINCT * FROM card_txns) t JOIN card_holders h ON t.cc_num = h.cc_num) t
+  WHERE a IS NOT NULL
+), m AS (SELECT cc_num, quantile_cont(distance, 0.5) AS median_distance FROM d GROUP BY cc_num)
+SELECT d.cc_num, trans_num, distance, median_distance, is_fraud
+FROM d JOIN m ON d.cc_num = m.cc_num WHERE distance > 3 * median_distance
+"""

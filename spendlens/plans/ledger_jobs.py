@@ -102,15 +102,13 @@ def baseline_refresh_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Balances of the ledger's accounts totalled per category (deposit or lending).
+    """Balances of all accounts totalled per category of the account table.
 
-    The tables carry no opening balances or product types, so every account
-    opens at zero and an account whose cleaned entries leave it below zero
-    counts as lending, the rest as deposit.
+    An account without a stored opening balance opens at zero.  Accounts that only the ledger knows, or whose
+    category is missing, are totalled as ``unknown``; accounts without entries keep their opening balance.
     """
     tx = cleaned_ledger(spark, root).where(F.col("account_number").isNotNull())
-    net = tx.groupBy("account_number").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("_net"))
-    accts = net.select(
-        "account_number", F.when(F.col("_net") < 0, "lending").otherwise("deposit").alias("category"),
-        F.lit(0.0).alias("opening"))
+    known = read_table(spark, root, "bank_accounts").select("account_number", "category", "opening_balance")
+    accts = known.join(tx.select("account_number").distinct(), "account_number", "full").select(
+        "account_number", F.coalesce("category", F.lit("unknown")).alias("category"), F.col("opening_balance").alias("opening"))
     return accounts.ledger_totals(accts, tx.select("account_number", F.coalesce("amount", F.lit(0.0)).alias("amount")))

@@ -37,7 +37,7 @@ SELECT account.number AS account_number,
        max(amount) AS max_transaction,
        min(amount) AS min_transaction,
        stddev_samp(amount) AS stddev_amount,
-       list_sort(list(DISTINCT description) FILTER (WHERE description IS NOT NULL)) AS unique_descriptions
+       coalesce(list_sort(list(DISTINCT description) FILTER (WHERE description IS NOT NULL)), []) AS unique_descriptions
 FROM ledger
 GROUP BY account.number
 """
@@ -111,14 +111,15 @@ FROM fresh f FULL OUTER JOIN account_baseline b ON f.account_number = b.account_
 """
 
 LEDGER_TOTALS_SQL = CLEANED_LEDGER_SQL + """
-, acct AS (
-  SELECT account_number, sum(coalesce(amount, 0)) AS net,
-         sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS inflows,
-         sum(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS outflows, count(*) AS entries
+, entries AS (
+  SELECT account_number, count(*) AS n, sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS inflows,
+         sum(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS outflows
   FROM cleaned WHERE account_number IS NOT NULL GROUP BY account_number
 )
-SELECT CASE WHEN net < 0 THEN 'lending' ELSE 'deposit' END AS category, count(*) AS account_count,
-       sum(entries) AS entry_count, sum(inflows - outflows) AS total_balance, sum(inflows) AS total_inflows,
-       sum(outflows) AS total_outflows
-FROM acct GROUP BY 1
+SELECT coalesce(b.category, 'unknown') AS category, count(*) AS account_count,
+       sum(coalesce(n, 0)) AS entry_count,
+       sum(coalesce(opening_balance, 0) + coalesce(inflows, 0) - coalesce(outflows, 0)) AS total_balance,
+       sum(coalesce(inflows, 0)) AS total_inflows, sum(coalesce(outflows, 0)) AS total_outflows
+FROM bank_accounts b FULL OUTER JOIN entries e ON b.account_number = e.account_number
+GROUP BY 1
 """

@@ -257,6 +257,11 @@ def embedding_kmeans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return model.transform(vectors).select("vec_id", F.col("prediction").cast("int").alias("cluster"))
 
 
+def embedding_feature_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, maximum, mean and variance of every position of the embedding vectors."""
+    return fx.vector_stats(_embeddings(spark, root), "embedding")
+
+
 def cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     e = _vectors(spark, root)
     return evaluation.silhouette(e.select(F.col("label").alias("cluster"),

@@ -172,3 +172,10 @@ FILM_GENRES_EXPLODE_SQL = """
 SELECT movie_id, CAST(unnest(generate_series(0, len(g) - 1)) AS INTEGER) AS position, unnest(g) AS genre
 FROM (SELECT movie_id, string_split(genres, '|') AS g FROM films)
 """
+
+EMBEDDING_FEATURE_STATS_SQL = """
+SELECT CAST(feature - 1 AS INT) AS feature, min(v) AS min, max(v) AS max, avg(v) AS mean,
+       coalesce(var_samp(v), 0) AS variance
+FROM (SELECT unnest(range(1, len(embedding) + 1)) AS feature, CAST(unnest(embedding) AS DOUBLE) AS v FROM embeddings)
+WHERE v IS NOT NULL GROUP BY feature
+"""

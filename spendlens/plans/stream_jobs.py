@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from spendlens.sources.sinks import read_keyed, upsert_keyed, write_parquet
 from spendlens.sources.tables import CARD_TXNS_SCHEMA, DECLARED, read_table
 from spendlens.streaming import card_streams as cs
 from spendlens.streaming import spend
-from spendlens.streaming.runner import (latest_rows, read_result, request_stop, run_to_table, start_to_table,
+from spendlens.streaming.runner import (append_changes, latest_rows, read_result, request_stop, run_to_table, start_to_table,
                                         stop_when_requested)
 
 TOPIC = "card-txns"
@@ -92,6 +93,13 @@ def spend_flag_large(spark: SparkSession, landing: str, limit: float = 4000.0) -
     return _run(spark, spend.flag_large(spend.good_lines(spend.parse_log(lines)), limit), folder, "append")
 
 
+def spend_sprees(spark: SparkSession, landing: str, gap: str = spend.SPREE_GAP, least: int = spend.SPREE_LEAST) -> DataFrame:
+    """Runs of at least ``least`` transactions of one account, each arriving at most ``gap`` after the one before."""
+    folder = job_folder(spark, "spend_sprees")
+    lines = watch(spark, landing, "txn_log").dropDuplicates(["partition", "offset"])
+    return _run(spark, spend.sprees(spend.good_lines(spend.parse_log(lines)), gap, least), folder, "complete")
+
+
 def spend_checkpoint_restart(spark: SparkSession, landing: str, stop_after_batches: int = 2) -> DataFrame:
     """Stop the window stream on request part-way, restart from its checkpoint, finish."""
     folder = job_folder(spark, "spend_checkpoint_restart")
@@ -157,10 +165,15 @@ def stream_holder_join(spark: SparkSession, landing: str, root: str) -> DataFram
     return _run(spark, joined, folder, "append")
 
 
-def offset_ledger_writer(ledger: str):
-    """foreachBatch body: merge each batch's highest offsets into the ledger table."""
+def offset_ledger_writer(ledger: str, data: str | None = None):
+    """foreachBatch body: write the batch's rows to ``data``, then merge its highest offsets into the ledger table.
+
+    Offsets recorded for rows that were never written would lose these rows on a restart, so the data comes first.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if data:
+            append_changes(batch, data, batch_id)
         fresh = cs.batch_offsets(batch)
         stored = read_keyed(spark, ledger) if _has_table(spark, ledger) else None
         upsert_keyed(cs.merge_offsets(stored, fresh), ledger, ["partition"], mode="append")
@@ -169,18 +182,20 @@ def offset_ledger_writer(ledger: str):
 
 def _has_table(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def message_offset_ledger(spark: SparkSession, landing: str) -> DataFrame:
-    """Highest processed offset per partition of the watched topic folder."""
+    """Land the messages of the watched topic folder in a table, and return the highest landed offset per partition."""
     folder = job_folder(spark, "message_offset_ledger")
-    stream = _messages(spark, landing).select("partition", "offset")
     ledger = f"{folder}/offsets"
-    start_to_table(stream, ledger, f"{folder}/checkpoint", on_batch=offset_ledger_writer(ledger)).awaitTermination()
+    writer = offset_ledger_writer(ledger, f"{folder}/messages")
+    start_to_table(_messages(spark, landing), ledger, f"{folder}/checkpoint", on_batch=writer).awaitTermination()
     if not _has_table(spark, ledger):
         return spark.createDataFrame([], "partition int, offset bigint")
     return read_keyed(spark, ledger).select("partition", "offset")

@@ -64,6 +64,19 @@ WHERE b.average_transaction IS NOT NULL
   AND (s.mean_amount - b.average_transaction > 2000 OR s.last_window_mean - b.average_transaction > 2000)
 """
 
+SPEND_SPREES_SQL = PARSED_LOG_SQL + """
+, before AS (
+  SELECT *, lag(arrival) OVER (PARTITION BY account_number ORDER BY arrival) AS previous FROM good
+), runs AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR arrival > previous + INTERVAL 60 SECOND THEN 1 ELSE 0 END)
+              OVER (PARTITION BY account_number ORDER BY arrival) AS run
+  FROM before
+)
+SELECT account_number, min(arrival) AS spree_start, max(arrival) AS spree_end, count(*) AS txn_count,
+       sum(amount) AS total_amount
+FROM runs GROUP BY account_number, run HAVING count(*) >= 3
+"""
+
 SPEND_FLAG_LARGE_SQL = PARSED_LOG_SQL + """
 SELECT partition, "offset", id, account_number, amount FROM good WHERE amount > 4000
 """

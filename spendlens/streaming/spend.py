@@ -24,6 +24,8 @@ from spendlens.functions.columns import parse_padded_us_date
 # A plain decimal amount, optionally signed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 WINDOW = "10 seconds"
+SPREE_GAP = "60 seconds"
+SPREE_LEAST = 3
 
 
 def _valid_id(text: Column) -> Column:
@@ -109,6 +111,18 @@ def spend_alerts(state: DataFrame, baseline: DataFrame, margin: float = 2000.0)
     )
 
 
+def sprees(good: DataFrame, gap: str = SPREE_GAP, least: int = SPREE_LEAST) -> DataFrame:
+    """Each account's runs of at least ``least`` transactions that follow one another within ``gap``.
+
+    Session windows grow and merge in the state store as lines arrive, so a late line may join two runs that
+    looked separate.  A session window ends ``gap`` after its last line.
+    """
+    return good.groupBy("account_number", F.session_window("arrival", gap)).agg(
+        F.min("arrival").alias("spree_start"), F.max("arrival").alias("spree_end"),
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
+    ).where(F.col("txn_count") >= least).drop("session_window")
+
+
 def flag_large(good: DataFrame, limit: float = 4000.0) -> DataFrame:
     """Single transactions strictly above ``limit``."""
     return good.where(F.col("amount") > limit).select("partition", "offset", "id", "account_number", "amount")

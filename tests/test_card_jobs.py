@@ -28,6 +28,8 @@ CASES = [
     (jobs.card_message_decode, sql.MESSAGE_DECODE_SQL),
     (jobs.message_parse_modes, sql.PARSE_MODES_KEEP_SQL),
     (jobs.message_quarantine, sql.QUARANTINE_SQL),
+    (jobs.compromised_merchants, sql.COMPROMISED_MERCHANTS_SQL),
+    (jobs.merchant_distance_outliers, sql.MERCHANT_DISTANCE_OUTLIERS_SQL),
 ]
 
 
@@ -126,3 +128,16 @@ def test_published_messages_decode_back_with_dense_offsets(spark):
 def test_velocity_windows_match_range_window(spark, folder):
     root = f"{data_dir()}/{folder}"
     assert_same_rows(jobs.card_velocity_windows(spark, root), duck(root), sql.CARD_VELOCITY_WINDOWS_SQL, tol=1e-7)
+
+
+def test_exposure_ends_exactly_thirty_days_before_the_fraud(spark):
+    from spendlens.operators.cards import exposed_cards
+
+    fraud, day = 10**9, 86_400
+    # Made-up cards: each was used at one merchant at a given time before its fraud.
+    gaps = {"a": 30 * day, "b": 30 * day + 1, "c": 0, "d": 1, "e": -5}
+    rows = [(card, f"m-{card}", fraud - gap, 0.0) for card, gap in gaps.items()]
+    rows += [(card, "elsewhere", fraud, 1.0) for card in gaps] + [("clean", "m-a", fraud, 0.0), ("clean", None, fraud, 0.0)]
+    tx = spark.createDataFrame(rows + rows[:3], "cc_num string, merchant string, unix_time long, is_fraud double")
+    found = {r["merchant"]: (r["card_count"], r["exposed_count"], r["exposed_share"]) for r in exposed_cards(tx).collect()}
+    assert found == {"m-a": (2, 1, 0.5), "m-b": (1, 0, 0.0), "m-c": (1, 0, 0.0), "m-d": (1, 1, 1.0), "m-e": (1, 0, 0.0), "elsewhere": (5, 0, 0.0)}

@@ -35,16 +35,16 @@ def test_rolling_average_on_small_made_up_ledger(spark):
     from spendlens.operators.accounts import rolling_average
 
     # Made-up rows: one account with six dated amounts, a tie on date broken by id, and a null amount.
-    rows = [(1, "A", "x", "y", "1/1/2026", 1.23, "a"), (2, "A", "x", "y", "1/2/2026", 2.36, "b"),
-            (3, "A", "x", "y", "1/3/2026", 42.12, "c"), (4, "A", "x", "y", "1/4/2026", 160.91, "d"),
-            (5, "A", "x", "y", "1/5/2026", 27.19, "e"), (6, "A", "x", "y", "1/6/2026", 145.98, "f"),
+    rows = [(1, "A", "x", "y", "1/1/2026", 10.0, "a"), (2, "A", "x", "y", "1/2/2026", 20.0, "b"),
+            (3, "A", "x", "y", "1/3/2026", 60.0, "c"), (4, "A", "x", "y", "1/4/2026", 30.0, "d"),
+            (5, "A", "x", "y", "1/5/2026", 80.0, "e"), (6, "A", "x", "y", "1/6/2026", 5.0, "f"),
             (7, "B", "p", "q", "1/1/2026", None, "Unknown")]
     from spendlens.operators.accounts import clean_transactions
     from spendlens.sources.tables import LEDGER_SCHEMA
 
     raw = spark.createDataFrame([(i, (a, f, l), d, m, t) for i, a, f, l, d, m, t in rows], LEDGER_SCHEMA)
     got = {r["id"]: r["rolling_average"] for r in rolling_average(clean_transactions(raw)).collect()}
-    want = {1: 1.23, 2: 1.795, 3: 15.2367, 4: 51.655, 5: 46.762, 6: 75.712, 7: None}
+    want = {1: 10.0, 2: 15.0, 3: 30.0, 4: 30.0, 5: 40.0, 6: 39.0, 7: None}
     for k, v in want.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-3
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.document_word_count, sql.DOCUMENT_WORD_COUNT_SQL),
     (jobs.document_top_phrases, sql.DOCUMENT_TOP_PHRASES_SQL),
     (jobs.conversation_token_counts, sql.CONVERSATION_TOKEN_COUNTS_SQL),
+    (jobs.embedding_feature_stats, sql.EMBEDDING_FEATURE_STATS_SQL),
     (jobs.cluster_silhouette, sql.CLUSTER_SILHOUETTE_SQL),
     (jobs.cluster_profile, sql.CLUSTER_PROFILE_SQL),
     (jobs.embedding_multiclass_metrics, sql.EMBEDDING_MULTICLASS_METRICS_SQL),
@@ -34,3 +35,11 @@ CASES = [
 def test_matches_expected_sql(spark, folder, job, query):
     root = f"{data_dir()}/{folder}"
     assert_same_rows(job(spark, root), duck(root), query, tol=1e-6)
+
+
+def test_vector_stats_of_uneven_vectors(spark):
+    from spendlens.ml.features import vector_stats
+
+    rows = [([1e9 + 1, 5.0],), ([1e9 + 2, None],), ([1e9 + 3],), (None,), ([],)]
+    found = {r["feature"]: tuple(r)[1:] for r in vector_stats(spark.createDataFrame(rows, "features array<double>")).collect()}
+    assert found == {0: (1e9 + 1, 1e9 + 3, 1e9 + 2, 1.0), 1: (5.0, 5.0, 5.0, 0.0)}

@@ -22,6 +22,7 @@ CASES = [
     ("spend_account_state", lambda s, r: jobs.spend_account_state(s, _log(s, r)), sql.SPEND_ACCOUNT_STATE_SQL),
     ("spend_alerts", lambda s, r: jobs.spend_alerts(s, _log(s, r), r), sql.SPEND_ALERTS_SQL),
     ("spend_flag_large", lambda s, r: jobs.spend_flag_large(s, _log(s, r)), sql.SPEND_FLAG_LARGE_SQL),
+    ("spend_sprees", lambda s, r: jobs.spend_sprees(s, _log(s, r)), sql.SPEND_SPREES_SQL),
     ("spend_checkpoint_restart", lambda s, r: jobs.spend_checkpoint_restart(s, _log(s, r, files=6)),
      sql.SPEND_ACCOUNT_STATE_SQL),
     ("stream_word_count", lambda s, r: jobs.stream_word_count(s, _log(s, r)), sql.STREAM_WORD_COUNT_SQL),
@@ -92,3 +93,20 @@ def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
     append_changes(spark.createDataFrame([("a", 9)], "k string, v long"), target, 3)
     got = {r["k"]: r["v"] for r in latest_rows(spark, target, ["k"]).collect()}
     assert got == {"a": 9, "b": 2, "c": 5}
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_sprees_end_after_a_gap_of_more_than_a_minute(spark, scratch, files):
+    from spendlens.session import job_folder
+
+    # Made-up log: B's third line is exactly 60 seconds late, C's a microsecond more; D's middle line arrives last.
+    at = {"B": [0, 60_000_000, 120_000_000], "C": [0, 60_000_000, 120_000_001], "D": [0, 100_000_000, 50_000_000], "E": [5, 5, 5]}
+    rows = [(0, 10 * a + k, base, f"{k + 1},01/05/2026,{name},1.5,x") for a, (name, times) in enumerate(at.items()) for k, base in enumerate(times)]
+    lines = spark.createDataFrame(rows + rows[:2], "partition int, offset long, micros long, line string").select(
+        "partition", "offset", F.timestamp_micros("micros").alias("arrival"), "line")
+    folder = f"{job_folder(spark, 'spree-log')}/log"
+    for k in range(files):
+        lines.where(F.col("offset") % files == k).coalesce(1).write.mode("append").parquet(folder)
+    found = {r["account_number"]: (r["txn_count"], r["total_amount"], (r["spree_end"] - r["spree_start"]).total_seconds())
+             for r in jobs.spend_sprees(spark, folder).collect()}
+    assert found == {"B": (3, 4.5, 120.0), "D": (3, 4.5, 100.0), "E": (3, 4.5, 0.0)}
