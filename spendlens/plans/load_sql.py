@@ -25,6 +25,14 @@ FROM card_txns t LEFT JOIN card_holders h ON t.cc_num = h.cc_num
 WHERE t.trans_date = '2026-01-15' AND t.amt IS NOT NULL
 """
 
+# Of ledger lines by business date, of which those with an id that is a multiple of 100 can't be read.
+LEDGER_BACKFILL_SQL = """
+SELECT id, account.number AS account_number, amount, description, strftime(d, '%Y%m%d') AS load_date
+FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                     THEN CAST(try_strptime(date, '%m/%d/%Y') AS DATE) END AS d FROM ledger)
+WHERE d IS NOT NULL AND (id IS NULL OR id % 100 <> 0)
+"""
+
 _COLUMNS = ["id", "work_flow", "bus_date", "source_count", "target_count", "run_seconds", "etl_time_stamp"]
 
 

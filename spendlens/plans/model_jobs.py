@@ -22,9 +22,9 @@ from spendlens.functions.columns import parse_compact_date
 from spendlens.ml import features as fx
 from spendlens.operators import evaluation, text
 from spendlens.session import job_folder
-from spendlens.sources.files import read_libsvm
+from spendlens.sources.files import read_libsvm, read_text_records
 from spendlens.sources.sinks import write_text_lines
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import WINE_SAMPLES_SCHEMA, read_table
 
 SEED = 42
 
@@ -147,6 +147,13 @@ def _wine_predictions(model, test: DataFrame) -> DataFrame:
     return model.transform(test).select("sample_id", "cultivar", F.col("prediction").cast("int").alias("prediction"))
 
 
+def wine_text_import(spark: SparkSession, path: str) -> DataFrame:
+    """Lab measurements from lines of fields between semicolons, with decimal commas; lines without a whole number
+    as their id (the header among them) are skipped, and fields that are no number become null.
+    """
+    return read_text_records(spark, path, ";", WINE_SAMPLES_SCHEMA, id_field="sample_id", decimal_comma=True)
+
+
 def wine_tree_classify(spark: SparkSession, root: str) -> DataFrame:
     train, test = _wine_split(spark, root)
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=SEED)

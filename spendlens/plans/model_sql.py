@@ -179,3 +179,6 @@ SELECT CAST(feature - 1 AS INT) AS feature, min(v) AS min, max(v) AS max, avg(v)
 FROM (SELECT unnest(range(1, len(embedding) + 1)) AS feature, CAST(unnest(embedding) AS DOUBLE) AS v FROM embeddings)
 WHERE v IS NOT NULL GROUP BY feature
 """
+
+# Of wine samples written as text lines in which ids that are multiples of 50 can't be read.
+WINE_TEXT_IMPORT_SQL = "SELECT * FROM wine_samples WHERE sample_id % 50 <> 0"

@@ -175,12 +175,12 @@ def offset_ledger_writer(ledger: str, data: str | None = None):
         if data:
             append_changes(batch, data, batch_id)
         fresh = cs.batch_offsets(batch)
-        stored = read_keyed(spark, ledger) if _has_table(spark, ledger) else None
+        stored = read_keyed(spark, ledger) if has_table(spark, ledger) else None
         upsert_keyed(cs.merge_offsets(stored, fresh), ledger, ["partition"], mode="append")
     return write
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
+def has_table(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
         return True
@@ -196,7 +196,7 @@ def message_offset_ledger(spark: SparkSession, landing: str) -> DataFrame:
     ledger = f"{folder}/offsets"
     writer = offset_ledger_writer(ledger, f"{folder}/messages")
     start_to_table(_messages(spark, landing), ledger, f"{folder}/checkpoint", on_batch=writer).awaitTermination()
-    if not _has_table(spark, ledger):
+    if not has_table(spark, ledger):
         return spark.createDataFrame([], "partition int, offset bigint")
     return read_keyed(spark, ledger).select("partition", "offset")
 

@@ -95,6 +95,12 @@ RUN_AUDIT_SCHEMA = T.StructType([
     T.StructField("etl_time_stamp", T.TimestampType()),
 ])
 
+WINE_SAMPLES_SCHEMA = T.StructType(
+    [T.StructField("sample_id", T.LongType()), T.StructField("cultivar", T.IntegerType())]
+    + [T.StructField(name, T.DoubleType()) for name in (
+        "alcohol", "malic_acid", "ash", "alcalinity_of_ash", "magnesium", "total_phenols", "flavanoids",
+        "nonflavanoid_phenols", "proanthocyanins", "color_intensity", "hue", "od280_od315", "proline")])
+
 DECLARED = {
     "ledger": LEDGER_SCHEMA,
     "txn_log": TXN_LOG_SCHEMA,
