@@ -32,9 +32,9 @@ from spendlens.llm.text import hash_words, mix, stored
 ORDER = 3
 # Counts above this are reliable and keep their full weight.
 RELIABLE = 5
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # About as many tokens are counted in one group.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_000_000
 END, START = 0, 1
 _MARKS = hash_words([b"\n<end>", b"\n<start>"])
 
