@@ -8,20 +8,17 @@ session's checkpoint folder, and returns the table it maintains.
 
 from __future__ import annotations
 
-import time
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import utc_timestamp
 from spendlens.session import job_folder
+from spendlens.sources.delimited import LAYOUT, unescaped
 from spendlens.sources.sinks import read_keyed, upsert_keyed, write_parquet
 from spendlens.sources.tables import CARD_TXNS_SCHEMA, DECLARED, read_table
 from spendlens.streaming import card_streams as cs
 from spendlens.streaming import spend
-from spendlens.streaming.runner import (append_changes, latest_rows, read_result, request_stop, run_to_table, start_to_table,
-                                        stop_when_requested)
+from spendlens.streaming.runner import append_changes, has_files, latest_rows, read_result, run_to_table, start_to_table, stop_after
 
 TOPIC = "card-txns"
 FILES_PER_BATCH = 2
@@ -106,12 +103,7 @@ def spend_checkpoint_restart(spark: SparkSession, landing: str, stop_after_batch
     target, checkpoint, marker = f"{folder}/windows", f"{folder}/checkpoint", f"{folder}/stop-request"
     first = start_to_table(_window_stream(watch(spark, landing, "txn_log", per_batch=1)), target, checkpoint,
                            "update", WINDOW_KEYS)
-    deadline = time.time() + 600
-    while first.isActive and len(first.recentProgress) < stop_after_batches and time.time() < deadline:
-        time.sleep(0.05)
-    request_stop(marker)
-    stop_when_requested(first, marker)
-    first.awaitTermination()
+    stop_after(spark, first, stop_after_batches, marker)
     again = _window_stream(watch(spark, landing, "txn_log", per_batch=1))
     run_to_table(again, target, checkpoint, "update", WINDOW_KEYS)
     return spend.account_state(latest_rows(spark, target, WINDOW_KEYS))
@@ -127,8 +119,8 @@ def stream_word_count(spark: SparkSession, landing: str) -> DataFrame:
 # Card-message topic ------------------------------------------------------------
 
 
-def _messages(spark: SparkSession, landing: str) -> DataFrame:
-    return watch(spark, landing, "card_messages")
+def _messages(spark: SparkSession, landing: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return watch(spark, landing, "card_messages", per_batch)
 
 
 def stream_global_count(spark: SparkSession, landing: str) -> DataFrame:
@@ -146,10 +138,10 @@ def stream_arrival_sum(spark: SparkSession, landing: str) -> DataFrame:
     return _run(spark, cs.arrival_sum(cs.decoded(_messages(spark, landing))), folder, "update", ["second"])
 
 
-def stream_tumbling_watermark(spark: SparkSession, landing: str) -> DataFrame:
+def stream_tumbling_watermark(spark: SparkSession, landing: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Event-time counts per 5-second window; windows close 10 seconds behind the newest event."""
     folder = job_folder(spark, "stream_tumbling_watermark")
-    return _run(spark, cs.tumbling_watermark(cs.decoded(_messages(spark, landing))), folder, "append")
+    return _run(spark, cs.tumbling_watermark(cs.decoded(_messages(spark, landing, per_batch))), folder, "append")
 
 
 def stream_sliding_window(spark: SparkSession, landing: str) -> DataFrame:
@@ -175,28 +167,18 @@ def offset_ledger_writer(ledger: str, data: str | None = None):
         if data:
             append_changes(batch, data, batch_id)
         fresh = cs.batch_offsets(batch)
-        stored = read_keyed(spark, ledger) if has_table(spark, ledger) else None
+        stored = read_keyed(spark, ledger) if has_files(spark, ledger) else None
         upsert_keyed(cs.merge_offsets(stored, fresh), ledger, ["partition"], mode="append")
     return write
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
 def message_offset_ledger(spark: SparkSession, landing: str) -> DataFrame:
     """Land the messages of the watched topic folder in a table, and return the highest landed offset per partition."""
     folder = job_folder(spark, "message_offset_ledger")
     ledger = f"{folder}/offsets"
     writer = offset_ledger_writer(ledger, f"{folder}/messages")
     start_to_table(_messages(spark, landing), ledger, f"{folder}/checkpoint", on_batch=writer).awaitTermination()
-    if not has_table(spark, ledger):
+    if not has_files(spark, ledger):
         return spark.createDataFrame([], "partition int, offset bigint")
     return read_keyed(spark, ledger).select("partition", "offset")
 
@@ -209,10 +191,9 @@ def message_resume_offsets(spark: SparkSession, landing: str, topic: str = TOPIC
 
 
 def stream_file_append(spark: SparkSession, landing: str, per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Watch a folder of card-history CSV files (with header); project, rename and append the rows."""
+    """Watch a folder of card-history files, as ``write_delimited`` writes them with commas; project, rename and append the rows."""
     folder = job_folder(spark, "stream_file_append")
-    rows = (spark.readStream.schema(CARD_TXNS_SCHEMA).option("header", "true")
-            .option("maxFilesPerTrigger", per_batch).csv(landing))
+    rows = unescaped(spark.readStream.schema(CARD_TXNS_SCHEMA).options(**LAYOUT, header=True, maxFilesPerTrigger=per_batch).csv(landing))
     projected = rows.select(
         F.col("cc_num").alias("card_number"), F.col("trans_num").alias("transaction_id"),
         utc_timestamp("trans_date", "trans_time").alias("transaction_time"), "category", "merchant",

@@ -9,7 +9,6 @@ setting gets a private folder, the way a test would set it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,12 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whichever it is, and the path as that system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of one job below the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    files, located = storage(spark, path)
+    files.mkdirs(located)
     return path
 
 

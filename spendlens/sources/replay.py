@@ -12,14 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from spendlens.sources.sinks import write_delimited
+
 
 def publish_files(df: DataFrame, folder: str, files: int = 4, order: Sequence[Column | str] = (),
                   fmt: str = "parquet", header: bool = True) -> str:
     """Write ``df`` into ``folder`` as about ``files`` files, earlier ``order`` ranges first."""
     out = df.repartitionByRange(files, *order) if order else df.repartition(files)
-    writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", str(header).lower()).csv(folder)
+        write_delimited(out, folder, sep=",", header=header)
     else:
-        writer.format(fmt).save(folder)
+        out.write.mode("overwrite").format(fmt).save(folder)
     return folder

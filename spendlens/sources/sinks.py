@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from spendlens.session import cut_lineage
+from spendlens.sources.delimited import LAYOUT, escaped
 
 BUCKET = "_bucket"
 PERIOD = "_period"
@@ -36,18 +37,11 @@ def write_text_lines(df: DataFrame, path: str, col: str = "value", single_file:
     out.write.mode(mode).text(path)
 
 
-NULL_TOKEN = "\\N"
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = "~", header: bool = True,
-                    single_file: bool = False, null_token: str = NULL_TOKEN) -> None:
-    """Delimited text with a header.  Quoting keeps separators and quotes
-    inside values; null is written as ``null_token`` so that it stays apart
-    from the empty string (written as ``""``)."""
+                    single_file: bool = False) -> None:
+    """Delimited text from which ``read_delimited`` gets every value back exactly."""
     out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
-     .option("escapeQuotes", "true").option("nullValue", null_token)
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    escaped(out).write.mode("overwrite").options(**LAYOUT, sep=sep, header=header).csv(path)
 
 
 def key_bucket(keys: Sequence[str], buckets: int):

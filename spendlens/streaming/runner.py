@@ -14,7 +14,6 @@ marker file, honoured between micro-batches.
 
 from __future__ import annotations
 
-import os
 import time
 from collections.abc import Callable, Sequence
 
@@ -23,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlens.session import storage
+
 BATCH = "_batch"
+# State on the executors' disks rather than in their memory; a batch uploads only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str = "append",
@@ -54,7 +60,16 @@ def start_to_table(stream: DataFrame, target: str, checkpoint: str, mode: str =
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query keeps the settings it started with.
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def append_changes(rows: DataFrame, target: str, batch_id: int) -> None:
@@ -73,10 +88,9 @@ def _snapshot_root(target: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, DataFrame] | None:
-    try:
-        snaps = spark.read.parquet(_snapshot_root(target))
-    except Exception:
+    if not has_files(spark, _snapshot_root(target)):
         return None
+    snaps = spark.read.parquet(_snapshot_root(target))
     upto = snaps.agg(F.max("upto").alias("m")).first()["m"]
     if upto is None:
         return None
@@ -123,26 +137,33 @@ def read_result(spark: SparkSession, target: str, stream: DataFrame, mode: str,
                 keys: Sequence[str] = ()) -> DataFrame:
     """What a ``run_to_table`` call left in ``target`` (empty if nothing was written)."""
     schema = stream.schema
+    if not has_files(spark, target):
+        return spark.createDataFrame([], schema)
     if mode == "update":
-        if not _exists(target):
-            return spark.createDataFrame([], schema)
         return latest_rows(spark, target, keys).select(*schema.fieldNames())
-    if not _exists(target):
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target)
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    if "://" in local:
-        return True
-    return os.path.exists(local) and any(not n.startswith(".") for n in os.listdir(local))
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds anything but hidden files."""
+    files, located = storage(spark, path)
+    return files.exists(located) and any(not f.getPath().getName().startswith(".") for f in files.listStatus(located))
+
+
+def stop_after(spark: SparkSession, query: StreamingQuery, batches: int, marker: str) -> None:
+    """Ask ``query`` to stop once it has finished ``batches`` micro-batches, and wait until it has ended."""
+    while query.isActive and len(query.recentProgress) < batches:
+        time.sleep(0.05)
+    request_stop(spark, marker)
+    stop_when_requested(spark, query, marker)
+    query.awaitTermination()
 
 
-def stop_when_requested(query: StreamingQuery, marker: str, poll_seconds: float = 0.2) -> bool:
+def stop_when_requested(spark: SparkSession, query: StreamingQuery, marker: str, poll_seconds: float = 0.2) -> bool:
     """Stop ``query`` between micro-batches once ``marker`` exists; True if it was stopped."""
+    files, located = storage(spark, marker)
     while query.isActive:
-        if os.path.exists(marker.replace("file:", "")):
+        if files.exists(located):
             while query.isActive and query.status.get("isTriggerActive"):
                 time.sleep(poll_seconds / 4)
             query.stop()
@@ -151,9 +172,7 @@ def stop_when_requested(query: StreamingQuery, marker: str, poll_seconds: float
     return False
 
 
-def request_stop(marker: str) -> None:
-    """Create the stop marker watched by ``stop_when_requested``."""
-    path = marker.replace("file:", "")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        fh.write("stop\n")
+def request_stop(spark: SparkSession, marker: str) -> None:
+    """Create the stop marker watched by ``stop_when_requested``, on the storage that its path names."""
+    files, located = storage(spark, marker)
+    files.create(located).close()

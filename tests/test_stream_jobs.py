@@ -80,6 +80,37 @@ def test_tumbling_watermark_counts_every_message_once_when_in_order(spark):
     assert out.groupBy("window_start", "category").count().where("count > 1").count() == 0
 
 
+def test_rows_behind_the_watermark_are_dropped(spark):
+    from spendlens.session import job_folder
+
+    # Made-up messages, a file for each batch: the fourth holds one late row for a closed window and one for an open one.
+    folder = f"{job_folder(spark, 'late-messages')}/topic"
+    arrivals = [["10:00:01", "10:00:02"], ["10:01:00"], ["10:01:01"], ["10:00:03", "10:00:56"], ["10:05:00"], ["10:06:00"]]
+    offset = 0
+    for second, times in enumerate(arrivals):
+        rows = [(0, offset + k, f'{{"cc_num":"1","trans_num":"t{offset + k}","trans_time":"2026-01-05 {t}","category":"food","amt":"1.5"}}')
+                for k, t in enumerate(times)]
+        offset += len(times)
+        made = spark.createDataFrame(rows, "partition int, offset long, value string")
+        made.withColumn("timestamp", F.timestamp_seconds(F.lit(second))).coalesce(1).write.mode("append").parquet(folder)
+    counts = {r["window_start"].strftime("%H:%M:%S"): r["txn_count"] for r in jobs.stream_tumbling_watermark(spark, folder, per_batch=1).collect()}
+    assert counts["10:00:00"] == 2 and counts["10:00:55"] == 1 and counts["10:01:00"] == 2
+
+
+def test_watched_files_keep_every_value(spark):
+    from spendlens.session import job_folder
+    from spendlens.sources.replay import publish_files
+    from spendlens.sources.tables import CARD_TXNS_SCHEMA
+
+    # Made-up merchants with everything that delimited text could change.
+    odd = ["", " a ", "a,b", 'a"b"', '"', "a\nb", "a\r\nb", "\\N", "\\n", "\\\\n\\", None, "#x", "\t", '\\"']
+    rows = spark.createDataFrame([(str(k), m) for k, m in enumerate(odd)], "trans_num string, merchant string")
+    full = rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CARD_TXNS_SCHEMA))
+    folder = publish_files(full, f"{job_folder(spark, 'odd-merchants')}/files", files=2, fmt="csv")
+    got = {int(r["transaction_id"]): r["merchant"] for r in jobs.stream_file_append(spark, folder).collect()}
+    assert [got[k] for k in range(len(odd))] == odd
+
+
 def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
     from spendlens.streaming.runner import append_changes, compact_changes, latest_rows
 
