@@ -161,3 +161,22 @@ def distance_outliers(tx: DataFrame, holders: DataFrame, factor: float = 3.0) ->
     medians = placed.join(middle, ["cc_num", seq.POS]).groupBy("cc_num").agg(F.avg("distance").alias("median_distance"))
     return placed.join(medians, "cc_num").where(F.col("distance") > factor * F.col("median_distance")).select(
         "cc_num", "trans_num", "distance", "median_distance", "is_fraud")
+
+
+def history_before(alerts: DataFrame, history: DataFrame, most: int = 5) -> DataFrame:
+    """For every alert (partition, offset, cc_num, alert_amt, at), the card's ``most`` latest transactions before it.
+
+    All rows get a place in one order by card and time, so an alert knows the numbers of the transactions it needs
+    and joins just these: a card with very many transactions is neither gathered nor paired with all its alerts.
+    """
+    known = history.where(F.col("cc_num").isNotNull()).select(
+        "cc_num", F.col("unix_time").alias("at"), F.lit(1).alias("stored"), "trans_num", F.struct("trans_num", "unix_time", "merchant", "amt", "is_fraud").alias("row"))
+    asked = alerts.where("cc_num is not null and at is not null").withColumn("stored", F.lit(0))
+    # Of transactions at the same time the one with the smaller number counts as later; alerts precede all of their time.
+    order = [F.col("cc_num"), F.col("at"), F.col("stored"), F.col("trans_num").desc(), F.col("partition"), F.col("offset")]
+    placed = seq.cumulative_sums(known.unionByName(asked, allowMissingColumns=True), order, ["stored"])
+    numbered = placed.where("stored = 1").select("cc_num", F.col("cum_stored").alias("number"), "row")
+    wanted = placed.where("stored = 0").select(
+        "partition", "offset", "cc_num", "alert_amt", "cum_stored", F.explode(F.sequence(F.lit(1), F.lit(most))).alias("position"))
+    return wanted.withColumn("number", F.col("cum_stored") - F.col("position") + 1).join(numbered, ["cc_num", "number"]).select(
+        "partition", "offset", "position", "cc_num", "alert_amt", "row.*")

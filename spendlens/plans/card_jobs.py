@@ -9,7 +9,7 @@ from spendlens.functions.messages import (MESSAGE_SCHEMA, decode_messages, encod
                                           is_json_object)
 from spendlens.operators import cards, evaluation
 from spendlens.session import cut_lineage, job_folder
-from spendlens.sources.sinks import read_keyed, upsert_keyed, write_text_lines
+from spendlens.sources.sinks import read_keyed, upsert_keyed, write_lookup, write_text_lines
 from spendlens.sources.tables import read_table
 
 # Card categories and their fixed codes (position in this list), used where
@@ -291,3 +291,16 @@ def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
 def merchant_distance_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Card transactions much farther from home than the card's own median distance."""
     return cards.distance_outliers(_txns(spark, root), _holders(spark, root))
+
+
+def card_alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """For every card message above the alert limit, the card's five latest transactions before it.
+
+    The history is stored by card, so that an analyst can ask for one card as well (``look_up``).
+    """
+    table = f"{job_folder(spark, 'card_alert_history')}/history"
+    history = _txns(spark, root).dropDuplicates(["trans_num"]).select("cc_num", "unix_time", "trans_num", "merchant", "amt", "is_fraud")
+    write_lookup(history, table, "cc_num", ["unix_time", "trans_num"])
+    alerts = decode_messages(_messages(spark, root)).where(F.col("amt") > RULE_LIMIT).select(
+        "partition", "offset", "cc_num", F.col("amt").alias("alert_amt"), F.unix_timestamp("trans_time").alias("at"))
+    return cards.history_before(alerts, read_keyed(spark, table))

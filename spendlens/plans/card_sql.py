@@ -208,3 +208,13 @@ WITH d AS (
 SELECT d.cc_num, trans_num, distance, median_distance, is_fraud
 FROM d JOIN m ON d.cc_num = m.cc_num WHERE distance > 3 * median_distance
 """
+
+CARD_ALERT_HISTORY_SQL = f"""
+SELECT m.partition, m."offset", CAST(row_number() OVER latest AS INT) AS position, m.cc_num, m.amt AS alert_amt,
+       t.trans_num, t.unix_time, t.merchant, t.amt, t.is_fraud
+FROM ({MESSAGE_DECODE_SQL}) m JOIN (SELECT DISTINCT ON (trans_num) * FROM card_txns) t
+  ON m.cc_num = t.cc_num AND t.unix_time < epoch(m.trans_time)
+WHERE m.amt > 300
+WINDOW latest AS (PARTITION BY m.partition, m."offset" ORDER BY t.unix_time DESC, t.trans_num)
+QUALIFY position <= 5
+"""

@@ -113,3 +113,23 @@ def upsert_keyed(df: DataFrame, target: str, keys: Sequence[str], mode: str = "a
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     """Current content of a keyed table, without the layout columns."""
     return spark.read.parquet(target).drop(BUCKET, PERIOD)
+
+
+LOOKUP_BUCKETS = 64
+
+
+def write_lookup(df: DataFrame, target: str, key: str, order: Sequence[str] = (), buckets: int = LOOKUP_BUCKETS) -> None:
+    """A table in which ``look_up`` finds the rows of one key (a text) by reading a small part.
+
+    Rows lie in buckets by the key's hash, sorted, with Parquet's Bloom filters on the key.  Several tasks write a
+    bucket that one frequent key fills.
+    """
+    placed = df.withColumn(BUCKET, key_bucket([key], buckets)).hint("rebalance", BUCKET)
+    (placed.sortWithinPartitions(BUCKET, key, *order).write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+     .partitionBy(BUCKET).parquet(target))
+
+
+def look_up(spark: SparkSession, target: str, key: str, value: str, buckets: int = LOOKUP_BUCKETS) -> DataFrame:
+    """The rows of one key in a table that ``write_lookup`` wrote with as many buckets."""
+    bucket = F.pmod(F.xxhash64(F.lit(value)), F.lit(buckets)).cast("int")
+    return spark.read.parquet(target).where((F.col(BUCKET) == bucket) & (F.col(key) == value)).drop(BUCKET)

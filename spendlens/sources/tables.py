@@ -101,6 +101,14 @@ WINE_SAMPLES_SCHEMA = T.StructType(
         "alcohol", "malic_acid", "ash", "alcalinity_of_ash", "magnesium", "total_phenols", "flavanoids",
         "nonflavanoid_phenols", "proanthocyanins", "color_intensity", "hue", "od280_od315", "proline")])
 
+_TEXT, _WHOLE, _LONG, _DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
+HOUSE_SALES_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("id", _LONG), ("date", _TEXT), ("price", _DOUBLE), ("bedrooms", _WHOLE), ("bathrooms", _DOUBLE),
+    ("sqft_living", _WHOLE), ("sqft_lot", _LONG), ("floors", _DOUBLE), ("waterfront", _WHOLE), ("view", _WHOLE),
+    ("condition", _WHOLE), ("grade", _WHOLE), ("sqft_above", _WHOLE), ("sqft_basement", _WHOLE), ("yr_built", _WHOLE),
+    ("yr_renovated", _WHOLE), ("zipcode", _TEXT), ("lat", _DOUBLE), ("long", _DOUBLE), ("sqft_living15", _WHOLE),
+    ("sqft_lot15", _LONG))])
+
 DECLARED = {
     "ledger": LEDGER_SCHEMA,
     "txn_log": TXN_LOG_SCHEMA,

@@ -30,6 +30,7 @@ CASES = [
     (jobs.message_quarantine, sql.QUARANTINE_SQL),
     (jobs.compromised_merchants, sql.COMPROMISED_MERCHANTS_SQL),
     (jobs.merchant_distance_outliers, sql.MERCHANT_DISTANCE_OUTLIERS_SQL),
+    (jobs.card_alert_history, sql.CARD_ALERT_HISTORY_SQL),
 ]
 
 
@@ -141,3 +142,16 @@ def test_exposure_ends_exactly_thirty_days_before_the_fraud(spark):
     tx = spark.createDataFrame(rows + rows[:3], "cc_num string, merchant string, unix_time long, is_fraud double")
     found = {r["merchant"]: (r["card_count"], r["exposed_count"], r["exposed_share"]) for r in exposed_cards(tx).collect()}
     assert found == {"m-a": (2, 1, 0.5), "m-b": (1, 0, 0.0), "m-c": (1, 0, 0.0), "m-d": (1, 1, 1.0), "m-e": (1, 0, 0.0), "elsewhere": (5, 0, 0.0)}
+
+
+def test_one_cards_rows_come_from_one_bucket(spark, scratch):
+    from spendlens.sources.sinks import look_up, write_lookup
+
+    tx = spark.read.parquet(f"{data_dir()}/sf0.01/card_txns.parquet")
+    write_lookup(tx, f"{scratch}/by-card", "cc_num", ["unix_time"])
+    card = tx.where("cc_num is not null").first()["cc_num"]
+    found = look_up(spark, f"{scratch}/by-card", "cc_num", card)
+    assert found.exceptAll(tx.where(F.col("cc_num") == card)).count() == 0 < found.count() == tx.where(F.col("cc_num") == card).count()
+    assert len({f.split("_bucket=")[1].split("/")[0] for f in found.select("_metadata.file_path").distinct().toPandas()["file_path"]}) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
