@@ -1,7 +1,7 @@
-"""Personal data in texts, found by labelers that vote, all in DataFrame functions.
+"""Personal data and secrets in texts, found by labelers that vote, all in DataFrame functions.
 
 Strict patterns give certain spans; looser patterns give further candidates.
-Three labelers vote on every candidate: the strict pattern, a gazetteer of
+Three labelers vote on every candidate: whether it is well formed, a gazetteer of
 known prefixes and endings, and cue words before the span.  Nobody has labelled
 the candidates, so expectation-maximisation estimates how reliable each labeler
 is from how they agree, and a logistic span classifier is trained on the
@@ -21,7 +21,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "national_id")
+KINDS = ("email", "ip", "card", "phone", "national_id", "secret")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 ACCEPTED = 0.5
 EM_ROUNDS = 50
@@ -35,6 +35,7 @@ class Finder:
     pattern: str
     strict: bool
     known: str  # what the gazetteer recognises in the matched text
+    form: str = "."  # what a well-formed match looks like; strict patterns match nothing else
 
 
 FINDERS = (
@@ -57,24 +58,33 @@ FINDERS = (
     Finder(
         "phone", r"(?<![0-9+().-])(?<!\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])", False,
         r"^\(?[2-9]",
+        r"^(?:\([0-9]{3}\) ?[2-9][0-9]{2}-|[0-9]{3}([ .-])[2-9][0-9]{2}\1)",
     ),
     Finder(
         "email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++", False,
         r"(com|org|net|edu|gov|info|de|fr|es|it|uk|eu|us|ca|ch|at)$",
     ),
-    Finder("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", False, r"^(?!000|666|9)[0-9]{3}-(?!00)"),
+    Finder("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", False, r"^(?!000|666|9)[0-9]{3}-(?!00)", r"-(?!0000)[0-9]{4}$"),
+    # Keys and tokens: long runs without spaces; well formed if hexadecimal, or with capitals, small letters and digits.
+    Finder(
+        "secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", False, r"^(AKIA|gh[opsu]_|sk[_-]|xox[abp]-|eyJ)",
+        r"^(?:[0-9a-f]{32,128}|(?=[^A-Z]*+[A-Z])(?=[^a-z]*+[a-z]).{24,128})$",
+    ),
 )
-CUES = r"(?i)(mail|contact|write to|phone|tel|call|fax|mobile|card|visa|account|address|\bip\b|host|from|login|ssn|security)\W{0,3}(\w+\W+){0,2}$"
-SPAN = "struct<start:int,kind:int,end:int,strict:boolean,known:boolean,cue:boolean>"
+CUES = (r"(?i)(mail|contact|write to|phone|tel|call|fax|mobile|card|visa|account|address|\bip\b|host|from|login|ssn|security"
+        r"|token|secret|password|\bkey|bearer)\W{0,4}(\w+\W+){0,2}$")
+SPAN = "struct<start:int,kind:int,end:int,strict:boolean,form:boolean,known:boolean,cue:boolean>"
 
 
 def is_valid(kind: str, found: Column) -> Column:
-    """Whether a match of a kind's pattern can be such a thing: octets in range, enough digits, a right check digit."""
+    """Whether a match of a kind's pattern can be such a thing: octets in range, enough digits, a right check digit, letters among digits."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     if kind == "ip":
         return found.rlike(rf"^{OCTET}([.]{OCTET}){{3}}$")
     if kind == "card":
         return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
+    if kind == "secret":
+        return found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
@@ -92,7 +102,7 @@ def spans_of(text: Column, finder: Finder) -> Column:
         end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(finder.kind)).alias("kind"), end.alias("end"),
-            F.lit(finder.strict).alias("strict"), piece["found"].rlike(finder.known).alias("known"),
+            F.lit(finder.strict).alias("strict"), piece["found"].rlike(finder.form).alias("form"), piece["found"].rlike(finder.known).alias("known"),
             F.right(piece["gap"], F.lit(40)).rlike(CUES).alias("cue"),
         )
         more = F.concat(so_far["spans"], F.array(span))
@@ -112,62 +122,63 @@ def candidates(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_
     return found.select(*keep, F.sort_array(F.concat("__strict", apart)).alias("spans"))
 
 
-def estimate_reliability(patterns: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...], float]:
-    """Probability that a span is personal data, for each pattern of votes, by expectation-maximisation.
+Votes = tuple[bool, ...]
+
+
+def estimate_beliefs(patterns: dict[Votes, int], certain: dict[Votes, int]) -> dict[Votes, float]:
+    """Probability that a span of one kind is what it seems, for each pattern of votes, by expectation-maximisation.
 
+    `patterns` counts the spans to decide on, `certain` those of strict patterns, which are right in any case.
     Labelers are taken to err independently; they start out trusted more than chance.
     """
-    labelers = range(len(next(iter(patterns), ())))
-    prior, hit, slip = 0.5, [0.8] * len(labelers), [0.2] * len(labelers)
-    belief: dict[tuple[bool, ...], float] = {}
+    prior, hit, slip = 0.5, [0.8] * 3, [0.2] * 3
+    belief: dict[Votes, float] = {}
     for _ in range(EM_ROUNDS):
         for votes in patterns:
-            yes = prior * math.prod(hit[k] if votes[k] else 1 - hit[k] for k in labelers)
-            no = (1 - prior) * math.prod(slip[k] if votes[k] else 1 - slip[k] for k in labelers)
+            yes = prior * math.prod(h if v else 1 - h for h, v in zip(hit, votes, strict=True))
+            no = (1 - prior) * math.prod(s if v else 1 - s for s, v in zip(slip, votes, strict=True))
             belief[votes] = yes / (yes + no)
-        positive = sum(n * belief[v] for v, n in patterns.items())
-        negative = sum(patterns.values()) - positive
+        right = [(v, n * belief[v]) for v, n in patterns.items()]
+        wrong = [(v, n * (1 - belief[v])) for v, n in patterns.items()]
+        positive, negative = (sum(n for _, n in part) for part in (right, wrong))
         prior = (positive + 1) / (positive + negative + 2)
-        for k in labelers:
-            hit[k] = (sum(n * belief[v] for v, n in patterns.items() if v[k]) + 4) / (positive + 5)
-            slip[k] = (sum(n * (1 - belief[v]) for v, n in patterns.items() if v[k]) + 1) / (negative + 5)
+        sure = sum(certain.values())
+        for k in range(3):
+            hit[k] = (sum(n for v, n in [*right, *certain.items()] if v[k]) + 4) / (positive + sure + 5)
+            slip[k] = (sum(n for v, n in wrong if v[k]) + 1) / (negative + 5)
     return belief
 
 
-def train_span_classifier(counts: dict[tuple[int, tuple[bool, ...]], int]) -> dict[tuple[int, tuple[bool, ...]], float]:
-    """Scores of every (kind, votes), from a logistic model trained on the estimated probabilities.
+def train_span_classifier(counts: dict[tuple[int, bool, Votes], int]) -> dict[tuple[int, Votes], float]:
+    """Scores of every (kind, votes), from logistic models by kind, trained on the estimated probabilities.
 
-    `counts` has one entry per kind and pattern of votes, so training needs no more memory for more text.
+    `counts` has one entry per kind, strictness and pattern of votes, so training needs no more memory for more text.
     """
-    patterns: dict[tuple[bool, ...], int] = {}
-    for (_, votes), n in counts.items():
-        patterns[votes] = patterns.get(votes, 0) + n
-    belief = estimate_reliability(patterns)
-    total = sum(counts.values()) or 1
-    row = lambda kind, votes: [1.0, *(float(v) for v in votes), *(float(kind == k) for k in range(len(KINDS)))]
-    weights = [0.0] * len(row(0, (False,) * 3))
-    chance = lambda x: 1 / (1 + math.exp(-max(-30.0, min(30.0, sum(w * v for w, v in zip(weights, x, strict=True))))))
-    for _ in range(500):
-        slope = [-0.001 * w for w in weights]
-        for (kind, votes), n in counts.items():
-            x = row(kind, votes)
-            error = (belief[votes] - chance(x)) * n / total
-            slope = [s + error * v for s, v in zip(slope, x, strict=True)]
-        weights = [w + 2.0 * s for w, s in zip(weights, slope, strict=True)]
-    return {(k, v): chance(row(k, v)) for k in range(len(KINDS)) for v in product((False, True), repeat=3)}
-
-
-def learn_span_scores(found: DataFrame) -> dict[tuple[int, tuple[bool, ...]], float]:
+    scores = {}
+    for kind in range(len(KINDS)):
+        loose, certain = ({v: n for (k, strict, v), n in counts.items() if k == kind and strict == s} for s in (False, True))
+        belief = estimate_beliefs(loose, certain)
+        rows = [((1, *v), n, belief[v]) for v, n in loose.items()] + [((1, *v), n, 1.0) for v, n in certain.items()]
+        total, weights = sum(n for _, n, _ in rows), [0.0] * 4
+        chance = lambda x: 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, x, strict=True))))
+        for _ in range(500):
+            errors = [(x, (wanted - chance(x)) * n / total) for x, n, wanted in rows]
+            weights = [w + 2.0 * (sum(e * x[k] for x, e in errors) - 0.001 * w) for k, w in enumerate(weights)]
+        scores |= {(kind, v): chance((1, *v)) for v in product((False, True), repeat=3)}
+    return scores
+
+
+def learn_span_scores(found: DataFrame) -> dict[tuple[int, Votes], float]:
     """Train on the candidates of all texts; only one count per kind and pattern of votes reaches the driver."""
-    spans = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.strict", "s.known", "s.cue").count()
+    spans = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.strict", "s.form", "s.known", "s.cue").count()
     rows: list[Row] = spans.collect()
-    return train_span_classifier({(r["kind"], (r["strict"], r["known"], r["cue"])): r["count"] for r in rows})
+    return train_span_classifier({(r["kind"], r["strict"], (r["form"], r["known"], r["cue"])): r["count"] for r in rows})
 
 
-def accepted_spans(found: DataFrame, scores: dict[tuple[int, tuple[bool, ...]], float]) -> DataFrame:
+def accepted_spans(found: DataFrame, scores: dict[tuple[int, Votes], float]) -> DataFrame:
     """The candidates that count: all strict ones, and loose ones that the classifier accepts."""
-    good = [k * 4 + 2 * v[1] + v[2] for (k, v), p in scores.items() if p >= ACCEPTED and not v[0]]
-    code = lambda x: x["kind"] * 4 + x["known"].cast("int") * 2 + x["cue"].cast("int")
+    good = [k * 8 + 4 * v[0] + 2 * v[1] + v[2] for (k, v), p in scores.items() if p >= ACCEPTED]
+    code = lambda x: x["kind"] * 8 + x["form"].cast("int") * 4 + x["known"].cast("int") * 2 + x["cue"].cast("int")
     return found.withColumn("spans", F.filter("spans", lambda x: x["strict"] | (code(x).isin(good) if good else F.lit(False))))
 
 

@@ -36,7 +36,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document's counts of personal data by kind, with the spans of the strict patterns and all spans."""
-    found = personal_data.candidates(read_documents(spark, root))
+    # Stored, as the classifier learns from all candidates before it judges them.
+    found = stored(personal_data.candidates(read_documents(spark, root)), "personal-data")
     found = personal_data.accepted_spans(found, personal_data.learn_span_scores(found))
     strict = F.filter("spans", lambda x: x["strict"])
     counts = [

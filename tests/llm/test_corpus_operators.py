@@ -223,6 +223,19 @@ def test_personal_data_spans(spark, odd, nothing):
     assert personal_data.candidates(nothing).count() == 0 and personal_data.learn_span_scores(personal_data.candidates(nothing))
 
 
+def test_votes_decide_on_spans_that_no_strict_pattern_finds(spark):
+    # Made-up secrets, numbers and long names; the strict finds around them show the labelers' worth.
+    secret, name = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "section_12_of_the_long_manual_part"
+    certain = [f"{cue} {what} end" for cue in ("mail", "so") for what in ("a@b.com", "x.y@c.zz", "8.8.8.8", "+1 555 010 9999")] * 5
+    texts = [f'token = "{secret}"', f"see {name} there", "call (555) 210-9999 now", "rows 155-010 9999 of", *certain, *(f"see {name}{k}" for k in range(9))]
+    found = personal_data.candidates(table(spark, texts))
+    assert found.where("doc_id < 4 and size(spans) = 1").count() == 4
+    kept = personal_data.accepted_spans(found, personal_data.learn_span_scores(found)).withColumn("s", personal_data.joined(F.col("spans")))
+    spans = {r["doc_id"]: r["s"] for r in kept.collect()}
+    assert [spans[k] for k in range(4)] == [f"secret:9:{9 + len(secret)}", "", "phone:5:19", ""]
+    assert all(spans[k] for k in range(4, 4 + len(certain))) and not any(spans[k] for k in range(4 + len(certain), len(texts)))
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     events = spark.createDataFrame(
         [("spam", "bad.example", "2025-01-01", "add"), ("spam", "bad.example", "2025-02-01", "remove"), ("spam", "bad.example", "2025-03-01", "add"),
