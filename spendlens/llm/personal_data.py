@@ -68,7 +68,7 @@ FINDERS = (
     # Keys and tokens: long runs without spaces; well formed if hexadecimal, or with capitals, small letters and digits.
     Finder(
         "secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", False, r"^(AKIA|gh[opsu]_|sk[_-]|xox[abp]-|eyJ)",
-        r"^(?:[0-9a-f]{32,128}|(?=[^A-Z]*+[A-Z])(?=[^a-z]*+[a-z]).{24,128})$",
+        r"^(?:[0-9a-fA-F]{32,128}|(?=[^A-Z]*+[A-Z])(?=[^a-z]*+[a-z]).{24,128})$",
     ),
 )
 CUES = (r"(?i)(mail|contact|write to|phone|tel|call|fax|mobile|card|visa|account|address|\bip\b|host|from|login|ssn|security"
