@@ -40,10 +40,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = stored(personal_data.candidates(read_documents(spark, root)), "personal-data")
     found = personal_data.accepted_spans(found, personal_data.learn_span_scores(found))
     strict = F.filter("spans", lambda x: x["strict"])
-    counts = [
-        F.size(F.filter("strict", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS[:4])
-    ]
+    of_kind = lambda k: lambda x: x["kind"] == k  # a second parameter would get the position in the array
+    counts = [F.size(F.filter("strict", of_kind(k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS[:4])]
     return found.withColumn("strict", strict).select(
         "doc_id", *counts, F.sha2(personal_data.joined(F.col("strict")), 256).alias("base_sha256"),
         personal_data.joined(F.col("spans")).alias("spans"),

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm import (backoff_model, bpe, decontamination, language, near_duplicates, personal_data, repeated_lines,
+from spendlens.llm import (backoff_model, bpe, decontamination, language, near_duplicates, personal_data, queries, repeated_lines,
                            toxicity, url_lists, vector_search)
 
 WORDS = [a + b + c for a in "bdfglmnprst" for b in "aeiou" for c in "lmnrst"]
@@ -223,6 +223,14 @@ def test_personal_data_spans(spark, odd, nothing):
     assert personal_data.candidates(nothing).count() == 0 and personal_data.learn_span_scores(personal_data.candidates(nothing))
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers, in another order than the kinds are listed in.
+    texts = ["call +1 555 010 9999 or +1 555 010 8888, card 4111 1111 1111 1111", "8.8.8.8 and a@b.com and 9.9.9.9 and 1.1.1.1", None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.document_personal_data(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows} == {0: (0, 0, 1, 2), 1: (1, 3, 0, 0), 2: (0, 0, 0, 0)}
+
+
 def test_votes_decide_on_spans_that_no_strict_pattern_finds(spark):
     # Made-up secrets, numbers and long names; the strict finds around them show the labelers' worth.
     secret, name = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "section_12_of_the_long_manual_part"
