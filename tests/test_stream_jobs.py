@@ -111,6 +111,15 @@ def test_watched_files_keep_every_value(spark):
     assert [got[k] for k in range(len(odd))] == odd
 
 
+def test_larger_tables_are_published_in_more_files(spark, scratch, monkeypatch):
+    from spendlens.sources import replay
+
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 100)
+    folder = replay.publish_files(spark.range(1000), f"{scratch}/many-files", files=2, order=["id"])
+    sizes = [r["count"] for r in spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) >= 8 and max(sizes) < 250
+
+
 def test_change_log_compaction_keeps_the_latest_rows(spark, scratch):
     from spendlens.streaming.runner import append_changes, compact_changes, latest_rows
 
