@@ -40,13 +40,28 @@ def tfidf_exact(docs: DataFrame) -> DataFrame:
         "doc_id", "term", "tf", "df", (F.col("tf") * F.log(F.col("_n") / (F.col("df") + 1))).alias("tfidf"))
 
 
+def document_terms(docs: DataFrame) -> DataFrame:
+    """(doc_id, terms) with all terms of a document in one row; rows with the same id are one document."""
+    texts = docs.select("doc_id", "text").repartition("doc_id").groupBy("doc_id").agg(F.collect_list("text").alias("_texts"))
+    return texts.select("doc_id", F.flatten(F.transform("_texts", terms)).alias("terms"))
+
+
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """(term, df): in how many documents each term occurs.
+
+    Each document names its own terms once, so only the vocabulary is grouped.
+    """
+    return (document_terms(docs).select(F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+
+
 def vocabulary_index(docs: DataFrame) -> DataFrame:
     """Dense 0-based term ids in code-point order, with document frequencies.
 
     The ids come from range-partitioned segments with per-segment offsets,
     not from one window over the whole vocabulary.
     """
-    df = term_frequencies(docs).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    df = document_frequencies(docs).withColumnRenamed("df", "doc_freq")
     indexed = seq.with_global_position(df, [F.col("term").asc()])
     return indexed.select("term", F.col(seq.POS).alias("term_id"), "doc_freq")
 
