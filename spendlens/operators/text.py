@@ -46,6 +46,16 @@ def document_terms(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.flatten(F.transform("_texts", terms)).alias("terms"))
 
 
+def item_counts(docs: DataFrame, items: Column, name: str) -> DataFrame:
+    """(doc_id, item, tf) for every different item of rows of a document each, counted as runs of the sorted items."""
+    rows = docs.select("doc_id", F.sort_array(items).alias("_all"))
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("_all"), F.lit(1))), lambda i: (i <= F.size("_all")) & (
+        (i == 1) | (F.get("_all", i - 1) != F.get("_all", i - 2))))
+    runs = F.transform("_starts", lambda s, i: F.struct(
+        F.get("_all", s - 1).alias(name), (F.coalesce(F.get("_starts", i + 1), F.size("_all") + 1) - s).cast("long").alias("tf")))
+    return rows.select("doc_id", "_all", starts.alias("_starts")).select("doc_id", F.inline(runs))
+
+
 def document_frequencies(docs: DataFrame) -> DataFrame:
     """(term, df): in how many documents each term occurs.
 
@@ -96,13 +106,16 @@ def token_counts_by_key(df: DataFrame, key: str, text: str, sep: str = " ") -> D
 
 
 def tfidf_hashed(docs: DataFrame, num_features: int = 100000) -> DataFrame:
-    """Per document, sorted (index, value) entries of hashed TF times ln((N + 1) / (df + 1))."""
+    """Per document, sorted (index, value) entries of hashed TF times ln((N + 1) / (df + 1)).
+
+    Each document counts its own buckets; there are at most ``num_features``
+    document frequencies, so every task gets them all.
+    """
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    buckets = docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.explode(terms("text")).alias("term")).select(
-        "doc_id", F.pmod(F.hash("term"), F.lit(num_features)).alias("index"))
-    tf = buckets.groupBy("doc_id", "index").agg(F.count(F.lit(1)).alias("tf"))
+    buckets = F.transform("terms", lambda w: F.pmod(F.hash(w), F.lit(num_features)))
+    tf = item_counts(document_terms(docs), buckets, "index")
     df = tf.groupBy("index").agg(F.count(F.lit(1)).alias("df"))
-    weighted = tf.join(df, "index").crossJoin(F.broadcast(n_docs)).select(
+    weighted = tf.join(F.broadcast(df), "index").crossJoin(F.broadcast(n_docs)).select(
         "doc_id", "index", (F.col("tf") * F.log((F.col("_n") + 1) / (F.col("df") + 1))).alias("value"))
     entries = weighted.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("index", "value"))).alias("entries"))
     return docs.select("doc_id").join(entries, "doc_id", "left").select(
