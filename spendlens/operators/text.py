@@ -20,22 +20,16 @@ def space_words(text: Column | str) -> Column:
     return F.filter(F.split(t, " ", -1), lambda w: w != "")
 
 
-def term_frequencies(docs: DataFrame) -> DataFrame:
-    """(doc_id, term, tf) for every term occurring in a document."""
-    return (docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.explode(terms("text")).alias("term"))
-            .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-
-
 def tfidf_exact(docs: DataFrame) -> DataFrame:
     """tf * ln(N / (1 + df)) per (document, term); N counts every document row.
 
-    Document frequencies come from the per-document counts (partially
-    aggregated), and are joined back on the term; adaptive execution splits
-    the join for very common terms.
+    Each document counts its own terms, and only the vocabulary is grouped.
+    Its frequencies are hashed for the join, so the documents' terms are dealt
+    out once and never sorted; adaptive execution splits very common terms.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    tf = term_frequencies(docs)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    tf = item_counts(document_terms(docs), F.col("terms"), "term")
+    df = document_frequencies(docs).hint("shuffle_hash")
     return tf.join(df, "term").crossJoin(F.broadcast(n_docs)).select(
         "doc_id", "term", "tf", "df", (F.col("tf") * F.log(F.col("_n") / (F.col("df") + 1))).alias("tfidf"))
 

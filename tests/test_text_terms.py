@@ -24,3 +24,13 @@ def test_hashed_weights_join_a_small_table_of_frequencies(spark):
     assert {k: [round(v, 9) for v in vs] for k, vs in found.items()} == {
         1: [round(v, 9) for v in sorted([3 * once, once, twice])], 2: [], 3: [round(2 * twice, 9)], 4: []}
     assert "ResolvedHint" in hashed._jdf.queryExecution().analyzed().toString()
+
+
+def test_exact_weights_neither_group_nor_sort_the_terms_of_documents(spark):
+    found = text.tfidf_exact(spark.createDataFrame(ROWS, DDL))
+    rows = sorted((r["doc_id"], r["term"], r["tf"], r["df"], round(r["tfidf"], 9)) for r in found.collect())
+    once, twice = math.log(5 / 2), math.log(5 / 3)
+    assert rows == [(1, "a", 3, 1, round(3 * once, 9)), (1, "b", 1, 1, round(once, 9)), (1, "c", 1, 2, round(twice, 9)), (3, "c", 2, 2, round(2 * twice, 9))]
+    plan = found._jdf.queryExecution()
+    assert not re.search(r"Aggregate \[doc_id#\w+, term", plan.optimizedPlan().toString())
+    assert "SortMergeJoin" not in plan.sparkPlan().toString()
