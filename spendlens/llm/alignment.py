@@ -208,7 +208,7 @@ def align_documents(df: DataFrame, tokenizer_json: str, model: bytes, key: str =
     """
     aligner = aligner_for(tokenizer_json, model)
     size_a, size_b = aligner.size_a, aligner.size_b
-    chunks = stored(aligned_chunks(df, tokenizer_json, model, key, text), "aligned-chunks")
+    chunks = stored(aligned_chunks(df, tokenizer_json, model, key, text), "aligned-chunks", large_rows=True)
     same = same_counts(chunks, size_a)
     groups = (chunks.agg(F.coalesce(F.sum(F.size("pairs")), F.lit(0))).first()[0]) // GROUP_PAIRS + 1
     counts = stored(pair_counts(chunks, groups, size_b), "pair-counts")
