@@ -454,7 +454,7 @@ def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole
     """
     if order < 2:
         raise ValueError("a backoff model needs n-grams of two words at least")
-    blocks = stored(token_blocks(df, learn, key, text), "token-blocks")
+    blocks = stored(token_blocks(df, learn, key, text), "token-blocks", large_rows=True)
     groups = blocks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0] // GROUP_TOKENS + 1
     # One size after the other, so that their shuffle files never add up.
     sizes = [stored(corpus_counts(asked_counts(blocks, size, groups)), "corpus-counts") for size in range(1, order + 1)]
@@ -462,8 +462,8 @@ def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole
     rates = learn_rates(counts, order)
     answers = counts.where("block >= 0").select("size", "part", "block", "small", "large", "first", "elsewhere")
     results = stored(block_results(blocks, answers, rates, order, groups, whole), "block-results")
-    contexts = stored(context_weights(results), "contexts")
-    ngrams = stored(learned_ngrams(blocks, answers, order, groups), "ngrams") if whole else None
+    contexts = stored(context_weights(results), "contexts", large_rows=True)
+    ngrams = stored(learned_ngrams(blocks, answers, order, groups), "ngrams", large_rows=True) if whole else None
     return results, BackoffModel(order, groups, rates, ngrams, contexts)
 
 
@@ -474,7 +474,7 @@ def learn_model(df: DataFrame, text: str = "text", order: int = ORDER) -> Backof
 
 def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score texts under a model learned before; the columns are those of `score_texts`."""
-    blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks")
+    blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks", large_rows=True)
     asked = reduce(DataFrame.unionByName, [asked_counts(blocks, size, model.groups) for size in range(1, model.order + 1)])
     counts = stored(known_counts(asked, model.ngrams), "known-counts")
     return scored(stored(block_results(blocks, counts, model.rates, model.order, model.groups, False), "block-results"), model, key)
