@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ from spendlens.llm.text import stored
 CHUNK_BYTES = 4_000_000
 # About as many pairs are counted in one group.
 GROUP_PAIRS = 4_000_000
+# A space with other white space beside it belongs to a longer run, which can be one token.
+WORD_BREAK = re.compile(r" (?=\S)(?<=\S )")
 
 
 class Aligner:
@@ -52,21 +56,31 @@ class Aligner:
         by_bytes = {self.bytes_b[i]: i for i in sorted(range(self.size_b), key=lambda i: not single[i])}
         blob, starts = self.codec.blob.tobytes(), self.codec.offsets.tolist()
         self.same = np.array([by_bytes.get(blob[s : s + n], -1) if n else -1 for s, n in zip(starts, self.codec.lengths.tolist())], np.int64)
+        # Where no piece goes on with a space, no token of B reaches beyond its word.
+        self.by_words = not any(re.search("[^▁]▁", n) for n in names)
         # An id as text with the character that follows it: a comma, or what ends its side of a group.
         self.text_a = np.array([f"{i}{end}" for i in range(self.size_a) for end in ",|"], object)
         self.text_b = np.array([f"{i}{end}" for i in range(self.size_b) for end in ",;"], object)
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of both tokenizers, or nothing where either one's tokens don't have the text's own bytes."""
-        if not text:
-            return None
-        spaced = " " + text
-        a = np.fromstring(self.codec.encode_joined(spaced), np.int64, sep=",")
-        b = self.pieces.encode(text, num_threads=1)
-        whole = spaced.encode("utf-8", "replace")
-        if b"".join(map(self.bytes_b.__getitem__, b)) != whole or self.codec.decode_bytes(a) != whole:
-            return None
-        return a, np.array(b, np.int64)
+    def split(self, text: str) -> list[str]:
+        """Parts of a text with a single space between them, which both tokenizers treat alike wherever they stand."""
+        return WORD_BREAK.split(text) if self.by_words else [text]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for words with a space before each, and which word each id belongs to.
+
+        Words where either one's tokens don't have the word's own bytes are left out.
+        """
+        joined, b = [self.codec.encode_joined(" " + w) for w in words], self.pieces.encode(words, num_threads=1)
+        a = np.fromstring(",".join(joined), np.int64, sep=",")
+        word_a = np.repeat(np.arange(len(words)), [j.count(",") + 1 for j in joined])
+        word_b = np.repeat(np.arange(len(words)), [len(ids) for ids in b])
+        b = np.fromiter(chain.from_iterable(b), np.int64, len(word_b))
+        spelled, whole = [(" " + w).encode() for w in words], np.ones(len(words), bool)
+        for found, lengths, word in ((self.codec.decode_bytes(a), self.codec.lengths[a], word_a), (b"".join(map(self.bytes_b.__getitem__, b.tolist())), self.lengths_b[b], word_b)):
+            ends = np.cumsum(np.bincount(word, weights=lengths, minlength=len(words)).astype(np.int64)).tolist()
+            whole &= np.array([found[start:end] == own for own, start, end in zip(spelled, [0, *ends], ends)], bool)
+        return a[whole[word_a]], word_a[whole[word_a]], b[whole[word_b]], word_b[whole[word_b]]
 
     def align(self, texts: list[str | None]) -> dict[str, np.ndarray | pa.Array]:
         """Everything about some texts but the corpus counts.
@@ -74,41 +88,58 @@ class Aligner:
         n_a, n_b, n_groups, n_links and groups_sha256 have an entry for each text.  same_* list the distinct links of
         each text between tokens of the same bytes (its place, the A id, how often); odd_* list the others, where the
         pair is a place in `pairs`, the distinct pairs as A id * size of B + B id.
+
+        Each distinct word is tokenised and aligned once; texts then put theirs together.
         """
-        found = [self.encode(t) for t in texts]
-        some = np.array([k for k, f in enumerate(found) if f], np.int64)
-        out: dict[str, np.ndarray | pa.Array] = {c: np.zeros(len(texts), np.int64) for c in ("n_a", "n_b", "n_groups", "n_links")}
-        digests = np.full(len(texts), "", object)
-        a, b = (np.concatenate([np.empty(0, np.int64), *(found[k][side] for k in some)]) for side in (0, 1))
-        out["n_a"][some], out["n_b"][some] = ([len(found[k][side]) for k in some] for side in (0, 1))
-        # Both sides have the same bytes, so ends can be counted over all texts at once.
+        split = [self.split(t) if t else [] for t in texts]
+        coded = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        word, text = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), [len(s) for s in split])
+        count = len(coded.dictionary)
+        a, word_a, b, word_b = self.encode(coded.dictionary.to_pylist())
+        n_a, n_b = np.bincount(word_a, minlength=count), np.bincount(word_b, minlength=count)
+        # A text has no tokens at all where one of its words has none.
+        full = np.bincount(text[n_a[word] == 0], minlength=len(texts)) == 0
+        word, text = word[full[text]], text[full[text]]
+        # Both sides have the same bytes, so ends can be counted over all words at once.
         ends_a, ends_b = np.cumsum(self.codec.lengths[a]), np.cumsum(self.lengths_b[b])
-        text_a, text_b = (np.repeat(np.arange(len(texts)), out[c]) for c in ("n_a", "n_b"))
-        last_a, last_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
-        out["n_groups"] += np.bincount(text_a[last_a], minlength=len(texts))
+        is_end_a, is_end_b = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 0), bool)
+        is_end_a[ends_a], is_end_b[ends_b] = True, True
+        last_a, last_b = is_end_b[ends_a], is_end_a[ends_b]
         # In the written groups, a token comes after all tokens of earlier groups, B after A.
         groups_a, groups_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         parts = np.empty(len(a) + len(b), object)
         parts[np.arange(len(a)) + np.concatenate([[0], np.flatnonzero(last_b) + 1])[groups_a]] = self.text_a[2 * a + last_a]
         parts[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[groups_b]] = self.text_b[2 * b + last_b]
-        reach, pieces = np.cumsum(out["n_a"] + out["n_b"]), parts.tolist()
-        for k in some.tolist():
-            written = "".join(pieces[reach[k] - out["n_a"][k] - out["n_b"][k] : reach[k]])
-            digests[k] = hashlib.sha256(written[:-1].encode()).hexdigest()
+        reach, pieces = np.cumsum(n_a + n_b).tolist(), parts.tolist()
+        written = ["".join(pieces[start:end]) for start, end in zip([0, *reach], reach)]
+        reach, words = np.cumsum(np.bincount(text, minlength=len(texts))).tolist(), word.tolist()
+        groups = ("".join(map(written.__getitem__, words[start:end]))[:-1] for start, end in zip([0, *reach], reach))
+        digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
         # Between two neighbouring ends, of either side, lies the overlap of exactly one pair of tokens.
-        ends = np.union1d(ends_a, ends_b)
-        left, right = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        text, left, right = text_a[left], a[left], b[right]
-        out["n_links"] += np.bincount(text, minlength=len(texts))
+        ends = np.flatnonzero(is_end_a | is_end_b)
+        left, right = (np.cumsum(is_end[ends]) - is_end[ends] for is_end in (is_end_a, is_end_b))
+        linked, left, right = word_a[left], a[left], b[right]
+        each = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(word_a[last_a], minlength=count), "n_links": np.bincount(linked, minlength=count)}
+        out = {c: np.bincount(text, weights=n[word], minlength=len(texts)).astype(np.int64) for c, n in each.items()}
         same = self.same[left] == right
-        links, times = np.unique(text[same] * self.size_a + left[same], return_counts=True)
+        at, link = in_words(word, linked[same], count)
+        links, times = np.unique(text[at] * self.size_a + left[same][link], return_counts=True)
         out |= {"same_text": links // self.size_a, "same_id": links % self.size_a, "same_times": times}
-        pairs, place = np.unique(left[~same] * self.size_b + right[~same], return_inverse=True)
-        links, times = np.unique(text[~same] * len(pairs) + place, return_counts=True)
+        at, link = in_words(word, linked[~same], count)
+        pairs, place = np.unique((left[~same] * self.size_b + right[~same])[link], return_inverse=True)
+        links, times = np.unique(text[at] * len(pairs) + place, return_counts=True)
         out |= {"odd_text": links // max(len(pairs), 1), "odd_pair": links % max(len(pairs), 1), "odd_times": times, "pairs": pairs}
         return out | {"groups_sha256": pa.array(digests, pa.string())}
 
 
+def in_words(word: np.ndarray, linked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a sequence of words: the place in the sequence and the link's place in `linked`, each link's word in order."""
+    links = np.bincount(linked, minlength=count)
+    first, size = (np.cumsum(links) - links)[word], links[word]
+    at = np.repeat(np.arange(len(word)), size)
+    return at, np.arange(len(at)) + (first - np.cumsum(size) + size)[at]
+
+
 _ALIGNERS: dict[bytes, Aligner] = {}
 
 

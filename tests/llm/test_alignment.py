@@ -62,3 +62,12 @@ def test_alignment_matches_a_plain_version(spark, monkeypatch):
     assert alignment.align_documents(docs.where("false"), bpe.tokenizer_text(), alignment.piece_model()).count() == 0
     blank = alignment.align_documents(docs.where("text is null or text = ''"), bpe.tokenizer_text(), alignment.piece_model())
     assert {tuple(r)[1:] for r in blank.collect()} == {(0, 0, 0, 0, 0, 0, "")}
+
+
+def test_repeated_words_are_tokenised_once(monkeypatch):
+    aligner, asked = alignment.Aligner(bpe.tokenizer_text(), alignment.piece_model()), []
+    encode = aligner.encode
+    monkeypatch.setattr(aligner, "encode", lambda words: asked.extend(words) or encode(words))
+    found = aligner.align(["one two one", "two  one two", None, "two one"])
+    assert sorted(asked) == ["one", "two", "two  one"]
+    assert found["n_groups"].tolist() == [3, 4, 0, 2]
