@@ -391,6 +391,12 @@ def block_results(blocks: DataFrame, counts: DataFrame, rates: Rates, order: int
     return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(judge, ", ".join(f"{c} {t}" for c, t in columns.items()))
 
 
+def stored_results(blocks: DataFrame, counts: DataFrame, *settings) -> DataFrame:
+    """`block_results` in a table for each half of the blocks, so that shuffle files of one half only take disk at a time."""
+    half = F.col("block") < 2**62
+    return reduce(DataFrame.unionByName, [stored(block_results(blocks.where(h), counts.where(h), *settings), "block-results") for h in (half, ~half)])
+
+
 def context_weights(results: DataFrame) -> DataFrame:
     """What a word unseen after a context has its probability after the shorter context multiplied by.
 
@@ -461,8 +467,9 @@ def learned(df: DataFrame, learn: Column, key: str, text: str, order: int, whole
     counts = reduce(DataFrame.unionByName, sizes)
     rates = learn_rates(counts, order)
     answers = counts.where("block >= 0").select("size", "part", "block", "small", "large", "first", "elsewhere")
-    results = stored(block_results(blocks, answers, rates, order, groups, whole), "block-results")
-    contexts = stored(context_weights(results), "contexts", large_rows=True)
+    results = stored_results(blocks, answers, rates, order, groups, whole)
+    halves = [results.where(F.col("part") % 2 == k) for k in (0, 1)]
+    contexts = reduce(DataFrame.unionByName, [stored(context_weights(h), "contexts", large_rows=True) for h in halves])
     ngrams = stored(learned_ngrams(blocks, answers, order, groups), "ngrams", large_rows=True) if whole else None
     return results, BackoffModel(order, groups, rates, ngrams, contexts)
 
@@ -477,7 +484,7 @@ def score_with(model: BackoffModel, df: DataFrame, key: str = "doc_id", text: st
     blocks = stored(token_blocks(df, F.lit(False), key, text), "token-blocks", large_rows=True)
     asked = reduce(DataFrame.unionByName, [asked_counts(blocks, size, model.groups) for size in range(1, model.order + 1)])
     counts = stored(known_counts(asked, model.ngrams), "known-counts")
-    return scored(stored(block_results(blocks, counts, model.rates, model.order, model.groups, False), "block-results"), model, key)
+    return scored(stored_results(blocks, counts, model.rates, model.order, model.groups, False), model, key)
 
 
 def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:

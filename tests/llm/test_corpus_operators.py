@@ -313,3 +313,18 @@ def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, odd, nothing
 
     assert backoff_model.score_texts(odd, F.lit(False), order=order).where("score <= 0 and n_known = 0").count() == odd.count()
     assert backoff_model.score_texts(nothing, F.lit(True), order=order).count() == 0
+
+
+def test_backoff_results_are_made_for_half_of_the_blocks_at_a_time(spark, monkeypatch):
+    tables, keep = [], backoff_model.stored
+
+    def stored(df, name, **options):
+        tables.append((name, keep(df, name, **options)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(backoff_model, "stored", stored)
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('one two ', id) AS text").repartition(20)
+    assert backoff_model.score_texts(docs, F.lit(True)).count() == 40
+    blocks = {name: [{r["block"] for r in t.select("block").where("block >= 0").collect()} for n, t in tables if n == name] for name in ("token-blocks", "block-results")}
+    low, high = blocks["block-results"]
+    assert low | high == blocks["token-blocks"][0] and all(b < 2**62 for b in low) and all(b >= 2**62 for b in high)
