@@ -25,6 +25,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,15 +72,21 @@ class Aligner:
 
         Words where either one's tokens don't have the word's own bytes are left out.
         """
-        joined, b = [self.codec.encode_joined(" " + w) for w in words], self.pieces.encode(words, num_threads=1)
+        spelled, known = [" " + w for w in words], self.codec.pieces
+        joined, b = [known.get(s) or self.codec.encode_joined(s) for s in spelled], self.pieces.encode(words, num_threads=1)
         a = np.fromstring(",".join(joined), np.int64, sep=",")
         word_a = np.repeat(np.arange(len(words)), [j.count(",") + 1 for j in joined])
         word_b = np.repeat(np.arange(len(words)), [len(ids) for ids in b])
         b = np.fromiter(chain.from_iterable(b), np.int64, len(word_b))
-        spelled, whole = [(" " + w).encode() for w in words], np.ones(len(words), bool)
+        own, whole = pa.array(spelled, pa.string()), np.ones(len(words), bool)
+        sizes, own = pc.binary_length(own).to_numpy().astype(np.int64), np.frombuffer("".join(spelled).encode(), np.uint8)
         for found, lengths, word in ((self.codec.decode_bytes(a), self.codec.lengths[a], word_a), (b"".join(map(self.bytes_b.__getitem__, b.tolist())), self.lengths_b[b], word_b)):
-            ends = np.cumsum(np.bincount(word, weights=lengths, minlength=len(words)).astype(np.int64)).tolist()
-            whole &= np.array([found[start:end] == own for own, start, end in zip(spelled, [0, *ends], ends)], bool)
+            reach = np.bincount(word, weights=lengths, minlength=len(words)).astype(np.int64)
+            # Words of the right length have their bytes at the same places on both sides, once all others are taken out.
+            fits = reach == sizes
+            differ = np.frombuffer(found, np.uint8)[np.repeat(fits, reach)] != own[np.repeat(fits, sizes)]
+            whole &= fits
+            whole[np.repeat(np.flatnonzero(fits), sizes[fits])[differ]] = False
         return a[whole[word_a]], word_a[whole[word_a]], b[whole[word_b]], word_b[whole[word_b]]
 
     def align(self, texts: list[str | None]) -> dict[str, np.ndarray | pa.Array]:

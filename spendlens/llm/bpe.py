@@ -30,6 +30,8 @@ SPLIT = regex.compile(
 )
 DOUBLE_SPACE = regex.compile(r"\p{White_Space}\p{White_Space}")
 REMEMBERED_PIECES = 700_000
+# In pieces of up to so many bytes, looking up parts where a token begins takes less than one pass for all positions.
+SHORT_PIECE = 24
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,7 +59,7 @@ class BytePairCodec:
         self.tokens = singles + [a + b for a, b in merges]
         self.ids = [vocab[t] for t in self.tokens]
         self.sizes = [len(t) for t in self.tokens]
-        rank = {t: r for r, t in enumerate(self.tokens)}
+        self.rank = rank = {t: r for r, t in enumerate(self.tokens)}
         self.parts = [(r, r) for r in range(len(singles))] + [(rank[a], rank[b]) for a, b in merges]
         self.merged = {self.parts[r]: r for r in range(len(singles), len(self.tokens))}
         self.shorter = [next((rank[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in rank), -1) for t in self.tokens]
@@ -97,19 +99,27 @@ class BytePairCodec:
                 # Merges go left to right, so an equal merge that begins further left comes first.
                 undone, right = right + 1, self.parts[right][0]
 
+    def longest_at(self, piece: bytes, at: int) -> int:
+        """The longest token at one position of a short piece."""
+        for end in range(len(piece), at, -1):
+            if (r := self.rank.get(piece[at:end])) is not None:
+                return r
+        return -1
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text between split points."""
-        size = len(piece)
-        longest = [-1] * size
-        for end, r in self.matcher.iter(piece[::-1].decode("latin-1")):
-            if longest[size - 1 - end] < 0:  # matches that end here come longest first
-                longest[size - 1 - end] = r
-        if self.sizes[longest[0]] == size:
-            return [self.ids[longest[0]]]
+        size, longest = len(piece), []
+        if (whole := self.rank.get(piece)) is not None:
+            return [self.ids[whole]]
+        if size > SHORT_PIECE:
+            longest = [-1] * size
+            for end, r in self.matcher.iter(piece[::-1].decode("latin-1")):
+                if longest[size - 1 - end] < 0:  # matches that end here come longest first
+                    longest[size - 1 - end] = r
         sizes, compatible, fits = self.sizes, self.compatible, self.fits
         dead = bytearray(size + 1)
         taken: list[int] = []
-        at, token = 0, longest[0]
+        at, token = 0, longest[0] if longest else self.longest_at(piece, 0)
         while at < size:
             end = at + sizes[token]
             if not dead[end] and (
@@ -117,7 +127,7 @@ class BytePairCodec:
             ):
                 taken.append(token)
                 at = end
-                token = longest[at] if at < size else -1
+                token = -1 if at == size else longest[at] if longest else self.longest_at(piece, at)
             elif self.shorter[token] >= 0:
                 token = self.shorter[token]
             else:
@@ -131,14 +141,18 @@ class BytePairCodec:
         """Token ids of a run of text that can be split on its own, joined by commas."""
         pieces = SPLIT.findall(run)
         if len(pieces) > 1:
-            out = ",".join([self.pieces.get(piece) or self._joined(piece) for piece in pieces])
-        else:
-            out = ",".join(map(str, self.encode_piece(run.encode("utf-8", "replace"))))
+            return self._remembered(run, ",".join([self.pieces.get(piece) or self._piece_joined(piece) for piece in pieces]))
+        return self._piece_joined(run)
+
+    def _piece_joined(self, piece: str) -> str:
+        return self._remembered(piece, ",".join(map(str, self.encode_piece(piece.encode("utf-8", "replace")))))
+
+    def _remembered(self, run: str, joined: str) -> str:
         if len(run) < 64:
             if len(self.pieces) > REMEMBERED_PIECES:
                 self.pieces.clear()
-            self.pieces[run] = out
-        return out
+            self.pieces[run] = joined
+        return joined
 
     def encode_joined(self, text: str) -> str:
         """Token ids of a whole text as decimals joined by commas (empty text: an empty string)."""

@@ -71,3 +71,31 @@ def test_repeated_words_are_tokenised_once(monkeypatch):
     found = aligner.align(["one two one", "two  one two", None, "two one"])
     assert sorted(asked) == ["one", "two", "two  one"]
     assert found["n_groups"].tolist() == [3, 4, 0, 2]
+
+
+def test_known_words_are_not_split_again(monkeypatch):
+    aligner, asked = alignment.Aligner(bpe.tokenizer_text(), alignment.piece_model()), []
+    encode = aligner.codec.encode_joined
+    monkeypatch.setattr(aligner.codec, "encode_joined", lambda text: asked.append(text) or encode(text))
+    first = aligner.align(["zebra crossings, qwxyz"])
+    asked.clear()
+    again = aligner.align(["zebra crossings, qwxyz"])
+    assert not asked
+    assert again["groups_sha256"] == first["groups_sha256"]
+
+
+def test_short_pieces_get_the_tokens_of_long_ones(monkeypatch):
+    codec, pick = bpe.codec_for(bpe.tokenizer_text()), random.Random(5)
+    pieces = ["".join(pick.choices("aehinorstéß日", k=pick.randint(1, 14))).encode() for _ in range(2000)]
+    short = [codec.encode_piece(p) for p in pieces]
+    monkeypatch.setattr(bpe, "SHORT_PIECE", 0)
+    assert short == [codec.encode_piece(p) for p in pieces]
+
+
+def test_words_that_a_tokenizer_changes_are_left_out():
+    aligner = alignment.Aligner(bpe.tokenizer_text(), alignment.piece_model())
+    words = ["plain", "ﬁne", "x" * 40, "日本語", "a\0b", "½", "end"]
+    a, word_a, b, word_b = aligner.encode(words)
+    kept = [k for k, w in enumerate(words) if b"".join(aligner.bytes_b[i] for i in aligner.pieces.encode(w)) == (" " + w).encode()]
+    assert sorted(set(word_a.tolist())) == sorted(set(word_b.tolist())) == kept
+    assert aligner.codec.decode_bytes(a) == b"".join(aligner.bytes_b[i] for i in b.tolist()) == "".join(" " + words[k] for k in kept).encode()
